@@ -77,3 +77,27 @@ def ensure_shared_root(spark: SparkSession, fallback: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventlens`` importable by Python workers on every executor.
+
+    Jobs with pandas functions pickle them by reference to this package, so
+    executors need it on their path.  The package is zipped once per
+    application into the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="eventlens-zip-")
+    archive = shutil.make_archive(os.path.join(staging, "eventlens"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="eventlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -24,12 +24,11 @@ from eventlens.functions.columns import col_of
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list) -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in cols]
-    joined = left.join(right, cond, "left")
-    for c in cols:
-        joined = joined.drop(right[c])
-    return joined
+def _join_slices(rows: DataFrame, per_slice: DataFrame, cols: list) -> DataFrame:
+    # A plain equi-join on (keys, slice): the rows are already hash-partitioned
+    # on exactly these columns by the window, so only the small per-slice
+    # table moves.  Every (key, slice) of ``rows`` exists in ``per_slice``.
+    return rows.join(per_slice, cols, "inner")
 
 
 def running_agg(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
@@ -38,7 +37,8 @@ def running_agg(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
     """Add ``out``: ``agg`` of ``value`` over the key's rows up to the current
     one in ``order_cols`` order (or strictly before it when
     ``include_current`` is false).  ``slice_col`` must be non-decreasing in
-    that order.  Sums of no values are 0; max/min of no values are null."""
+    that order and never null, and ``keys`` must not be null (filter null
+    keys first).  Sums of no values are 0; max/min of no values are null."""
     fn = _AGGS[agg]
     t = df.withColumn("__s", slice_col).withColumn("__v", col_of(value))
     part = list(keys) + ["__s"]
@@ -49,7 +49,7 @@ def running_agg(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
     upper = 0 if include_current else -1
     within_w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
     t = t.withColumn("__within", fn("__v").over(within_w))
-    joined = _null_safe_join(t, prior, part)
+    joined = _join_slices(t, prior, part)
     if agg == "sum":
         result = F.coalesce(F.col("__prior"), F.lit(0)) + F.coalesce(F.col("__within"), F.lit(0))
     elif agg == "max":
@@ -71,6 +71,6 @@ def next_in_order(df: DataFrame, keys: list, slice_col: Column, order_col: str,
                           F.lead("__smin").over(Window.partitionBy(*keys).orderBy("__s")))
               .drop("__smin"))
     t = t.withColumn("__lead", F.lead(order_col).over(Window.partitionBy(*part).orderBy(order_col)))
-    joined = _null_safe_join(t, firsts, part)
+    joined = _join_slices(t, firsts, part)
     return (joined.withColumn(out, F.coalesce("__lead", "__next_slice_first"))
             .drop("__s", "__lead", "__next_slice_first"))

@@ -45,7 +45,7 @@ def call_log_render(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rendered log line per finished call, written one text output per log type."""
     rendered = render_call_lines(_calls(spark, tables_dir))
     out = run_folder(spark, "call_log_render")
-    rendered.select("log_type", "line").write.partitionBy("log_type").option("lineSep", "\n").text(out)
+    rendered.select("log_type", "line").hint("rebalance", "log_type").write.partitionBy("log_type").option("lineSep", "\n").text(out)
     return rendered
 
 

@@ -211,7 +211,10 @@ def daily_stats(rows: DataFrame) -> DataFrame:
 def daily_value_stats_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and event day: max, min, mean, count; written one folder per month."""
     out = run_folder(spark, "daily_value_stats")
-    daily_stats(_readings(spark, tables_dir)).write.partitionBy("month").parquet(out)
+    # ``rebalance`` lets adaptive execution split a hot month and merge
+    # small ones, keeping each month's rows in few files.
+    daily_stats(_readings(spark, tables_dir)).hint("rebalance", "month") \
+        .write.partitionBy("month").parquet(out)
     back = spark.read.parquet(out)
     return back.select("key", F.col("day").cast("int"), F.col("month").cast("int"), "max_value",
                        "min_value", "mean_value", "row_count")
@@ -234,7 +237,7 @@ def with_date_parts(rows: DataFrame) -> DataFrame:
 def export_by_day(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows laid out as month=yyyyMM/day=yyyyMMdd; rewriting replaces
     only the days present in ``rows`` (dynamic partition overwrite)."""
-    (with_date_parts(rows).write.mode(mode)
+    (with_date_parts(rows).hint("rebalance", "month", "day").write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("month", "day").parquet(path))
 
@@ -261,6 +264,7 @@ def readings_by_key(spark: SparkSession, tables_dir: str, buckets: int = 64) ->
     rows = _readings(spark, tables_dir)
     out = run_folder(spark, "readings_by_key")
     (rows.withColumn("key_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+     .hint("rebalance", "key_bucket")
      .write.partitionBy("key_bucket").parquet(out))
     back = spark.read.parquet(out)
     return back.groupBy("key").agg(F.count(F.lit(1)).alias("row_count"))

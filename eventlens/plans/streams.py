@@ -24,7 +24,7 @@ from eventlens.streaming import incremental as inc
 from eventlens.streaming.feed import replay
 from eventlens.streaming.state import BatchState, write_output
 
-PARTS = 3
+PARTS = 2
 DELAY_MS = 20_000
 
 

@@ -77,8 +77,18 @@ def payout_amounts(budgets: DataFrame, paid_counts: DataFrame, seed: int = 42) -
     so every later claim can still be paid a cent; the last recipient takes
     the rest.
     """
-    b = budgets.filter(valid_budget()).join(paid_counts, "budget_id")
-    init = F.struct(F.col("total_cents").cast("long").alias("rest"),
+    start = paid_counts.select("budget_id", F.lit(0).cast("long").alias("paid_before"),
+                               F.lit(None).cast("long").alias("rest_before"), "paid")
+    return payout_amounts_from(budgets, start, seed)
+
+
+def payout_amounts_from(budgets: DataFrame, progress: DataFrame, seed: int = 42) -> DataFrame:
+    """Continue paying budgets: ``progress`` holds ``budget_id, paid_before``
+    (claims already paid), ``rest_before`` (balance left, null for the full
+    total) and ``paid`` (claims to pay now).  Returns ``budget_id, claim_rank,
+    amount_cents`` for ranks ``paid_before + 1 .. paid_before + paid``."""
+    b = budgets.filter(valid_budget()).join(progress, "budget_id")
+    init = F.struct(F.coalesce(F.col("rest_before"), F.col("total_cents")).cast("long").alias("rest"),
                     F.array().cast("array<long>").alias("amounts"))
 
     def step(acc, k):
@@ -91,8 +101,10 @@ def payout_amounts(budgets: DataFrame, paid_counts: DataFrame, seed: int = 42) -
         return F.struct((acc["rest"] - amount).alias("rest"),
                         F.array_append(acc["amounts"], amount).alias("amounts"))
 
-    ks = F.when(F.col("paid") > 0, F.sequence(F.lit(1).cast("long"), F.col("paid").cast("long"))) \
-        .otherwise(F.array().cast("array<long>"))
-    folded = b.select("budget_id", F.aggregate(ks, init, step).alias("acc"))
-    return (folded.select("budget_id", F.posexplode("acc.amounts").alias("pos", "amount_cents"))
-            .select("budget_id", (F.col("pos") + 1).cast("int").alias("claim_rank"), "amount_cents"))
+    first = F.col("paid_before").cast("long") + 1
+    last = F.col("paid_before").cast("long") + F.col("paid").cast("long")
+    ks = F.when(F.col("paid") > 0, F.sequence(first, last)).otherwise(F.array().cast("array<long>"))
+    folded = b.select("budget_id", "paid_before", F.aggregate(ks, init, step).alias("acc"))
+    return (folded.select("budget_id", "paid_before", F.posexplode("acc.amounts").alias("pos", "amount_cents"))
+            .select("budget_id", (F.col("paid_before") + F.col("pos") + 1).cast("int").alias("claim_rank"),
+                    "amount_cents"))

@@ -318,3 +318,65 @@ def keyed_window_join(spark: SparkSession, tables_dir: str, parts: int = PARTS)
 
     replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder, build, parts)
     return spark.read.parquet(out)
+
+
+# -------------------------------------------------------------- payouts ----
+
+PAYOUT_STATE = T.StructType([
+    T.StructField("budget_id", T.LongType()), T.StructField("ranked", T.LongType()),
+    T.StructField("rest", T.LongType()),
+])
+
+
+def claim_payouts_stream(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
+    """Claim payouts with claims arriving as a stream in claimed_at order.
+
+    State per budget is the number of claims ranked so far and the balance
+    left; each micro-batch ranks its claims after those, pays the ones up to
+    the recipient count from the carried balance and updates the state."""
+    from eventlens.operators import allocation
+    from eventlens.sources.schemas import CLAIMS_SCHEMA
+    folder = run_folder(spark, "claim_payouts")
+    state = BatchState(spark, f"{folder}/budgets", PAYOUT_STATE)
+    budgets = read_table(spark, tables_dir, "budgets").select("budget_id", "people", "total_cents")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        claims = batch.dropDuplicates(["claim_id"]).join(budgets, "budget_id", "left").persist()
+        prev = state.previous(batch_id).persist()
+        known = claims.filter(F.col("people").isNotNull())
+        ranked = running_agg(known, ["budget_id"], keyed.arrival_slice("claimed_at", 86_400_000),
+                             ["claimed_at", "claim_id"], F.lit(1).cast("long"), "__r")
+        ranked = (ranked.join(prev, "budget_id", "left")
+                  .withColumn("claim_rank", (F.coalesce("ranked", F.lit(0)) + F.col("__r")).cast("int")))
+        progress = (ranked.groupBy("budget_id", "people", "ranked", "rest")
+                    .agg(F.max("claim_rank").alias("__top"))
+                    .select("budget_id", F.coalesce("ranked", F.lit(0)).alias("paid_before"),
+                            F.col("rest").alias("rest_before"),
+                            F.greatest(F.least("__top", "people") - F.coalesce("ranked", F.lit(0)), F.lit(0))
+                            .alias("paid")))
+        amounts = allocation.payout_amounts_from(budgets, progress).persist()
+        valid = (F.col("people") >= 1) & (F.col("total_cents") >= F.col("people"))
+        status = (F.when(~valid, "invalid_budget").when(F.col("claim_rank") > F.col("people"), "rejected")
+                  .otherwise("paid"))
+        paid = (ranked.withColumn("status", status).join(amounts, ["budget_id", "claim_rank"], "left")
+                .select("claim_id", "budget_id", "claim_rank", "status",
+                        F.when(F.col("status") == "paid", F.col("amount_cents")).alias("amount_cents")))
+        unknown = claims.filter(F.col("people").isNull()).select(
+            "claim_id", "budget_id", F.lit(None).cast("int").alias("claim_rank"),
+            F.lit("no_budget").alias("status"), F.lit(None).cast("long").alias("amount_cents"))
+        write_output(paid.unionByName(unknown), f"{folder}/out", batch_id)
+        spent = amounts.groupBy("budget_id").agg(F.sum("amount_cents").alias("__spent"))
+        counts = ranked.groupBy("budget_id").agg(F.max("claim_rank").cast("long").alias("__ranked"))
+        touched = (counts.join(spent, "budget_id", "left").join(prev, "budget_id", "left")
+                   .join(budgets, "budget_id")
+                   .select("budget_id", F.col("__ranked").alias("ranked"),
+                           (F.coalesce("rest", "total_cents") - F.coalesce("__spent", F.lit(0))).alias("rest")))
+        untouched = prev.join(counts.select("budget_id"), "budget_id", "left_anti")
+        state.write(batch_id, touched.unionByName(untouched))
+        amounts.unpersist()
+        prev.unpersist()
+        claims.unpersist()
+
+    replay(spark, read_table(spark, tables_dir, "claims"), CLAIMS_SCHEMA, "claimed_at", folder,
+           lambda s: s.writeStream.foreachBatch(step), parts)
+    return spark.read.parquet(f"{folder}/out").drop("batch")

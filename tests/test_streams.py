@@ -5,7 +5,7 @@ from tests.compare import diff, duck
 
 
 def _same(a, b):
-    return sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    return sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
 
 
 def test_replay_exactly_once(spark, sf001):
@@ -65,3 +65,9 @@ def test_user_functions_reproduce_builtins(spark, sf001):
     sql = ("SELECT key, window_start, window_end, max_value, min_value, mean_value FROM ("
            + readings.WINDOW_STATS_SQL + ")")
     assert diff(user_functions.user_aggregate(spark, sf001), con, sql) is None
+
+
+def test_claim_payouts_stream_equals_batch(spark, sf001, odd):
+    from eventlens.plans import budgets
+    for d in (sf001, odd):
+        assert _same(streams.claim_payouts_stream(spark, d, parts=3), budgets.claim_payouts(spark, d))

@@ -75,6 +75,18 @@ def late_share_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if("late_window").alias("late_window")))
 
 
+LATE_SHARE_BY_GATEWAY_SQL = """
+WITH w AS (
+  SELECT gateway, arrival_ts, event_ms,
+         max(event_ms) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20001 AS wm
+  FROM readings)
+SELECT gateway, arrival_ts::DATE AS day, count(*) AS rows,
+       count(*) FILTER (WHERE event_ms <= wm) AS late_event,
+       count(*) FILTER (WHERE event_ms - (event_ms % 60000 + 60000) % 60000 + 59999 <= wm) AS late_window
+FROM w GROUP BY ALL
+"""
+
+
 def time_lag_late_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late flags against a watermark trailing each row's arrival by 5 s."""
     rows = et.with_time_lag_watermark(_readings(spark, tables_dir), lag_ms=5_000)
@@ -124,12 +136,33 @@ def sliding_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.sliding_window_stats(rows, size="1 hour", slide="15 minutes")
 
 
+SLIDING_WINDOW_COUNTS_SQL = """
+WITH r AS (SELECT key, value, epoch_us(arrival_ts) AS us FROM readings WHERE key IS NOT NULL),
+x AS (SELECT key, value, (us - (us % 900000000 + 900000000) % 900000000) - k * 900000000 AS ws
+      FROM r, range(0, 4) t(k))
+SELECT key, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       count(*) AS row_count, sum(value::BIGINT) AS value_sum
+FROM x GROUP BY ALL
+"""
+
+
 def window_row_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and minute window: values in arrival order with max, min, mean."""
     rows = _readings(spark, tables_dir).filter(F.col("key").isNotNull())
     return windows.window_row_lists(rows, size_ms=WINDOW_MS)
 
 
+WINDOW_ROW_LISTS_SQL = """
+SELECT key,
+       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
+       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
+       coalesce(list(value ORDER BY arrival_ts, seq) FILTER (WHERE value IS NOT NULL), []) AS value_list,
+       max(value) AS max_value, min(value) AS min_value,
+       CAST(trunc(sum(value::BIGINT) / count(value)) AS BIGINT) AS mean_value
+FROM readings WHERE key IS NOT NULL GROUP BY ALL
+"""
+
+
 def keyed_window_join_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pairs of same-key readings arriving in the same 5 s window."""
     rows = _readings(spark, tables_dir)
@@ -257,6 +290,13 @@ def date_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("month").cast("int"), F.col("day").cast("int"))
 
 
+DATE_PARTITIONED_EXPORT_SQL = """
+SELECT *, strftime(make_timestamp(event_ms * 1000), '%Y%m')::INT AS month,
+       strftime(make_timestamp(event_ms * 1000), '%Y%m%d')::INT AS day
+FROM readings
+"""
+
+
 def readings_by_key(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
     """Write readings clustered by key (every key's rows inside one hash-bucket
     folder, written by many tasks so a hot key is not one task) and report
@@ -270,6 +310,9 @@ def readings_by_key(spark: SparkSession, tables_dir: str, buckets: int = 64) ->
     return back.groupBy("key").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+READINGS_BY_KEY_SQL = "SELECT key, count(*) AS row_count FROM readings GROUP BY key"
+
+
 def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove re-delivered copies (rows sharing ``seq`` are identical) and
     write the deduplicated table.  Copies collapse in the partial aggregate
@@ -280,6 +323,9 @@ def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*rows.columns)
 
 
+READING_DEDUP_SQL = "SELECT DISTINCT * FROM readings"
+
+
 def approx_value_quantiles(spark: SparkSession, tables_dir: str,
                            accuracy: int = 10_000) -> DataFrame:
     """Per key and event day: value count and approximate p50/p95 (rank error
@@ -290,3 +336,34 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str,
             .agg(F.count(F.lit(1)).alias("values_count"), q.alias("__q"))
             .select("key", "day", "values_count",
                     F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95")))
+
+
+MINUTE_WINDOW_STATS_SQL = """
+WITH w AS (
+  SELECT *, max(event_ms) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20001 AS wm
+  FROM readings),
+k AS (SELECT * FROM w WHERE key IS NOT NULL
+      AND NOT coalesce(event_ms - (event_ms % 60000 + 60000) % 60000 + 59999 <= wm, false))
+SELECT key,
+       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
+       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
+       max(value) AS max_value, min(value) AS min_value,
+       CAST(trunc(sum(value::BIGINT) / count(value)) AS BIGINT) AS mean_value, count(*) AS row_count
+FROM k GROUP BY ALL
+"""
+
+LATE_ROW_QUARANTINE_SQL = """
+WITH w AS (
+  SELECT *, max(event_ms) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20001 AS watermark_ms
+  FROM readings)
+SELECT * FROM w WHERE event_ms <= watermark_ms
+"""
+
+KEYED_WINDOW_JOIN_SQL = """
+WITH r AS (SELECT key, epoch_us(arrival_ts) // 5000000 AS w, seq, value FROM readings WHERE key IS NOT NULL)
+SELECT a.key, make_timestamp(a.w * 5000000) AS window_start, a.seq AS left_seq, a.value AS left_value,
+       b.seq AS right_seq, b.value AS right_value
+FROM r a JOIN r b ON a.key = b.key AND a.w = b.w
+"""
+
+READINGS_REPLAY_SQL = "SELECT * FROM readings"

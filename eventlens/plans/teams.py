@@ -40,6 +40,20 @@ def team_versioned_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_team_changes(spark, tables_dir)[0]
 
 
+TEAM_VERSIONED_MERGE_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM team_changes),
+w AS (SELECT DISTINCT ON (t.team_id) t.team_id, c.change_seq, c.name, c.add_members, c.ext_info, c.submitted_at
+      FROM teams t JOIN c ON c.team_id = t.team_id AND c.expected_modified_at = t.modified_at
+      ORDER BY t.team_id, c.change_seq)
+SELECT t.team_id, coalesce(w.name, t.name) AS name,
+       CASE WHEN w.team_id IS NULL THEN t.members
+            ELSE list_concat(coalesce(t.members, []::VARCHAR[]), coalesce(w.add_members, []::VARCHAR[])) END AS members,
+       CASE WHEN w.team_id IS NULL THEN t.modified_at ELSE w.submitted_at END AS modified_at,
+       coalesce(w.ext_info, t.ext_info) AS ext_info, w.change_seq AS applied_change_seq
+FROM teams t LEFT JOIN w USING (team_id)
+"""
+
+
 def team_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change requests that were not applied, with the reason."""
     teams = read_table(spark, tables_dir, "teams")
@@ -71,6 +85,13 @@ def merged_team_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("applied_change_seq").isNotNull().alias("changed"))
 
 
+MERGED_TEAM_SIZES_SQL = """
+SELECT team_id, coalesce(len(members), 0)::INT AS member_count,
+       coalesce(len(list_distinct(list_filter(members, lambda m: m IS NOT NULL))), 0)::INT AS distinct_members,
+       applied_change_seq IS NOT NULL AS changed
+FROM (""" + TEAM_VERSIONED_MERGE_SQL + ")"
+
+
 def conform_schema(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """The change table fitted to the target change schema by column name."""
     return conform(read_table(spark, tables_dir, "team_changes"), CHANGE_TARGET_SCHEMA, strict=strict)

@@ -82,7 +82,26 @@ def approx_distinct_words_per_hour(spark: SparkSession, tables_dir: str,
             .select(ms_to_ts("__hour").alias("hour_start"), "distinct_words"))
 
 
+PATTERN_MATCH_FILTER_SQL = """
+SELECT seq, key, text FROM readings WHERE regexp_full_match(text, '(?s)ka.*o')
+"""
+
+
 def pattern_match_filter(spark: SparkSession, tables_dir: str, pattern: str = "ka.*o") -> DataFrame:
     """Readings whose whole text matches the '.'/'*' wildcard ``pattern``."""
     rows = _readings(spark, tables_dir)
     return rows.filter(wildcard_match("text", pattern)).select("seq", "key", "text")
+
+
+RUNNING_WORD_COUNT_SQL = """
+WITH t AS (
+  SELECT seq, arrival_ts, u.pos - 1 AS position, u.word
+  FROM readings,
+       LATERAL (SELECT unnest(string_split(rtrim(text, ' '), ' ')) AS word,
+                       generate_subscripts(string_split(rtrim(text, ' '), ' '), 1) AS pos) u
+  WHERE text IS NOT NULL)
+SELECT seq, position::INT AS position, word,
+       count(*) OVER (PARTITION BY word ORDER BY arrival_ts, seq, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM t
+"""

@@ -326,16 +326,32 @@ def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 READING_DEDUP_SQL = "SELECT DISTINCT * FROM readings"
 
 
-def approx_value_quantiles(spark: SparkSession, tables_dir: str,
-                           accuracy: int = 10_000) -> DataFrame:
-    """Per key and event day: value count and approximate p50/p95 (rank error
-    about 1/accuracy of the count; mergeable sketches, no hot task)."""
+def approx_value_quantiles(spark: SparkSession, tables_dir: str, rank_error: float = 0.01) -> DataFrame:
+    """Per key and event day: value count, p50 and p95 with a bounded rank error.
+
+    The answer for quantile q is the largest group value v whose count of
+    values at or below it lies within ``rank_error * n + 1`` of ``q * n``
+    (ties included); when a run of equal values spans that band, the
+    smallest value reaching ``q * n`` is taken.  It is computed from a value
+    histogram per group: counting (key, day, value) is partially aggregated
+    before the shuffle, and the running count only sees distinct values.
+    """
+    from pyspark.sql import Window
     rows = _readings(spark, tables_dir).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
-    return (rows.groupBy("key", utc_date_of_ms("event_ms").alias("day"))
-            .agg(F.count(F.lit(1)).alias("values_count"), q.alias("__q"))
-            .select("key", "day", "values_count",
-                    F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95")))
+    hist = rows.groupBy("key", utc_date_of_ms("event_ms").alias("day"), "value").agg(F.count(F.lit(1)).alias("c"))
+    group = Window.partitionBy("key", "day")
+    cum = hist.withColumn("cum", F.sum("c").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))) \
+              .withColumn("n", F.sum("c").over(group))
+
+    def pick(q: float):
+        err = F.col("n") * rank_error + 1
+        target = F.col("n") * q
+        in_band = (F.col("cum") >= target - err) & (F.col("cum") <= target + err)
+        return F.coalesce(F.max(F.when(in_band, F.col("value"))), F.min(F.when(F.col("cum") >= target, F.col("value"))))
+
+    return (cum.groupBy("key", "day")
+            .agg(F.first("n").alias("values_count"), pick(0.5).alias("p50"), pick(0.95).alias("p95"))
+            .select("key", "day", F.col("values_count").cast("long"), "p50", "p95"))
 
 
 MINUTE_WINDOW_STATS_SQL = """

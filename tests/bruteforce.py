@@ -207,3 +207,77 @@ def json_message_ingest(tables_dir: str) -> list:
                         arr if isinstance(arr, list) and all(_int_ok(x) for x in arr) else None,
                         mp if isinstance(mp, dict) and all(_int_ok(x) for x in mp.values()) else None, False))
     return out
+
+
+def _flatten(node, prefix, out):
+    if isinstance(node, dict):
+        for k, v in node.items():
+            _flatten(v, f"{prefix}.{k}" if prefix else str(k), out)
+    elif isinstance(node, list):
+        for i, v in enumerate(node):
+            _flatten(v, f"{prefix}[{i}]", out)
+    else:
+        out.append((prefix, "" if node is None else node))
+
+
+def yaml_files_without_errors(tables_dir: str):
+    """(file_id, rows) for YAML files every document of which loads."""
+    import yaml
+    for f in files(tables_dir, ".yml", ".yaml"):
+        text = f["content"].decode("utf-8", errors="replace")
+        try:
+            docs = list(yaml.load_all(text, Loader=yaml.BaseLoader))
+        except yaml.YAMLError:
+            continue
+        rows = []
+        for i, d in enumerate(docs):
+            if d is None:
+                continue
+            leaves = []
+            _flatten(d, "", leaves)
+            rows += [(f["file_id"], i, p, v, False) for p, v in leaves]
+        yield f["file_id"], rows
+
+
+def json_field_profile(tables_dir: str) -> list:
+    stats: dict = {}
+    kinds = {bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+    for f in files(tables_dir, ".jsonl"):
+        for ln in lines_of(f["content"]):
+            if not ln.strip():
+                continue
+            try:
+                obj = json.loads(ln, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+            except ValueError:
+                continue
+            if not isinstance(obj, dict):
+                continue
+            for k, v in obj.items():
+                s = stats.setdefault(k, [0, 0, set()])
+                s[0] += 1
+                s[1] += v is None
+                s[2].add("null" if v is None else kinds[type(v)])
+    return [(k, p, n, sorted(ks)) for k, (p, n, ks) in stats.items()]
+
+
+def properties_pairs(tables_dir: str) -> dict:
+    out = {}
+    for f in files(tables_dir, ".properties"):
+        pairs = {}
+        for ln in lines_of(f["content"]):
+            s = ln.strip()
+            if not s or s.startswith("#") or s.startswith("!"):
+                continue
+            k, _, v = ln.partition("=")
+            pairs[k.strip()] = v.strip()
+        out[f["file_id"]] = pairs
+    return out
+
+
+def request_status_daily(tables_dir: str) -> list:
+    received = {r["request_id"]: r["received_at"] for r in table(tables_dir, "requests")}
+    counts: dict = {}
+    for rid, _, status, _ in request_screen(tables_dir):
+        key = (received[rid].date(), status)
+        counts[key] = counts.get(key, 0) + 1
+    return [(d, s, n) for (d, s), n in counts.items()]

@@ -48,3 +48,65 @@ def test_payout_laws(spark, sf001):
         if r.complete:
             assert r.paid_cents + r.remaining_cents == r.paid_cents and r.remaining_cents == 0
         assert r.paid_claims <= r.claims
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_yaml_flatten_matches_pyyaml(spark, folder):
+    from tests.conftest import data_root
+    d = f"{data_root()}/{folder}"
+    got = {}
+    for r in landed.yaml_config_flatten(spark, d).collect():
+        got.setdefault(r.file_id, []).append(tuple(r))
+    checked = 0
+    for fid, rows in bf.yaml_files_without_errors(d):
+        assert sorted(got.get(fid, []), key=repr) == sorted(rows, key=repr)
+        checked += 1
+    assert checked > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_json_field_profile_matches_python(spark, folder):
+    from tests.conftest import data_root
+    d = f"{data_root()}/{folder}"
+    got = sorted((r.field, r.lines_present, r.null_count, list(r.kinds))
+                 for r in landed.json_field_profile(spark, d).collect())
+    assert got == sorted(bf.json_field_profile(d))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_properties_yaml_law(spark, folder):
+    from eventlens.operators.documents import flatten_yaml_text
+    from tests.conftest import data_root
+    d = f"{data_root()}/{folder}"
+    expected = bf.properties_pairs(d)
+    rows = landed.properties_to_yaml(spark, d).collect()
+    assert sorted(r.file_id for r in rows) == sorted(expected)
+    for r in rows:
+        pairs = expected[r.file_id]
+        if r.is_error:
+            keys = list(pairs)
+            assert any(b != a and (b.startswith(a + ".") or b.startswith(a + "[")) for a in keys for b in keys)
+        else:
+            flat = {p: v for _, _, p, v, _ in flatten_yaml_text(r.file_id, r.yaml)}
+            assert flat == pairs
+
+
+def test_request_status_daily_matches_python(spark, sf001):
+    got = sorted(tuple(r) for r in requests.request_status_daily(spark, sf001).collect())
+    assert got == sorted(bf.request_status_daily(sf001))
+
+
+def test_log_export_keeps_every_line(spark, sf001):
+    got = sorted(r.line for r in landed.log_text_export(spark, sf001).collect())
+    assert got == sorted(ln for _, _, ln in bf.text_line_scan(sf001))
+
+
+def test_config_inventory_counts(spark, sf001):
+    flat = [r for r in landed.yaml_config_flatten(spark, sf001).collect() if not r.is_error]
+    want = {}
+    for r in flat:
+        files_, values = want.setdefault(r.path, (set(), set()))
+        files_.add(r.file_id)
+        values.add(r.value)
+    got = {r.path: (r.file_count, r.value_count) for r in landed.config_key_inventory(spark, sf001).collect()}
+    assert got == {p: (len(f), len(v)) for p, (f, v) in want.items()}

@@ -101,3 +101,36 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="eventlens")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+class scoped_conf:
+    """Temporarily override SQL settings of a session, restoring them after."""
+
+    def __init__(self, spark: SparkSession, settings: dict):
+        self.spark = spark
+        self.settings = settings
+        self.saved: dict = {}
+
+    def __enter__(self):
+        for k, v in self.settings.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, str(v))
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
+def stream_partitions(spark: SparkSession) -> int:
+    """Shuffle and state partitions for a micro-batch job: the session's
+    setting, capped at twice the cores of the cluster.  Stateful streaming
+    operators keep this many state partitions for the life of a checkpoint
+    and adaptive execution cannot coalesce them, so an oversized setting
+    costs every micro-batch."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))

@@ -125,3 +125,16 @@ def test_json_export_round_trip(spark, sf001):
     assert len(exported) == len(source)
     for r in source:
         assert exported[r.call_id] == r.asDict()
+
+
+def test_scan_directory_feeds_line_jobs(spark, tmp_path):
+    # Made-up files for the test.
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "a.log").write_bytes(b"one\r\ntwo\n")
+    (tmp_path / "b.dat").write_bytes(b"x$_y$_tail")
+    files = landed.scan_directory(spark, str(tmp_path))
+    assert files.count() == 2
+    lines = landed.file_lines(landed.with_extension(files, ".log"))
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["one", "two"]
+    recs = landed.delimited_records(landed.with_extension(files, ".dat"))
+    assert [bytes(r.record_bytes) for r in recs.orderBy("record_no").collect()] == [b"x", b"y"]

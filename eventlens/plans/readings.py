@@ -383,3 +383,78 @@ FROM r a JOIN r b ON a.key = b.key AND a.w = b.w
 """
 
 READINGS_REPLAY_SQL = "SELECT * FROM readings"
+
+
+CANDIDATE_DELAYS_MS = (0, 1_000, 5_000, 20_000, 60_000, 300_000, 3_600_000)
+
+
+def watermark_delay_coverage(spark: SparkSession, tables_dir: str,
+                             delays_ms=CANDIDATE_DELAYS_MS) -> DataFrame:
+    """For candidate bounded-watermark delays, how many readings would be late
+    by the event rule, to choose a delay from the data.
+
+    A row is late under delay D when its event time is at or before the
+    largest earlier event time minus D minus 1 ms, i.e. when it trails that
+    maximum by more than D.  The prefix maximum is computed once (two-level,
+    see :mod:`eventlens.operators.event_time`), and each delay is a filtered
+    count in the same aggregate.
+    """
+    # A delay of -1 ms makes the "watermark" the plain prefix maximum.
+    rows = et.with_bounded_watermark(_readings(spark, tables_dir), delay_ms=-1, out="prefix_max_ms")
+    trail = F.col("prefix_max_ms") - F.col("event_ms")
+    counts = rows.agg(F.count(F.lit(1)).alias("rows"),
+                      *[F.count_if(trail > d).alias(f"d{i}") for i, d in enumerate(delays_ms)])
+    per_delay = F.explode(F.array(*[F.struct(F.lit(d).cast("long").alias("delay_ms"), F.col(f"d{i}").alias("late_rows"))
+                                    for i, d in enumerate(delays_ms)]))
+    return (counts.select("rows", per_delay.alias("x"))
+            .select("x.delay_ms", "rows", "x.late_rows",
+                    (F.col("x.late_rows") / F.col("rows")).alias("late_share")))
+
+
+WATERMARK_DELAY_COVERAGE_SQL = """
+WITH w AS (
+  SELECT event_ms, max(event_ms) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pmax
+  FROM readings),
+d AS (SELECT unnest([0, 1000, 5000, 20000, 60000, 300000, 3600000])::BIGINT AS delay_ms)
+SELECT delay_ms, (SELECT count(*) FROM w) AS rows,
+       count(*) FILTER (WHERE pmax - event_ms > delay_ms) AS late_rows,
+       count(*) FILTER (WHERE pmax - event_ms > delay_ms) / (SELECT count(*) FROM w) AS late_share
+FROM d, w GROUP BY delay_ms
+"""
+
+
+def session_value_stats(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000) -> DataFrame:
+    """Per key activity session (events at most ``gap_ms`` apart): its bounds,
+    rows, and max, min and truncated mean of the non-null readings.
+
+    Sessions are numbered by the two-level running count of session starts,
+    then a plain grouped aggregate over (key, session) does the statistics.
+    """
+    from eventlens.functions.columns import floor_div
+    from eventlens.operators.ordered import running_agg
+    rows = _readings(spark, tables_dir).filter(F.col("key").isNotNull())
+    instants = rows.groupBy("key", F.col("event_ms").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    sl = floor_div(F.col("t"), keyed.EVENT_SLICE_MS)
+    prev = running_agg(instants, ["key"], sl, [F.col("t")], F.col("t"), "__prev", agg="max", include_current=False)
+    starts = prev.withColumn("__start", (F.col("__prev").isNull() | (F.col("t") - F.col("__prev") > gap_ms)).cast("long"))
+    numbered = running_agg(starts, ["key"], sl, [F.col("t")], F.col("__start"), "__session")
+    session_of = numbered.select("key", "t", "__session")
+    tagged = rows.join(session_of, (rows["key"] == session_of["key"]) & (rows["event_ms"] == session_of["t"])) \
+        .drop(session_of["key"])
+    agg = tagged.groupBy("key", "__session").agg(
+        F.min("event_ms").alias("session_start_ms"), (F.max("event_ms") + gap_ms).alias("session_end_ms"),
+        F.count(F.lit(1)).alias("row_count"), F.max("value").alias("max_value"), F.min("value").alias("min_value"),
+        F.sum(F.col("value").cast("long")).alias("__sum"), F.count("value").alias("__n"))
+    return agg.select("key", "session_start_ms", "session_end_ms", "row_count", "max_value", "min_value",
+                      F.when(F.col("__n") > 0, F.call_function("div", "__sum", F.col("__n"))).alias("mean_value"))
+
+
+SESSION_VALUE_STATS_SQL = """
+WITH i AS (SELECT key, event_ms AS t FROM readings WHERE key IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY key ORDER BY t) <= 60000 THEN 0 ELSE 1 END AS st FROM i),
+g AS (SELECT key, t, sum(st) OVER (PARTITION BY key ORDER BY t) AS sid FROM s)
+SELECT r.key, min(r.event_ms) AS session_start_ms, max(r.event_ms) + 60000 AS session_end_ms,
+       count(*) AS row_count, max(r.value) AS max_value, min(r.value) AS min_value,
+       CAST(trunc(sum(r.value::BIGINT) / count(r.value)) AS BIGINT) AS mean_value
+FROM readings r JOIN g ON r.key = g.key AND r.event_ms = g.t GROUP BY r.key, g.sid
+"""

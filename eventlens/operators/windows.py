@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import col_of, floor_to, ms_to_ts, trunc_mean, ts_to_ms
+from eventlens.functions.columns import floor_to, ms_to_ts, trunc_mean, ts_to_ms
 
 
 def window_stats(df: DataFrame, key: str = "key", event_ms: str = "event_ms",

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import (date_key, floor_to, month_key, ts_to_ms,
-                                         utc_date_of_ms, utc_date_of_ts)
+from eventlens.functions.columns import date_key, month_key, utc_date_of_ms, utc_date_of_ts
 from eventlens.operators import event_time as et
 from eventlens.operators import keyed, windows
 from eventlens.session import read_table, run_folder

@@ -110,3 +110,13 @@ def test_config_inventory_counts(spark, sf001):
         values.add(r.value)
     got = {r.path: (r.file_count, r.value_count) for r in landed.config_key_inventory(spark, sf001).collect()}
     assert got == {p: (len(f), len(v)) for p, (f, v) in want.items()}
+
+
+def test_team_merge_is_idempotent(spark, sf001):
+    from eventlens.operators.tables import versioned_merge
+    from eventlens.plans import teams
+    from eventlens.session import read_table
+    first = teams.team_versioned_merge(spark, sf001).drop("applied_change_seq")
+    again, _ = versioned_merge(first, read_table(spark, sf001, "team_changes"))
+    assert again.filter("applied_change_seq IS NOT NULL").count() == 0
+    assert sorted(again.drop("applied_change_seq").collect(), key=repr) == sorted(first.collect(), key=repr)

@@ -4,7 +4,6 @@ the landed test files."""
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.operators import documents as docs
 from eventlens.sources import landed

@@ -96,7 +96,14 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
     import tempfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="eventlens-zip-")
+    root = shared_root(spark)
+    if "://" not in root or root.startswith("file:"):
+        # Stage next to the job outputs when the shared folder is a mounted path.
+        staging = os.path.join(root.replace("file://", "").replace("file:", ""), "eventlens", "pyfiles", app)
+        os.makedirs(staging, exist_ok=True)
+    else:
+        # Only the driver reads this file; addPyFile serves it to executors.
+        staging = tempfile.mkdtemp(prefix="eventlens-zip-")
     archive = shutil.make_archive(os.path.join(staging, "eventlens"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="eventlens")
     sc.addPyFile(archive)

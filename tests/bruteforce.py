@@ -171,7 +171,7 @@ def ddl_column_catalog(tables_dir: str) -> list:
                 table_name = None
                 continue
             if table_name is not None and s.startswith("`"):
-                m = re.match(r"\s*`([^`]*)`\s*([^\s(,]*)", ln)
+                m = re.match(r"\s*`([^`]*)`\s*([^\s(]*)", ln)
                 col, typ = m.group(1), m.group(2).lower()
                 cm = re.search(r"COMMENT\s*'([^']*)'", ln)
                 out.append((f["file_id"], i + 1, table_name, col, camel(col), typ, mapping.get(typ, "string"),

@@ -380,3 +380,38 @@ def claim_payouts_stream(spark: SparkSession, tables_dir: str, parts: int = PART
     replay(spark, read_table(spark, tables_dir, "claims"), CLAIMS_SCHEMA, "claimed_at", folder,
            lambda s: s.writeStream.foreachBatch(step), parts)
     return spark.read.parquet(f"{folder}/out").drop("batch")
+
+
+# ------------------------------------------------------------- sequence ----
+
+OFFSET_SCHEMA = T.StructType([T.StructField("next_offset", T.LongType())])
+
+
+def arrival_sequence(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
+    """Number every reading 0, 1, 2, ... in arrival order, continuing from
+    the saved offset after every restart.
+
+    The offset is the only state; inside a micro-batch the numbers come from
+    a global running count computed in two levels (per arrival slice, then
+    within the slice), so no task sees the whole batch."""
+    folder = run_folder(spark, "arrival_sequence")
+    state = BatchState(spark, f"{folder}/offset", OFFSET_SCHEMA)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        start = _scalar_state(state, batch_id) or 0
+        numbered = running_agg(batch, [], keyed.arrival_slice(), ["arrival_ts", "seq"],
+                               F.lit(1).cast("long"), "__n")
+        write_output(numbered.select((F.col("__n") - 1 + F.lit(start)).alias("position"), "seq", "arrival_ts"),
+                     f"{folder}/out", batch_id)
+        state.write(batch_id, spark.createDataFrame([(start + batch.count(),)], OFFSET_SCHEMA))
+        batch.unpersist()
+
+    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder,
+           lambda s: s.writeStream.foreachBatch(step), parts)
+    return spark.read.parquet(f"{folder}/out").drop("batch")
+
+
+ARRIVAL_SEQUENCE_SQL = """
+SELECT (row_number() OVER (ORDER BY arrival_ts, seq) - 1) AS position, seq, arrival_ts FROM readings
+"""

@@ -71,3 +71,8 @@ def test_claim_payouts_stream_equals_batch(spark, sf001, odd):
     from eventlens.plans import budgets
     for d in (sf001, odd):
         assert _same(streams.claim_payouts_stream(spark, d, parts=3), budgets.claim_payouts(spark, d))
+
+
+def test_arrival_sequence_resumes_without_gaps(spark, sf001):
+    out = streams.arrival_sequence(spark, sf001, parts=3)
+    assert diff(out, duck(sf001), streams.ARRIVAL_SEQUENCE_SQL) is None

@@ -1,8 +1,8 @@
-"""Documents inside landed files: JSON messages, YAML and properties
-configuration, SQL DDL, column lists and Markdown tables.
+"""Documents inside landed files: JSON messages and YAML and properties
+configuration.  (Line-based formats such as SQL DDL, column lists and
+Markdown tables are plain Spark SQL in :mod:`eventlens.plans.landed`.)
 
-Extraction is Spark SQL over lines wherever the grammar is line-based.  Two
-steps need a real parser and run as Arrow-batched pandas functions, one file
+Two steps need a real parser and run as Arrow-batched pandas functions, one file
 or one line per call: strict JSON validation (a line must be exactly one
 standard JSON object) and YAML documents (PyYAML's ``BaseLoader``, which
 keeps every scalar as text).  Typed extraction and all grouping stay in
@@ -127,19 +127,19 @@ YAML_ROW = T.StructType([
 def split_yaml_documents(text: str) -> list:
     """Split a YAML stream at '---' lines; an empty preamble before a first
     separator is not a document."""
-    docs, cur, seen_sep = [], [], False
+    docs, cur = [], []
     for line in text.split("\n"):
         if line.rstrip("\r") == "---" or line.startswith("--- "):
-            docs.append(("\n".join(cur), seen_sep))
-            cur, seen_sep = [], True
+            docs.append("\n".join(cur))
+            cur = []
             rest = line[4:] if line.startswith("--- ") else ""
             if rest.strip():
                 cur.append(rest)
         else:
             cur.append(line)
-    docs.append(("\n".join(cur), seen_sep))
+    docs.append("\n".join(cur))
     out = []
-    for i, (body, after_sep) in enumerate(docs):
+    for i, body in enumerate(docs):
         if i == 0 and len(docs) > 1 and not _has_content(body):
             continue
         out.append(body)

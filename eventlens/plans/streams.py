@@ -3,9 +3,9 @@
 Each job lands its input table as a file stream in arrival order (see
 :func:`eventlens.streaming.feed.replay`), restarting the query from its
 checkpoint after every landing, and returns the output it wrote.  Stateful
-steps run in ``foreachBatch`` with per-batch state tables, so a replayed
-micro-batch rewrites exactly the same output; plain appends use the
-exactly-once file sink.
+steps are the ``foreachBatch`` steps of :mod:`eventlens.streaming.steps`,
+which run unchanged on a live stream; plain appends use the exactly-once
+file sink.
 """
 
 from __future__ import annotations
@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.columns import ms_to_ts, trunc_mean
-from eventlens.operators import event_time as et
-from eventlens.operators import keyed, text
-from eventlens.operators.ordered import running_agg
+from eventlens.operators import text
 from eventlens.session import read_table, run_folder
-from eventlens.sources.schemas import FARES_SCHEMA, READINGS_COLUMNS, READINGS_SCHEMA
-from eventlens.streaming import incremental as inc
+from eventlens.sources.schemas import CLAIMS_SCHEMA, FARES_SCHEMA, READINGS_COLUMNS, READINGS_SCHEMA
+from eventlens.streaming import steps
 from eventlens.streaming.feed import replay
-from eventlens.streaming.state import BatchState, write_output
 
 PARTS = 2
 DELAY_MS = 20_000
@@ -32,118 +29,42 @@ def _readings(spark, tables_dir):
     return read_table(spark, tables_dir, "readings")
 
 
-# ----------------------------------------------------------- plain sinks ----
+def _replay_readings(spark, tables_dir, folder, build, parts):
+    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder, build, parts)
+
 
 def readings_replay_exactly_once(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Stream readings files into a table through the file sink; the job is
     stopped after every landing and resumed from its checkpoint."""
     folder = run_folder(spark, "readings_replay")
     out = f"{folder}/out"
-    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder,
-           lambda s: s.writeStream.format("parquet").option("path", out), parts)
+    _replay_readings(spark, tables_dir, folder,
+                     lambda s: s.writeStream.format("parquet").option("path", out), parts)
     return spark.read.schema(READINGS_SCHEMA).parquet(out)
 
 
 def buffered_sink_delivery(spark: SparkSession, tables_dir: str, threshold: int = 1_000,
                            parts: int = PARTS) -> DataFrame:
-    """Deliver the readings stream in chunks of at most ``threshold`` rows.
-
-    Every micro-batch is written as files of at most ``threshold`` records
-    under its own batch folder (overwritten on replay), so each file is a
-    chunk, the tail of every batch is flushed and nothing is held back."""
+    """Deliver the readings stream in chunks of at most ``threshold`` rows;
+    every file written is one chunk and the tail of each batch is flushed."""
     folder = run_folder(spark, "buffered_sink")
     out = f"{folder}/out"
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("seq", "key", "value", "event_ms").write.mode("overwrite")
-         .option("maxRecordsPerFile", threshold).parquet(f"{out}/batch={batch_id}"))
-
-    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder,
-           lambda s: s.writeStream.foreachBatch(deliver), parts)
+    step = steps.chunked_delivery(out, ["seq", "key", "value", "event_ms"], threshold)
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(step), parts)
     back = spark.read.parquet(out)
     chunk = F.concat_ws("/", F.col("batch").cast("string"), F.col("_metadata.file_name"))
     return back.select("seq", "key", "value", "event_ms", chunk.alias("chunk_id"))
 
 
-# ------------------------------------------------------------- lateness ----
-
-MAX_SCHEMA = T.StructType([T.StructField("max_event_ms", T.LongType())])
-
-
-def _scalar_state(state: BatchState, batch_id: int):
-    row = state.previous(batch_id).first()
-    return None if row is None else row[0]
-
-
 def late_row_quarantine(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Split the readings stream into an on-time table and a quarantine table
     of rows late by the 20 s event rule; returns the quarantine table."""
     folder = run_folder(spark, "late_row_quarantine")
-    state = BatchState(spark, f"{folder}/state", MAX_SCHEMA)
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        carried = _scalar_state(state, batch_id)
-        labelled = inc.carried_watermark(batch, carried, DELAY_MS, "seq")
-        late = et.late_by_event("event_ms", "watermark_ms")
-        write_output(labelled.filter(late), f"{folder}/quarantine", batch_id)
-        write_output(labelled.filter(~late).select(*READINGS_COLUMNS), f"{folder}/on_time", batch_id)
-        state.write(batch_id, spark.createDataFrame([(inc.merge_max(carried, batch),)], MAX_SCHEMA))
-        batch.unpersist()
-
-    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder,
-           lambda s: s.writeStream.foreachBatch(split), parts)
+    step = steps.quarantine_split(spark, folder, READINGS_COLUMNS, DELAY_MS, "seq")
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(step), parts)
     return spark.read.parquet(f"{folder}/quarantine").select(*READINGS_COLUMNS, "watermark_ms")
 
 
-# ------------------------------------------------------ windowed streams ----
-
-def _windowed_stream(spark, table, schema, folder, *, key, size_ms, rule, tiebreak,
-                     partial_aggs, merge_aggs, finish, state_schema, pre_filter=None, parts=PARTS):
-    """Shared driver for windowed aggregates over a replayed stream.
-
-    Per micro-batch: label rows with the carried watermark, drop late rows
-    (``rule`` 'event' or 'window'), pre-aggregate the batch per key and
-    window, merge with the open windows of earlier batches, emit windows the
-    watermark has closed and keep the others as state.  The end of input
-    closes every window.
-    """
-    windows_state = BatchState(spark, f"{folder}/windows", state_schema)
-    max_state = BatchState(spark, f"{folder}/max", MAX_SCHEMA)
-    last = {"batch": None}
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        carried = _scalar_state(max_state, batch_id)
-        labelled = inc.carried_watermark(batch, carried, DELAY_MS, tiebreak)
-        if rule == "event":
-            late = et.late_by_event("event_ms", "watermark_ms")
-        else:
-            late = et.late_by_window("event_ms", "watermark_ms", size_ms)
-        kept = labelled.filter(~late)
-        if pre_filter is not None:
-            kept = kept.filter(pre_filter)
-        partial = (kept.groupBy(key, inc.window_start("event_ms", size_ms).alias("ws"))
-                   .agg(*partial_aggs))
-        merged = (windows_state.previous(batch_id).unionByName(partial)
-                  .groupBy(key, "ws").agg(*merge_aggs))
-        new_max = inc.merge_max(carried, batch)
-        final_wm = None if new_max is None else new_max - DELAY_MS - 1
-        merged = merged.persist()
-        closed = inc.windows_closed_by("ws", size_ms, final_wm)
-        write_output(merged.filter(closed), f"{folder}/out", batch_id)
-        windows_state.write(batch_id, merged.filter(~closed))
-        max_state.write(batch_id, spark.createDataFrame([(new_max,)], MAX_SCHEMA))
-        merged.unpersist()
-        batch.unpersist()
-        last["batch"] = batch_id
-
-    replay(spark, table, schema, "arrival_ts", folder, lambda s: s.writeStream.foreachBatch(step), parts)
-    if last["batch"] is not None:
-        write_output(windows_state.latest(last["batch"]), f"{folder}/out", "end")
-    return finish(spark.read.schema(state_schema).parquet(f"{folder}/out"))
-
-
 WINDOW_STATE = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("ws", T.LongType()),
     T.StructField("max_value", T.IntegerType()), T.StructField("min_value", T.IntegerType()),
@@ -156,23 +77,20 @@ def minute_window_stats(spark: SparkSession, tables_dir: str, parts: int = PARTS
     """Streamed one-minute window statistics per key, dropping rows whose
     window had closed when they arrived (20 s bounded watermark)."""
     folder = run_folder(spark, "minute_window_stats")
-    partial = [F.max("value").alias("max_value"), F.min("value").alias("min_value"),
-               F.sum(F.col("value").cast("long")).alias("sum_value"),
-               F.count("value").alias("n_values"), F.count(F.lit(1)).alias("row_count")]
-    merge = [F.max("max_value").alias("max_value"), F.min("min_value").alias("min_value"),
-             F.sum("sum_value").alias("sum_value"), F.sum("n_values").alias("n_values"),
-             F.sum("row_count").alias("row_count")]
-
-    def finish(out: DataFrame) -> DataFrame:
-        return out.select("key", ms_to_ts("ws").alias("window_start"),
-                          ms_to_ts(F.col("ws") + 60_000).alias("window_end"),
-                          "max_value", "min_value", trunc_mean("sum_value", "n_values").alias("mean_value"),
-                          "row_count")
-
-    return _windowed_stream(spark, _readings(spark, tables_dir), READINGS_SCHEMA, folder,
-                            key="key", size_ms=60_000, rule="window", tiebreak="seq",
-                            partial_aggs=partial, merge_aggs=merge, finish=finish,
-                            state_schema=WINDOW_STATE, pre_filter=F.col("key").isNotNull(), parts=parts)
+    agg = steps.WindowedAggregate(
+        spark, folder, key="key", size_ms=60_000, rule="window", tiebreak="seq", state_schema=WINDOW_STATE,
+        partial_aggs=[F.max("value").alias("max_value"), F.min("value").alias("min_value"),
+                      F.sum(F.col("value").cast("long")).alias("sum_value"),
+                      F.count("value").alias("n_values"), F.count(F.lit(1)).alias("row_count")],
+        merge_aggs=[F.max("max_value").alias("max_value"), F.min("min_value").alias("min_value"),
+                    F.sum("sum_value").alias("sum_value"), F.sum("n_values").alias("n_values"),
+                    F.sum("row_count").alias("row_count")],
+        delay_ms=DELAY_MS, pre_filter=F.col("key").isNotNull())
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(agg), parts)
+    agg.close()
+    out = spark.read.schema(WINDOW_STATE).parquet(f"{folder}/out")
+    return out.select("key", ms_to_ts("ws").alias("window_start"), ms_to_ts(F.col("ws") + 60_000).alias("window_end"),
+                      "max_value", "min_value", trunc_mean("sum_value", "n_values").alias("mean_value"), "row_count")
 
 
 TIP_STATE = T.StructType([
@@ -185,231 +103,75 @@ def hourly_tip_sums(spark: SparkSession, tables_dir: str, parts: int = PARTS) ->
     """Streamed hourly tip sums per driver of fares on time by the 20 s event
     rule, each window emitted once the watermark passes its end."""
     folder = run_folder(spark, "hourly_tip_sums")
-    partial = [F.coalesce(F.sum(F.col("tip").cast("double")), F.lit(0.0)).alias("tip_sum")]
-    merge = [F.sum("tip_sum").alias("tip_sum")]
-
-    def finish(out: DataFrame) -> DataFrame:
-        return out.select("driver_id", (F.col("ws") + 3_600_000 - 1).alias("window_label_ms"), "tip_sum")
-
-    return _windowed_stream(spark, read_table(spark, tables_dir, "fares"), FARES_SCHEMA, folder,
-                            key="driver_id", size_ms=3_600_000, rule="event", tiebreak="ride_id",
-                            partial_aggs=partial, merge_aggs=merge, finish=finish,
-                            state_schema=TIP_STATE, parts=parts)
-
-
-# ------------------------------------------------------- running totals ----
-
-TOTAL_STATE = T.StructType([T.StructField("k", T.StringType()), T.StructField("total", T.LongType())])
-
-
-def _running_stream(spark, table, folder, prepare, key: str, order_cols, value, project, parts):
-    """Running sums per key that continue across micro-batches: within a
-    batch the two-level running sum, plus the key's total carried from
-    earlier batches (a table of one row per key)."""
-    state = BatchState(spark, f"{folder}/totals", TOTAL_STATE)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch).persist()
-        prev = state.previous(batch_id)
-        within = running_agg(rows, [key], keyed.arrival_slice(), order_cols, value, "__run")
-        joined = within.join(prev.withColumnRenamed("k", key), key, "left")
-        out = joined.withColumn("__run", F.col("__run") + F.coalesce("total", F.lit(0)))
-        write_output(project(out), f"{folder}/out", batch_id)
-        totals = rows.groupBy(key).agg(F.sum(value).alias("total")).withColumnRenamed(key, "k")
-        state.write(batch_id, prev.unionByName(totals).groupBy("k").agg(F.sum("total").alias("total")))
-        rows.unpersist()
-
-    replay(spark, table, READINGS_SCHEMA, "arrival_ts", folder, lambda s: s.writeStream.foreachBatch(step), parts)
-    return spark.read.parquet(f"{folder}/out").drop("batch")
+    agg = steps.WindowedAggregate(
+        spark, folder, key="driver_id", size_ms=3_600_000, rule="event", tiebreak="ride_id",
+        state_schema=TIP_STATE,
+        partial_aggs=[F.coalesce(F.sum(F.col("tip").cast("double")), F.lit(0.0)).alias("tip_sum")],
+        merge_aggs=[F.sum("tip_sum").alias("tip_sum")], delay_ms=DELAY_MS)
+    replay(spark, read_table(spark, tables_dir, "fares"), FARES_SCHEMA, "arrival_ts", folder,
+           lambda s: s.writeStream.foreachBatch(agg), parts)
+    agg.close()
+    out = spark.read.schema(TIP_STATE).parquet(f"{folder}/out")
+    return out.select("driver_id", (F.col("ws") + 3_600_000 - 1).alias("window_label_ms"), "tip_sum")
 
 
 def running_key_totals(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Streamed per-key running value sums in arrival order."""
     folder = run_folder(spark, "running_key_totals")
-    return _running_stream(
-        spark, _readings(spark, tables_dir), folder,
-        lambda b: b.filter(F.col("key").isNotNull()), "key", ["arrival_ts", "seq"],
-        F.col("value").cast("long"),
-        lambda df: df.select("seq", "key", F.col("__run").alias("running_total")), parts)
+    step = steps.running_totals(
+        spark, folder, lambda b: b.filter(F.col("key").isNotNull()), "key", ["arrival_ts", "seq"],
+        F.col("value").cast("long"), lambda df: df.select("seq", "key", F.col("__run").alias("running_total")))
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(step), parts)
+    return spark.read.parquet(f"{folder}/out").drop("batch")
 
 
 def running_word_count(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Streamed running occurrence count of every word in arrival order."""
     folder = run_folder(spark, "running_word_count")
-    return _running_stream(
-        spark, _readings(spark, tables_dir), folder,
-        lambda b: text.tokenize(b, keep=("seq", "arrival_ts")).withColumnRenamed("token", "word"),
+    step = steps.running_totals(
+        spark, folder, lambda b: text.tokenize(b, keep=("seq", "arrival_ts")).withColumnRenamed("token", "word"),
         "word", ["arrival_ts", "seq", "position"], F.lit(1).cast("long"),
-        lambda df: df.select("seq", "position", "word", F.col("__run").alias("running_count")), parts)
-
-
-# -------------------------------------------------------- count windows ----
-
-PAIR_STATE = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("n", T.LongType()),
-    T.StructField("pending_seq", T.LongType()), T.StructField("pending_value", T.IntegerType()),
-])
+        lambda df: df.select("seq", "position", "word", F.col("__run").alias("running_count")))
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(step), parts)
+    return spark.read.parquet(f"{folder}/out").drop("batch")
 
 
 def count_window_average(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
-    """Streamed mean of every two consecutive values per key.
-
-    State per key is its row count and, while a pair is half full, the
-    pending row; a completed pair frees the pending row."""
+    """Streamed mean of every two consecutive values per key."""
     folder = run_folder(spark, "count_window_average")
-    state = BatchState(spark, f"{folder}/pairs", PAIR_STATE)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-        prev = state.previous(batch_id).persist()
-        ranked = running_agg(rows, ["key"], keyed.arrival_slice(), ["arrival_ts", "seq"],
-                             F.lit(1).cast("long"), "__r")
-        ranked = (ranked.join(prev.select("key", "n"), "key", "left")
-                  .select("key", "seq", "value", (F.coalesce("n", F.lit(0)) + F.col("__r")).alias("g")))
-        pending = prev.filter(F.col("pending_seq").isNotNull()).select(
-            "key", F.col("pending_seq").alias("seq"), F.col("pending_value").alias("value"), F.col("n").alias("g"))
-        allrows = ranked.unionByName(pending).withColumn("pair", F.call_function("div", F.col("g") + 1, F.lit(2)))
-        allrows = allrows.persist()
-        pairs = allrows.groupBy("key", "pair").agg(
-            F.count(F.lit(1)).alias("c"), F.max_by("seq", "g").alias("last_seq"),
-            F.sum(F.col("value").cast("long")).alias("s"))
-        write_output(pairs.filter(F.col("c") == 2).select(
-            "key", F.col("pair").alias("window_no"), "last_seq",
-            F.call_function("div", F.col("s"), F.lit(2)).alias("avg_value")), f"{folder}/out", batch_id)
-        per_key = allrows.groupBy("key").agg(F.max("g").alias("n"),
-                                             F.max_by(F.struct("seq", "value"), "g").alias("lastrow"))
-        updated = per_key.select(
-            "key", "n",
-            F.when(F.col("n") % 2 == 1, F.col("lastrow.seq")).alias("pending_seq"),
-            F.when(F.col("n") % 2 == 1, F.col("lastrow.value")).alias("pending_value"))
-        untouched = prev.join(per_key.select("key"), "key", "left_anti")
-        state.write(batch_id, updated.unionByName(untouched))
-        allrows.unpersist()
-        prev.unpersist()
-
-    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder,
-           lambda s: s.writeStream.foreachBatch(step), parts)
+    step = steps.pair_average(spark, folder)
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(step), parts)
     return spark.read.parquet(f"{folder}/out").drop("batch")
 
 
-# ------------------------------------------------------------ window join ----
-
 def keyed_window_join(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Stream-stream join of readings with themselves on key and 5 s
-    processing-time window.  Both sides carry a watermark on arrival time,
-    so Spark drops a window's join state once the window has passed."""
+    processing-time window; window state is dropped once the window passes."""
     folder = run_folder(spark, "keyed_window_join")
     out = f"{folder}/out"
-
-    def build(stream: DataFrame):
-        def side(prefix: str) -> DataFrame:
-            return (stream.filter(F.col("key").isNotNull())
-                    .withWatermark("arrival_ts", "10 seconds")
-                    .select(F.col("key").alias(f"{prefix}key"),
-                            F.window("arrival_ts", "5 seconds").alias(f"{prefix}window"),
-                            F.col("arrival_ts").alias(f"{prefix}arrival_ts"),
-                            F.col("seq").alias(f"{prefix}seq"), F.col("value").alias(f"{prefix}value")))
-        left, right = side("left_"), side("right_")
-        joined = left.join(right, (F.col("left_key") == F.col("right_key"))
-                           & (F.col("left_window") == F.col("right_window")))
-        return (joined.select(F.col("left_key").alias("key"), F.col("left_window.start").alias("window_start"),
-                              "left_seq", "left_value", "right_seq", "right_value")
-                .writeStream.format("parquet").option("path", out).outputMode("append"))
-
-    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder, build, parts)
+    _replay_readings(spark, tables_dir, folder,
+                     lambda s: steps.window_self_join(s).writeStream.format("parquet")
+                     .option("path", out).outputMode("append"), parts)
     return spark.read.parquet(out)
 
 
-# -------------------------------------------------------------- payouts ----
-
-PAYOUT_STATE = T.StructType([
-    T.StructField("budget_id", T.LongType()), T.StructField("ranked", T.LongType()),
-    T.StructField("rest", T.LongType()),
-])
-
-
 def claim_payouts_stream(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
-    """Claim payouts with claims arriving as a stream in claimed_at order.
-
-    State per budget is the number of claims ranked so far and the balance
-    left; each micro-batch ranks its claims after those, pays the ones up to
-    the recipient count from the carried balance and updates the state."""
-    from eventlens.operators import allocation
-    from eventlens.sources.schemas import CLAIMS_SCHEMA
+    """Claim payouts with claims arriving as a stream in claimed_at order,
+    each budget's ranked count and balance carried across micro-batches."""
     folder = run_folder(spark, "claim_payouts")
-    state = BatchState(spark, f"{folder}/budgets", PAYOUT_STATE)
-    budgets = read_table(spark, tables_dir, "budgets").select("budget_id", "people", "total_cents")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        claims = batch.dropDuplicates(["claim_id"]).join(budgets, "budget_id", "left").persist()
-        prev = state.previous(batch_id).persist()
-        known = claims.filter(F.col("people").isNotNull())
-        ranked = running_agg(known, ["budget_id"], keyed.arrival_slice("claimed_at", 86_400_000),
-                             ["claimed_at", "claim_id"], F.lit(1).cast("long"), "__r")
-        ranked = (ranked.join(prev, "budget_id", "left")
-                  .withColumn("claim_rank", (F.coalesce("ranked", F.lit(0)) + F.col("__r")).cast("int")))
-        progress = (ranked.groupBy("budget_id", "people", "ranked", "rest")
-                    .agg(F.max("claim_rank").alias("__top"))
-                    .select("budget_id", F.coalesce("ranked", F.lit(0)).alias("paid_before"),
-                            F.col("rest").alias("rest_before"),
-                            F.greatest(F.least("__top", "people") - F.coalesce("ranked", F.lit(0)), F.lit(0))
-                            .alias("paid")))
-        amounts = allocation.payout_amounts_from(budgets, progress).persist()
-        valid = (F.col("people") >= 1) & (F.col("total_cents") >= F.col("people"))
-        status = (F.when(~valid, "invalid_budget").when(F.col("claim_rank") > F.col("people"), "rejected")
-                  .otherwise("paid"))
-        paid = (ranked.withColumn("status", status).join(amounts, ["budget_id", "claim_rank"], "left")
-                .select("claim_id", "budget_id", "claim_rank", "status",
-                        F.when(F.col("status") == "paid", F.col("amount_cents")).alias("amount_cents")))
-        unknown = claims.filter(F.col("people").isNull()).select(
-            "claim_id", "budget_id", F.lit(None).cast("int").alias("claim_rank"),
-            F.lit("no_budget").alias("status"), F.lit(None).cast("long").alias("amount_cents"))
-        write_output(paid.unionByName(unknown), f"{folder}/out", batch_id)
-        spent = amounts.groupBy("budget_id").agg(F.sum("amount_cents").alias("__spent"))
-        counts = ranked.groupBy("budget_id").agg(F.max("claim_rank").cast("long").alias("__ranked"))
-        touched = (counts.join(spent, "budget_id", "left").join(prev, "budget_id", "left")
-                   .join(budgets, "budget_id")
-                   .select("budget_id", F.col("__ranked").alias("ranked"),
-                           (F.coalesce("rest", "total_cents") - F.coalesce("__spent", F.lit(0))).alias("rest")))
-        untouched = prev.join(counts.select("budget_id"), "budget_id", "left_anti")
-        state.write(batch_id, touched.unionByName(untouched))
-        amounts.unpersist()
-        prev.unpersist()
-        claims.unpersist()
-
+    step = steps.claim_payout(spark, folder, read_table(spark, tables_dir, "budgets"))
     replay(spark, read_table(spark, tables_dir, "claims"), CLAIMS_SCHEMA, "claimed_at", folder,
            lambda s: s.writeStream.foreachBatch(step), parts)
     return spark.read.parquet(f"{folder}/out").drop("batch")
 
 
-# ------------------------------------------------------------- sequence ----
-
-OFFSET_SCHEMA = T.StructType([T.StructField("next_offset", T.LongType())])
-
-
 def arrival_sequence(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Number every reading 0, 1, 2, ... in arrival order, continuing from
-    the saved offset after every restart.
-
-    The offset is the only state; inside a micro-batch the numbers come from
-    a global running count computed in two levels (per arrival slice, then
-    within the slice), so no task sees the whole batch."""
+    the saved offset after every restart."""
     folder = run_folder(spark, "arrival_sequence")
-    state = BatchState(spark, f"{folder}/offset", OFFSET_SCHEMA)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        start = _scalar_state(state, batch_id) or 0
-        numbered = running_agg(batch, [], keyed.arrival_slice(), ["arrival_ts", "seq"],
-                               F.lit(1).cast("long"), "__n")
-        write_output(numbered.select((F.col("__n") - 1 + F.lit(start)).alias("position"), "seq", "arrival_ts"),
-                     f"{folder}/out", batch_id)
-        state.write(batch_id, spark.createDataFrame([(start + batch.count(),)], OFFSET_SCHEMA))
-        batch.unpersist()
-
-    replay(spark, _readings(spark, tables_dir), READINGS_SCHEMA, "arrival_ts", folder,
-           lambda s: s.writeStream.foreachBatch(step), parts)
-    return spark.read.parquet(f"{folder}/out").drop("batch")
+    step = steps.sequence_numbers(spark, folder)
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(step), parts)
+    return spark.read.parquet(f"{folder}/out").drop("batch").select("position", "seq", "arrival_ts")
 
 
 ARRIVAL_SEQUENCE_SQL = """

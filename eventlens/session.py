@@ -102,7 +102,7 @@ def ship_package(spark: SparkSession) -> None:
         staging = os.path.join(root.replace("file://", "").replace("file:", ""), "eventlens", "pyfiles", app)
         os.makedirs(staging, exist_ok=True)
     else:
-        # Only the driver reads this file; addPyFile serves it to executors.
+        # Only Spark's driver reads this file; addPyFile serves it to executors.
         staging = tempfile.mkdtemp(prefix="eventlens-zip-")
     archive = shutil.make_archive(os.path.join(staging, "eventlens"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="eventlens")

@@ -135,6 +135,7 @@ def test_identifier_conventions(spark):
 
 
 def test_request_screen_examples(spark):
+    # Made-up requests, including undecodable and path-escaping ones.
     rows = [(1, "GET", "/src/a.txt"), (2, "GET", "/src/%2e%2e/x"), (3, "GET", "/src/%zz"), (4, "POST", "/src/a"),
             (5, "GET", "/src/%ff"), (6, "GET", "/src/a+b"), (7, "get", "/src/a"), (8, "GET", None),
             (9, "GET", "/src/a."), (10, "GET", "/other"), (11, "GET", "/src/%E2%82%AC")]

@@ -31,6 +31,7 @@ def test_lines(spark, content):
 
 
 def test_delimited_records(spark):
+    # Made-up captures: ten messages, empty and invalid-UTF-8 records, a long one.
     msgs = b"".join(f"m{i}$_".encode() for i in range(10))
     big = b"x" * 1500 + b"$_"
     items = [("/a.dat", msgs + b"tail"), ("/b.dat", b"$_$_\xff$_" + big), ("/c.dat", b"no delimiter")]
@@ -80,6 +81,7 @@ def test_json_profile(spark):
                    "d": (1, 0, ["object"])}
 
 
+# A made-up configuration file, with a tab-indented (invalid) last document.
 YAML_TEXT = """# made-up settings
 server:
   port: 8080

@@ -13,25 +13,25 @@ from eventlens.operators.ordered import running_agg
 FAST = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-def reference_match(text: str, pattern: str) -> bool:
+def recursive_match(text: str, pattern: str) -> bool:
     """Recursive statement of the wildcard rules: '.' is any character and
     'x*' repeats x zero or more times; everything else is literal."""
     if not pattern:
         return not text
     if len(pattern) > 1 and pattern[1] == "*":
-        if reference_match(text, pattern[2:]):
+        if recursive_match(text, pattern[2:]):
             return True
-        return bool(text) and (pattern[0] == "." or pattern[0] == text[0]) and reference_match(text[1:], pattern)
-    return bool(text) and (pattern[0] == "." or pattern[0] == text[0]) and reference_match(text[1:], pattern[1:])
+        return bool(text) and (pattern[0] == "." or pattern[0] == text[0]) and recursive_match(text[1:], pattern)
+    return bool(text) and (pattern[0] == "." or pattern[0] == text[0]) and recursive_match(text[1:], pattern[1:])
 
 
 @FAST
 @given(st.lists(st.tuples(st.text("ab.\n", max_size=6), st.text("ab.*", max_size=5)), min_size=1, max_size=20))
-def test_wildcard_matches_reference(spark, cases):
+def test_wildcard_matches_recursive_rules(spark, cases):
     df = spark.createDataFrame(cases, "t string, p string")
     for t, p in cases:
         got = df.filter((F.col("t") == t) & (F.col("p") == p)).select(wildcard_match("t", p)).first()[0]
-        assert got == reference_match(t, p), (t, p)
+        assert got == recursive_match(t, p), (t, p)
 
 
 @FAST

@@ -247,13 +247,26 @@ def _lists(node):
     return {str(k): _lists(v) for k, v in node.items()}
 
 
+def _quoted_dumper():
+    import yaml
+
+    class QuotedDumper(yaml.SafeDumper):
+        """Writes every string double-quoted, so characters YAML treats as
+        line breaks or indicators are escaped and read back unchanged."""
+
+    QuotedDumper.add_representer(
+        str, lambda dumper, s: dumper.represent_scalar("tag:yaml.org,2002:str", s, style='"'))
+    return QuotedDumper
+
+
 def render_yaml(pairs) -> str | None:
     import yaml
     try:
         tree = build_tree(pairs)
     except _Conflict:
         return None
-    return yaml.safe_dump(tree, default_flow_style=False, allow_unicode=True, sort_keys=False)
+    return yaml.dump(tree, Dumper=_quoted_dumper(), default_flow_style=False, allow_unicode=True,
+                     sort_keys=False, width=1 << 30)
 
 
 @F.pandas_udf(T.StringType())

@@ -141,3 +141,22 @@ def stream_partitions(spark: SparkSession) -> int:
     costs every micro-batch."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized for an input of ``input_bytes`` on ``total_cores``.
+
+    Input splits and post-shuffle partitions aim at ``target_partition_bytes``
+    (256 MB), which fits comfortably in an executor core's share of memory;
+    the initial shuffle partition count is large enough for the biggest
+    stage and adaptive execution coalesces it down for smaller ones.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    }

@@ -157,3 +157,10 @@ def test_conform_modes(spark):
     with pytest.raises(SchemaMismatch) as e:
         conform(df, target, strict=True)
     assert e.value.columns == ["change_seq", "submitted_at"]
+
+
+def test_scale_conf_sizes_partitions():
+    from eventlens.session import scale_conf
+    conf = scale_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    assert int(scale_conf(10, 8)["spark.sql.shuffle.partitions"]) == 16

@@ -55,3 +55,28 @@ SELECT driver_id, event_ms - (event_ms % 3600000 + 3600000) % 3600000 + 3599999
        coalesce(sum(tip::DOUBLE), 0.0) AS tip_sum
 FROM w WHERE wm IS NULL OR event_ms > wm GROUP BY ALL
 """
+
+
+def payment_type_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fare day and payment type, the fares, tipped fares and tip total.
+
+    Copies are removed (one per ride_id), and payment types are brought to
+    one spelling: surrounding white space removed and lower-cased, so
+    'CARD', 'card' and 'Card ' are one type.  A null type stays null.
+    """
+    fares = read_table(spark, tables_dir, "fares").dropDuplicates(["ride_id"])
+    ptype = F.lower(F.regexp_replace("payment_type", r"^\s+|\s+$", ""))
+    return (fares.groupBy(utc_date_of_ms("event_ms").alias("day"), ptype.alias("payment_type"))
+            .agg(F.count(F.lit(1)).alias("fares"),
+                 F.count_if(F.col("tip") > 0).alias("tipped_fares"),
+                 F.coalesce(F.sum(F.col("tip").cast("double")), F.lit(0.0)).alias("tip_total")))
+
+
+PAYMENT_TYPE_DAILY_SQL = """
+WITH f AS (SELECT DISTINCT ON (ride_id) * FROM fares)
+SELECT (make_timestamp(event_ms * 1000))::DATE AS day,
+       lower(regexp_replace(payment_type, '^\\s+|\\s+$', '', 'g')) AS payment_type,
+       count(*) AS fares, count(*) FILTER (WHERE tip > 0) AS tipped_fares,
+       coalesce(sum(tip::DOUBLE), 0.0) AS tip_total
+FROM f GROUP BY ALL
+"""

@@ -1,14 +1,16 @@
 """Per-batch state tables for ``foreachBatch`` jobs.
 
 Batch ``n`` reads the state written by batch ``n - 1`` and writes its own
-under ``<folder>/<n>`` (overwriting), so replaying a batch after a failure
+under ``<folder>/batch=<n>`` (overwriting), so replaying a batch after a failure
 recomputes exactly the same output and state.  Old versions can be removed
 by the job owner once later batches are committed.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -18,16 +20,28 @@ class BatchState:
         self.folder = folder
         self.schema = schema
 
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/batch={batch_id}"
+
     def previous(self, batch_id: int) -> DataFrame:
         if batch_id == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{batch_id - 1}")
+        return self.spark.read.schema(self.schema).parquet(self._path(batch_id - 1))
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/{batch_id}")
+        df.write.mode("overwrite").parquet(self._path(batch_id))
 
     def latest(self, last_batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{last_batch_id}")
+        return self.spark.read.schema(self.schema).parquet(self._path(last_batch_id))
+
+    def latest_batch_id(self):
+        """The newest batch id among versions holding rows, or None.  Read
+        from the files, so it also works after a restart in a new process;
+        use it on state that has one row in every batch."""
+        try:
+            return self.spark.read.parquet(self.folder).agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            return None
 
 
 def write_output(df: DataFrame, folder: str, batch_id: int) -> None:

@@ -77,7 +77,6 @@ class WindowedAggregate:
         self.pre_filter = pre_filter
         self.windows = BatchState(spark, f"{folder}/windows", state_schema)
         self.maxes = BatchState(spark, f"{folder}/max", MAX_SCHEMA)
-        self.last_batch = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -102,12 +101,12 @@ class WindowedAggregate:
         self.maxes.write(batch_id, self.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
         merged.unpersist()
         batch.unpersist()
-        self.last_batch = batch_id
 
     def close(self) -> None:
         """End of input: every window still open is final."""
-        if self.last_batch is not None:
-            write_output(self.windows.latest(self.last_batch), f"{self.folder}/out", "end")
+        last = self.maxes.latest_batch_id()
+        if last is not None:
+            write_output(self.windows.latest(last), f"{self.folder}/out", "end")
 
 
 TOTAL_STATE = T.StructType([T.StructField("k", T.StringType()), T.StructField("total", T.LongType())])

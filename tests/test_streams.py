@@ -76,3 +76,49 @@ def test_claim_payouts_stream_equals_batch(spark, sf001, odd):
 def test_arrival_sequence_resumes_without_gaps(spark, sf001):
     out = streams.arrival_sequence(spark, sf001, parts=3)
     assert diff(out, duck(sf001), streams.ARRIVAL_SEQUENCE_SQL) is None
+
+
+def _inactivity_expected(rows, timeout=60_000, delay=20_000):
+    """Emissions of the keyed process for input arriving in event-time order:
+    every gap over the timeout emits, and a key's last event emits once the
+    final watermark (max event time minus the delay) passes its timer."""
+    by_key = {}
+    for key, t in rows:
+        by_key.setdefault(key, []).append(t)
+    final_wm = max(t for _, t in rows) - delay
+    out = []
+    for key, ts in by_key.items():
+        ts.sort()
+        for i, t in enumerate(ts):
+            nxt = ts[i + 1] if i + 1 < len(ts) else None
+            if nxt is not None and nxt - t > timeout and nxt != t:
+                out.append((key, t + timeout, i + 1))
+            elif nxt is None and final_wm > t + timeout + 1:
+                out.append((key, t + timeout, i + 1))
+    return sorted(out)
+
+
+def test_keyed_process_timers(spark, tmp_path):
+    import datetime as dt
+    from eventlens.sources.schemas import READINGS_SCHEMA
+    # Made-up readings arriving in event-time order, with gaps over and at the timeout.
+    base = 1_772_323_200_000
+    pts = [("a", 0), ("b", 1), ("a", 30), ("a", 200), ("b", 61), ("c", 100), ("b", 400), ("a", 400),
+           ("c", 900), ("a", 1000), ("d", 1500), ("a", 1510)]
+    rows = [(i, k, None, 1, base + s * 1000, dt.datetime.fromtimestamp((base + s * 1000) / 1000, dt.timezone.utc),
+             None, "gw") for i, (k, s) in enumerate(pts)]
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(str(tmp_path / "readings.parquet"))
+    got = sorted(tuple(r) for r in user_functions.user_keyed_process(spark, str(tmp_path), parts=2).collect())
+    want = _inactivity_expected([(k, base + s * 1000) for k, s in pts])
+    assert got == want
+
+
+def test_streams_on_odd_rows(spark, odd):
+    con = duck(odd)
+    assert diff(streams.late_row_quarantine(spark, odd), con, readings.LATE_ROW_QUARANTINE_SQL) is None
+    assert diff(streams.minute_window_stats(spark, odd), con, readings.MINUTE_WINDOW_STATS_SQL) is None
+    assert diff(streams.running_key_totals(spark, odd), con, readings.RUNNING_KEY_TOTALS_SQL) is None
+    assert diff(streams.count_window_average(spark, odd), con, readings.COUNT_WINDOW_AVERAGE_SQL) is None
+    assert diff(streams.running_word_count(spark, odd), con, words.RUNNING_WORD_COUNT_SQL) is None
+    assert diff(streams.hourly_tip_sums(spark, odd), con, fares.HOURLY_TIP_SUMS_SQL) is None
+    assert diff(streams.arrival_sequence(spark, odd), con, streams.ARRIVAL_SEQUENCE_SQL) is None

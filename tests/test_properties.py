@@ -85,3 +85,17 @@ def test_running_sums_do_not_depend_on_slicing(spark, rows, slice_s):
     for i, k, v, t in data:
         want = sum(v2 for j, k2, v2, t2 in data if k2 == k and (t2, j) <= (t, i))
         assert got[i] == want
+
+
+URI_ALPHABET = st.sampled_from(["%", "2", "e", "E", "f", "F", "8", "9", "c", "3", "a", "z", "+", "/", ".", "é", "�",
+                                "%C3%A9", "%EF%BF%BD", "%ff", "%e2%82", "%2e", "?", "&"])
+
+
+@FAST
+@given(st.lists(st.lists(URI_ALPHABET, max_size=8).map("".join), min_size=1, max_size=30))
+def test_uri_decoding_matches_strict_python(spark, uris):
+    from eventlens.plans.requests import decode_uri
+    from tests.bruteforce import decode_uri as py_decode
+    df = spark.createDataFrame([(u,) for u in uris], "uri string")
+    got = [r[0] for r in df.select(decode_uri(F.col("uri"))).collect()]
+    assert got == [py_decode(u) for u in uris]

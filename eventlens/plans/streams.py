@@ -177,3 +177,16 @@ def arrival_sequence(spark: SparkSession, tables_dir: str, parts: int = PARTS) -
 ARRIVAL_SEQUENCE_SQL = """
 SELECT (row_number() OVER (ORDER BY arrival_ts, seq) - 1) AS position, seq, arrival_ts FROM readings
 """
+
+
+def inactivity_counts(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
+    """Streamed inactivity counts: per key, the cumulative row count emitted
+    after every silence of more than 60 s of event time.  Per-key session
+    state makes the result independent of arrival order, late rows included;
+    the returned emissions are those of the whole input."""
+    folder = run_folder(spark, "inactivity_counts")
+    step = steps.SessionCounts(spark, folder, gap_ms=60_000, delay_ms=DELAY_MS)
+    _replay_readings(spark, tables_dir, folder, lambda s: s.writeStream.foreachBatch(step), parts)
+    out = f"{folder}/emissions"
+    step.final().write.parquet(out)
+    return spark.read.parquet(out)

@@ -269,3 +269,80 @@ def window_self_join(stream: DataFrame, key: str = "key", time_col: str = "arriv
                        & (F.col("left_window") == F.col("right_window")))
     return joined.select(F.col("left_key").alias(key), F.col("left_window.start").alias("window_start"),
                          *[f"left_{c}" for c in cols], *[f"right_{c}" for c in cols])
+
+
+SESSION_STATE = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("start", T.LongType()),
+    T.StructField("end", T.LongType()), T.StructField("n", T.LongType()),
+])
+
+
+def merge_sessions(intervals: DataFrame, gap_ms: int, slice_ms: int = keyed.EVENT_SLICE_MS) -> DataFrame:
+    """Merge per-key intervals ``(key, start, end, n)`` into sessions: taken
+    by start, an interval opens a new session when it starts more than
+    ``gap_ms`` after the largest end before it.  Two-level running
+    aggregates, so a hot key is spread over its time slices."""
+    from eventlens.functions.columns import floor_div
+    sl = floor_div(F.col("start"), slice_ms)
+    order = [F.col("start"), F.col("end")]
+    with_prev = running_agg(intervals, ["key"], sl, order, F.col("end"), "__prev_end", agg="max",
+                            include_current=False)
+    flagged = with_prev.withColumn(
+        "__new", (F.col("__prev_end").isNull() | (F.col("start") - F.col("__prev_end") > gap_ms)).cast("long"))
+    numbered = running_agg(flagged, ["key"], sl, order, F.col("__new"), "__sid")
+    return numbered.groupBy("key", "__sid").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")).drop("__sid")
+
+
+def session_emissions(sessions: DataFrame, gap_ms: int) -> DataFrame:
+    """``(key, emit_ms, count)``: each session's end plus the gap, with the
+    key's cumulative row count up to that session."""
+    from eventlens.functions.columns import floor_div
+    counted = running_agg(sessions, ["key"], floor_div(F.col("start"), keyed.EVENT_SLICE_MS),
+                          [F.col("start")], F.col("n"), "__count")
+    return counted.select("key", (F.col("end") + gap_ms).alias("emit_ms"), F.col("__count").alias("count"))
+
+
+class SessionCounts:
+    """Inactivity counts over a stream in any arrival order.
+
+    State per key is its activity sessions ``(start, end, rows)``: a new
+    micro-batch's instants are merged into the sessions of the keys it
+    touches, so a late row extends, joins or adds sessions exactly.  State
+    size follows the number of sessions (the output), not the rows.  Each
+    batch writes the emissions of touched keys whose time the watermark
+    (largest event time minus ``delay_ms``) has passed; :meth:`final` gives
+    the emissions of the whole input once it has ended.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gap_ms: int = 60_000, delay_ms: int = 20_000):
+        self.spark, self.folder, self.gap_ms, self.delay_ms = spark, folder, gap_ms, delay_ms
+        self.sessions = BatchState(spark, f"{folder}/sessions", SESSION_STATE)
+        self.maxes = BatchState(spark, f"{folder}/max", MAX_SCHEMA)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        points = (batch.filter(F.col("key").isNotNull())
+                  .groupBy("key", F.col("event_ms").alias("start"))
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("end", F.col("start")).select("key", "start", "end", "n"))
+        touched = points.select("key").distinct()
+        prev = self.sessions.previous(batch_id)
+        merged = merge_sessions(prev.join(touched, "key", "left_semi").unionByName(points), self.gap_ms)
+        state = merged.unionByName(prev.join(touched, "key", "left_anti")).persist()
+        self.sessions.write(batch_id, state)
+        carried = _scalar(self.maxes, batch_id)
+        new_max = inc.merge_max(carried, batch)
+        self.maxes.write(batch_id, self.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
+        if new_max is not None:
+            due = session_emissions(state.join(touched, "key", "left_semi"), self.gap_ms)
+            write_output(due.filter(F.col("emit_ms") <= F.lit(new_max - self.delay_ms)),
+                         f"{self.folder}/timed_out", batch_id)
+        state.unpersist()
+        batch.unpersist()
+
+    def final(self) -> DataFrame:
+        last = self.maxes.latest_batch_id()
+        if last is None:
+            return self.spark.createDataFrame([], "key string, emit_ms bigint, count bigint")
+        return session_emissions(self.sessions.latest(last), self.gap_ms)

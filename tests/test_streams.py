@@ -122,3 +122,8 @@ def test_streams_on_odd_rows(spark, odd):
     assert diff(streams.running_word_count(spark, odd), con, words.RUNNING_WORD_COUNT_SQL) is None
     assert diff(streams.hourly_tip_sums(spark, odd), con, fares.HOURLY_TIP_SUMS_SQL) is None
     assert diff(streams.arrival_sequence(spark, odd), con, streams.ARRIVAL_SEQUENCE_SQL) is None
+
+
+def test_inactivity_counts_stream(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert diff(streams.inactivity_counts(spark, d, parts=3), duck(d), readings.INACTIVITY_COUNTS_SQL) is None

@@ -21,18 +21,63 @@ CHANGE_TARGET_SCHEMA = T.StructType([
 ])
 
 
+SNAPSHOT_BUCKETS = 64
+
+
+def _bucket(col: str = "team_id"):
+    return F.pmod(F.xxhash64(col), F.lit(SNAPSHOT_BUCKETS)).cast("int")
+
+
+def create_snapshot_table(teams: DataFrame, path: str) -> None:
+    """Lay the snapshot out in hash buckets of team_id, so a merge can
+    rewrite just the buckets it changes."""
+    (teams.withColumn("applied_change_seq", F.lit(None).cast("long"))
+     .withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+     .write.partitionBy("bucket").parquet(path))
+
+
+def upsert_changes(spark: SparkSession, snapshot_path: str, changes: DataFrame, staging: str,
+                   conflicts_path: str) -> DataFrame:
+    """Merge ``changes`` into the bucketed snapshot table at ``snapshot_path``
+    in place; write the conflicts to ``conflicts_path`` and return them.
+
+    The new versions of the buckets holding a winning change are written to
+    ``staging`` first (a table cannot be overwritten while it is read), then
+    copied over the snapshot with dynamic partition overwrite, which replaces
+    only those buckets.  Re-running with the same changes finds no winners
+    (every winner moved its team to a new version) and rewrites nothing.
+    """
+    snapshot = spark.read.parquet(snapshot_path).drop("applied_change_seq")
+    merged, conflicts = versioned_merge(snapshot.drop("bucket"), changes)
+    touched = (merged.filter(F.col("applied_change_seq").isNotNull())
+               .select(_bucket().alias("bucket")).distinct())
+    # Everything read from the snapshot is written out before any bucket is
+    # replaced.
+    conflicts.write.mode("overwrite").parquet(conflicts_path)
+    rewritten = merged.withColumn("bucket", _bucket()).join(touched, "bucket", "left_semi")
+    rewritten.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    # Read with the known schema: when nothing changed, staging is empty and
+    # the dynamic overwrite replaces no bucket.
+    (spark.read.schema(rewritten.schema).parquet(staging)
+     .select(*rewritten.columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(snapshot_path))
+    return spark.read.parquet(conflicts_path)
+
+
 def merge_team_changes(spark: SparkSession, tables_dir: str, out: str | None = None):
-    """Merge the change table into a copy of the snapshot and write the new
-    snapshot and the conflicts under ``out``.  Returns their read-back
-    DataFrames.  Re-applying the same changes to the new snapshot changes
-    nothing, since every winner moved its team to a new version."""
+    """Create the snapshot table from ``teams``, upsert the change table into
+    it and write the conflicts.  Returns the snapshot and the conflicts as
+    read back."""
     out = out or run_folder(spark, "team_merge")
     teams = read_table(spark, tables_dir, "teams")
     changes = read_table(spark, tables_dir, "team_changes")
-    snapshot, conflicts = versioned_merge(teams, changes)
-    snapshot.write.mode("overwrite").parquet(f"{out}/snapshot")
-    conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
-    return spark.read.parquet(f"{out}/snapshot"), spark.read.parquet(f"{out}/conflicts")
+    create_snapshot_table(teams, f"{out}/snapshot")
+    conflicts = upsert_changes(spark, f"{out}/snapshot", changes, f"{out}/staging", f"{out}/conflicts")
+    return spark.read.parquet(f"{out}/snapshot").select(*SNAPSHOT_COLUMNS), conflicts
+
+
+SNAPSHOT_COLUMNS = ["team_id", "name", "members", "modified_at", "ext_info", "applied_change_seq"]
 
 
 def team_versioned_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,11 +112,17 @@ def test_config_inventory_counts(spark, sf001):
     assert got == {p: (len(f), len(v)) for p, (f, v) in want.items()}
 
 
-def test_team_merge_is_idempotent(spark, sf001):
-    from eventlens.operators.tables import versioned_merge
+def test_team_upsert_in_place_is_idempotent(spark, sf001, tmp_path):
     from eventlens.plans import teams
     from eventlens.session import read_table
-    first = teams.team_versioned_merge(spark, sf001).drop("applied_change_seq")
-    again, _ = versioned_merge(first, read_table(spark, sf001, "team_changes"))
-    assert again.filter("applied_change_seq IS NOT NULL").count() == 0
-    assert sorted(again.drop("applied_change_seq").collect(), key=repr) == sorted(first.collect(), key=repr)
+    from tests.compare import diff, duck
+    snap = str(tmp_path / "snapshot")
+    teams.create_snapshot_table(read_table(spark, sf001, "teams"), snap)
+    changes = read_table(spark, sf001, "team_changes")
+    teams.upsert_changes(spark, snap, changes, str(tmp_path / "staging1"), str(tmp_path / "conflicts1"))
+    first = sorted(spark.read.parquet(snap).select(*teams.SNAPSHOT_COLUMNS).collect(), key=repr)
+    assert diff(spark.read.parquet(snap).select(*teams.SNAPSHOT_COLUMNS), duck(sf001),
+                teams.TEAM_VERSIONED_MERGE_SQL) is None
+    again = teams.upsert_changes(spark, snap, changes, str(tmp_path / "staging2"), str(tmp_path / "conflicts2"))
+    assert again.filter("reason = 'lost'").count() == 0
+    assert sorted(spark.read.parquet(snap).select(*teams.SNAPSHOT_COLUMNS).collect(), key=repr) == first

@@ -140,7 +140,7 @@ WITH r AS (SELECT key, value, epoch_us(arrival_ts) AS us FROM readings WHERE key
 x AS (SELECT key, value, (us - (us % 900000000 + 900000000) % 900000000) - k * 900000000 AS ws
       FROM r, range(0, 4) t(k))
 SELECT key, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
-       count(*) AS row_count, sum(value::BIGINT) AS value_sum
+       count(*) AS row_count, sum(value::BIGINT)::BIGINT AS value_sum
 FROM x GROUP BY ALL
 """
 

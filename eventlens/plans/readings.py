@@ -29,8 +29,8 @@ def window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WINDOW_STATS_SQL = """
 SELECT key,
-       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
-       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
+       to_timestamp(0) + to_microseconds((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
+       to_timestamp(0) + to_microseconds((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
        max(value) AS max_value, min(value) AS min_value,
        CAST(trunc(sum(value::BIGINT) / count(value)) AS BIGINT) AS mean_value,
        count(*) AS row_count
@@ -139,7 +139,7 @@ SLIDING_WINDOW_COUNTS_SQL = """
 WITH r AS (SELECT key, value, epoch_us(arrival_ts) AS us FROM readings WHERE key IS NOT NULL),
 x AS (SELECT key, value, (us - (us % 900000000 + 900000000) % 900000000) - k * 900000000 AS ws
       FROM r, range(0, 4) t(k))
-SELECT key, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+SELECT key, to_timestamp(0) + to_microseconds(ws) AS window_start, to_timestamp(0) + to_microseconds(ws + 3600000000) AS window_end,
        count(*) AS row_count, sum(value::BIGINT)::BIGINT AS value_sum
 FROM x GROUP BY ALL
 """
@@ -153,8 +153,8 @@ def window_row_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WINDOW_ROW_LISTS_SQL = """
 SELECT key,
-       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
-       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
+       to_timestamp(0) + to_microseconds((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
+       to_timestamp(0) + to_microseconds((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
        coalesce(list(value ORDER BY arrival_ts, seq) FILTER (WHERE value IS NOT NULL), []) AS value_list,
        max(value) AS max_value, min(value) AS min_value,
        CAST(trunc(sum(value::BIGINT) / count(value)) AS BIGINT) AS mean_value
@@ -360,8 +360,8 @@ WITH w AS (
 k AS (SELECT * FROM w WHERE key IS NOT NULL
       AND NOT coalesce(event_ms - (event_ms % 60000 + 60000) % 60000 + 59999 <= wm, false))
 SELECT key,
-       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
-       make_timestamp((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
+       to_timestamp(0) + to_microseconds((event_ms - (event_ms % 60000 + 60000) % 60000) * 1000) AS window_start,
+       to_timestamp(0) + to_microseconds((event_ms - (event_ms % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
        max(value) AS max_value, min(value) AS min_value,
        CAST(trunc(sum(value::BIGINT) / count(value)) AS BIGINT) AS mean_value, count(*) AS row_count
 FROM k GROUP BY ALL
@@ -376,7 +376,7 @@ SELECT * FROM w WHERE event_ms <= watermark_ms
 
 KEYED_WINDOW_JOIN_SQL = """
 WITH r AS (SELECT key, epoch_us(arrival_ts) // 5000000 AS w, seq, value FROM readings WHERE key IS NOT NULL)
-SELECT a.key, make_timestamp(a.w * 5000000) AS window_start, a.seq AS left_seq, a.value AS left_value,
+SELECT a.key, to_timestamp(0) + to_microseconds(a.w * 5000000) AS window_start, a.seq AS left_seq, a.value AS left_value,
        b.seq AS right_seq, b.value AS right_value
 FROM r a JOIN r b ON a.key = b.key AND a.w = b.w
 """

@@ -69,7 +69,7 @@ WITH t AS (
   FROM readings WHERE text IS NOT NULL),
 c AS (SELECT h, word, count(*) AS occurrences FROM t WHERE word <> '' GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY occurrences DESC, word) AS rank FROM c)
-SELECT make_timestamp(h * 1000) AS hour_start, rank::INT AS rank, word, occurrences
+SELECT to_timestamp(0) + to_microseconds(h * 1000) AS hour_start, rank::INT AS rank, word, occurrences
 FROM r WHERE rank <= 10
 """
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, int_div, ts_to_ms
-from eventlens.operators.ordered import next_in_order, running_agg
+from eventlens.operators.ordered import running_agg, running_aggs
 
 ARRIVAL_SLICE_MS = 60_000
 EVENT_SLICE_MS = 3_600_000
@@ -60,18 +60,22 @@ def inactivity_counts(df: DataFrame, key: str = "key", event_ms: str = "event_ms
     for more than ``timeout_ms`` of event time, and after its last event.
 
     Rows are first collapsed to (key, instant, rows) with a partial
-    aggregate; the next instant and the running count then come from the
-    two-level helpers.
+    aggregate.  One two-level pass gives every instant its previous instant
+    and the rows before it: a gap over the timeout emits for the previous
+    instant.  The emission after each key's last event comes from a plain
+    per-key aggregate.
     """
     instants = (df.filter(F.col(key).isNotNull())
                 .groupBy(F.col(key).alias("key"), F.col(event_ms).alias("t"))
                 .agg(F.count(F.lit(1)).alias("n")))
     sl = floor_div(F.col("t"), slice_ms)
-    with_next = next_in_order(instants, ["key"], sl, "t", "__next")
-    counted = running_agg(with_next, ["key"], sl, [F.col("t")], F.col("n"), "__count")
-    return (counted.filter(F.col("__next").isNull() | (F.col("__next") - F.col("t") > timeout_ms))
-            .select("key", (F.col("t") + timeout_ms).alias("emit_ms"),
-                    F.col("__count").alias("count")))
+    before = running_aggs(instants, ["key"], sl, [F.col("t")],
+                          [("__prev", F.col("t"), "max"), ("__rows_before", F.col("n"), "sum")],
+                          include_current=False)
+    gaps = (before.filter(F.col("__prev").isNotNull() & (F.col("t") - F.col("__prev") > timeout_ms))
+            .select("key", (F.col("__prev") + timeout_ms).alias("emit_ms"), F.col("__rows_before").alias("count")))
+    last = instants.groupBy("key").agg((F.max("t") + timeout_ms).alias("emit_ms"), F.sum("n").alias("count"))
+    return gaps.unionByName(last)
 
 
 def activity_sessions(df: DataFrame, key: str = "key", event_ms: str = "event_ms",

@@ -39,24 +39,40 @@ def running_agg(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
     ``include_current`` is false).  ``slice_col`` must be non-decreasing in
     that order and never null, and ``keys`` must not be null (filter null
     keys first).  Sums of no values are 0; max/min of no values are null."""
-    fn = _AGGS[agg]
-    t = df.withColumn("__s", slice_col).withColumn("__v", col_of(value))
+    return running_aggs(df, keys, slice_col, order_cols, [(out, col_of(value), agg)], include_current)
+
+
+def running_aggs(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
+                 specs: list, include_current: bool = True) -> DataFrame:
+    """Several running aggregates in one two-level pass: ``specs`` is a list
+    of ``(out, value, agg)`` with ``agg`` one of sum, max, min.  All share
+    the slice totals, the running window over the (key, slice) table, the
+    window inside each slice and the single join."""
+    t = df.withColumn("__s", slice_col)
+    for i, (_, value, _) in enumerate(specs):
+        t = t.withColumn(f"__v{i}", col_of(value))
     part = list(keys) + ["__s"]
-    totals = t.groupBy(*part).agg(fn("__v").alias("__st"))
+    totals = t.groupBy(*part).agg(*[_AGGS[a](f"__v{i}").alias(f"__st{i}") for i, (_, _, a) in enumerate(specs)])
     before_w = Window.partitionBy(*keys).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1) \
         if keys else Window.orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.withColumn("__prior", fn("__st").over(before_w)).drop("__st")
+    prior = totals.select(*part, *[_AGGS[a](f"__st{i}").over(before_w).alias(f"__prior{i}")
+                                   for i, (_, _, a) in enumerate(specs)])
     upper = 0 if include_current else -1
     within_w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
-    t = t.withColumn("__within", fn("__v").over(within_w))
+    for i, (_, _, a) in enumerate(specs):
+        t = t.withColumn(f"__within{i}", _AGGS[a](f"__v{i}").over(within_w))
     joined = _join_slices(t, prior, part)
-    if agg == "sum":
-        result = F.coalesce(F.col("__prior"), F.lit(0)) + F.coalesce(F.col("__within"), F.lit(0))
-    elif agg == "max":
-        result = F.greatest("__prior", "__within")
-    else:
-        result = F.least("__prior", "__within")
-    return joined.withColumn(out, result).drop("__s", "__v", "__prior", "__within")
+    for i, (out, _, a) in enumerate(specs):
+        p, w = F.col(f"__prior{i}"), F.col(f"__within{i}")
+        if a == "sum":
+            result = F.coalesce(p, F.lit(0)) + F.coalesce(w, F.lit(0))
+        elif a == "max":
+            result = F.greatest(p, w)
+        else:
+            result = F.least(p, w)
+        joined = joined.withColumn(out, result)
+    scratch = ["__s"] + [f"__{n}{i}" for i in range(len(specs)) for n in ("v", "prior", "within")]
+    return joined.drop(*scratch)
 
 
 def next_in_order(df: DataFrame, keys: list, slice_col: Column, order_col: str,

@@ -99,3 +99,15 @@ def test_uri_decoding_matches_strict_python(spark, uris):
     df = spark.createDataFrame([(u,) for u in uris], "uri string")
     got = [r[0] for r in df.select(decode_uri(F.col("uri"))).collect()]
     assert got == [py_decode(u) for u in uris]
+
+
+@FAST
+@given(st.lists(st.tuples(st.sampled_from(["k1", "hot"]), st.integers(0, 20_000)), min_size=1, max_size=50,
+                unique=True), st.sampled_from([1, 1000, 10_000]))
+def test_next_in_order_crosses_slices(spark, rows, slice_ms):
+    from eventlens.operators.ordered import next_in_order
+    df = spark.createDataFrame(rows, "key string, t long")
+    got = {(r.key, r.t): r.nxt for r in next_in_order(df, ["key"], F.floor(F.col("t") / slice_ms), "t", "nxt").collect()}
+    for k, t in rows:
+        later = [t2 for k2, t2 in rows if k2 == k and t2 > t]
+        assert got[(k, t)] == (min(later) if later else None)

@@ -277,11 +277,15 @@ SESSION_STATE = T.StructType([
 ])
 
 
-def merge_sessions(intervals: DataFrame, gap_ms: int, slice_ms: int = keyed.EVENT_SLICE_MS) -> DataFrame:
+def merge_sessions(intervals: DataFrame, gap_ms: int, slice_ms: int = keyed.EVENT_SLICE_MS,
+                   cached: list | None = None) -> DataFrame:
     """Merge per-key intervals ``(key, start, end, n)`` into sessions: taken
     by start, an interval opens a new session when it starts more than
     ``gap_ms`` after the largest end before it.  Two-level running
-    aggregates, so a hot key is spread over its time slices."""
+    aggregates, so a hot key is spread over its time slices.  The second
+    pass reads the first one's result twice; when ``cached`` is a list, that
+    result is persisted and appended to it for the caller to release (use
+    it inside a micro-batch, where the data is bounded by the batch)."""
     from eventlens.functions.columns import floor_div
     sl = floor_div(F.col("start"), slice_ms)
     order = [F.col("start"), F.col("end")]
@@ -289,6 +293,9 @@ def merge_sessions(intervals: DataFrame, gap_ms: int, slice_ms: int = keyed.EVEN
                             include_current=False)
     flagged = with_prev.withColumn(
         "__new", (F.col("__prev_end").isNull() | (F.col("start") - F.col("__prev_end") > gap_ms)).cast("long"))
+    if cached is not None:
+        flagged = flagged.persist()
+        cached.append(flagged)
     numbered = running_agg(flagged, ["key"], sl, order, F.col("__new"), "__sid")
     return numbered.groupBy("key", "__sid").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")).drop("__sid")
@@ -325,11 +332,14 @@ class SessionCounts:
         points = (batch.filter(F.col("key").isNotNull())
                   .groupBy("key", F.col("event_ms").alias("start"))
                   .agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("end", F.col("start")).select("key", "start", "end", "n"))
-        touched = points.select("key").distinct()
+                  .withColumn("end", F.col("start")).select("key", "start", "end", "n")).persist()
+        touched = points.select("key").distinct().persist()
         prev = self.sessions.previous(batch_id)
-        merged = merge_sessions(prev.join(touched, "key", "left_semi").unionByName(points), self.gap_ms)
+        intervals = prev.join(touched, "key", "left_semi").unionByName(points).persist()
+        cached = [batch, points, touched, intervals]
+        merged = merge_sessions(intervals, self.gap_ms, cached=cached)
         state = merged.unionByName(prev.join(touched, "key", "left_anti")).persist()
+        cached.append(state)
         self.sessions.write(batch_id, state)
         carried = _scalar(self.maxes, batch_id)
         new_max = inc.merge_max(carried, batch)
@@ -338,8 +348,8 @@ class SessionCounts:
             due = session_emissions(state.join(touched, "key", "left_semi"), self.gap_ms)
             write_output(due.filter(F.col("emit_ms") <= F.lit(new_max - self.delay_ms)),
                          f"{self.folder}/timed_out", batch_id)
-        state.unpersist()
-        batch.unpersist()
+        for frame in cached:
+            frame.unpersist()
 
     def final(self) -> DataFrame:
         last = self.maxes.latest_batch_id()

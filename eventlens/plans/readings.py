@@ -457,3 +457,23 @@ SELECT r.key, min(r.event_ms) AS session_start_ms, max(r.event_ms) + 60000 AS se
        CAST(trunc(sum(r.value::BIGINT) / count(r.value)) AS BIGINT) AS mean_value
 FROM readings r JOIN g ON r.key = g.key AND r.event_ms = g.t GROUP BY r.key, g.sid
 """
+
+
+def gateway_watermark_lag(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per gateway and arrival hour, how far readings trail the largest event
+    time seen before them (0 when they are ahead of it): rows, approximate
+    median and 95th percentile (rank error about 1/accuracy) and maximum.
+    A row trailing by more than the watermark delay is late by the event
+    rule, so this sizes the delay per source.  Percentiles come from
+    mergeable sketches, so a busy gateway is not one task."""
+    from eventlens.functions.columns import floor_to
+    rows = et.with_bounded_watermark(_readings(spark, tables_dir), delay_ms=-1, out="prefix_max_ms")
+    trail = F.greatest(F.col("prefix_max_ms") - F.col("event_ms"), F.lit(0))
+    hour = floor_to(F.unix_millis("arrival_ts"), 3_600_000)
+    q = F.percentile_approx("__trail", [0.5, 0.95], accuracy)
+    return (rows.filter(F.col("prefix_max_ms").isNotNull())
+            .select("gateway", hour.alias("__h"), trail.alias("__trail"))
+            .groupBy("gateway", "__h")
+            .agg(F.count(F.lit(1)).alias("rows"), q.alias("__q"), F.max("__trail").alias("max_trail_ms"))
+            .select("gateway", F.timestamp_millis("__h").alias("hour_start"), "rows",
+                    F.col("__q")[0].alias("p50_trail_ms"), F.col("__q")[1].alias("p95_trail_ms"), "max_trail_ms"))

@@ -42,3 +42,23 @@ def test_quantile_rank_error(spark, sf001):
             assert v in vals
             at_or_below = sum(x <= v for x in vals)
             assert abs(at_or_below - q * n) <= 0.01 * n + 1
+
+
+def test_gateway_lag_within_rank_error(spark, sf001):
+    import pyarrow.parquet as pq
+    rows = sorted(pq.read_table(f"{sf001}/readings.parquet").to_pylist(), key=lambda r: (r["arrival_ts"], r["seq"]))
+    groups, best = {}, None
+    for r in rows:
+        if best is not None:
+            hour = r["arrival_ts"].replace(minute=0, second=0, microsecond=0)
+            groups.setdefault((r["gateway"], hour), []).append(max(best - r["event_ms"], 0))
+        best = r["event_ms"] if best is None else max(best, r["event_ms"])
+    got = readings.gateway_watermark_lag(spark, sf001).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = groups[(r.gateway, r.hour_start.astimezone(rows[0]["arrival_ts"].tzinfo))]
+        n = len(vals)
+        assert r.rows == n and r.max_trail_ms == max(vals)
+        for q, v in ((0.5, r.p50_trail_ms), (0.95, r.p95_trail_ms)):
+            assert v in vals
+            assert sum(x < v for x in vals) <= q * n + 0.01 * n + 1 and sum(x <= v for x in vals) >= q * n - 0.01 * n - 1

@@ -9,6 +9,8 @@ on a cluster that is a shared file system every executor can reach.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +52,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Raises when neither is set: a machine-local default would silently break
-    on a cluster.
+    When neither is set, a single-machine session gets a temporary folder and
+    a cluster session an error: executors cannot see each other's local disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        # One process on one machine: its temporary folder is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="eventlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -64,21 +70,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_shared_root(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the shared folder only when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and not spark.sparkContext.getCheckpointDir():
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-    return shared_root(spark)
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read back.
+
+    Later steps read the table instead of repeating the work, and losing an
+    executor costs nothing that was finished.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set = set()
 
 
@@ -93,8 +100,6 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-    import tempfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = shared_root(spark)
     if "://" not in root or root.startswith("file:"):

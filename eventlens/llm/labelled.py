@@ -13,6 +13,11 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def calibration_fold(doc_id: str = "doc_id"):
+    """True for the third of the training rows on which scores are calibrated."""
+    return F.pmod(F.xxhash64(doc_id, F.lit("fold")), F.lit(3)) == 2
+
+
 def training_documents(docs: DataFrame, labels: DataFrame, label: str, sample: int = SAMPLE) -> DataFrame:
     """(doc_id, text, label) of up to ``sample`` labelled documents.
 

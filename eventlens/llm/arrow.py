@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from eventlens.session import ship_package
 
 
+# Rows that a function sees at a time, so that its working arrays stay small.
+ROWS = 2000
+
+
 def map_batches(df: DataFrame, fn: Callable, schema: str, **params) -> DataFrame:
     """``mapInArrow`` with a function of one batch that returns one batch.
 
@@ -20,8 +24,8 @@ def map_batches(df: DataFrame, fn: Callable, schema: str, **params) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield fn(batch, **params)
+            for start in range(0, batch.num_rows, ROWS):
+                yield fn(batch.slice(start, ROWS), **params)
 
     return df.mapInArrow(run, schema)
 

@@ -40,8 +40,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _decoded(batch: pa.RecordBatch, shared) -> pa.RecordBatch:
     pieces = shared.value.pieces
-    texts = [b"".join(map(pieces.get, ids or (), itertools.repeat(b""))).decode("utf-8", "replace")
-             for ids in batch["ids"].to_pylist()]
+    # One document's ids at a time: as Python numbers they take ten times the room.
+    texts = [b"".join(map(pieces.get, ids.as_py() or (), itertools.repeat(b""))).decode("utf-8", "replace")
+             for ids in batch["ids"]]
     return pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                            names=["doc_id", "ids", "text"])
 

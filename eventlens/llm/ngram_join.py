@@ -77,14 +77,17 @@ def shingle_sets(docs: DataFrame, size: int = WORDS_PER_SHINGLE, whole: bool = T
                        size=size, whole=whole)
 
 
-def _screened(sets: DataFrame, enough) -> DataFrame:
-    """Ids of the sets with at least ``enough`` tokens that another set has too."""
+def _screened(sets: DataFrame, sizes: DataFrame, enough) -> DataFrame:
+    """Ids of the sets with at least ``enough`` tokens that another set has too.
+
+    ``sizes`` has the number of tokens ``listed`` for each set.
+    """
     lone = (sets.select("set_id", F.explode("tokens").alias("token"))
             .groupBy("token").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
             .filter("set_id = last")
             .groupBy("set_id").agg(F.count("*").alias("lone")))
-    each = sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first(F.size("tokens")).alias("listed"),
-                                      F.min("doc_id").alias("doc_id"))
+    each = sizes.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("listed").alias("listed"),
+                                       F.min("doc_id").alias("doc_id"))
     return (each.join(lone, "set_id", "left")
             .filter(F.col("listed") - F.coalesce("lone", F.lit(0)) >= enough)
             .select("set_id", "doc_id"))
@@ -174,13 +177,17 @@ def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> Dat
     component is null.  Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    heads = stored(shingle_sets(docs, size, whole=False), "shingle-heads")
-    some = heads.filter("n_shingles > 0 and doc_id is not null")
+    listed = F.size("tokens").alias("listed")
+    heads = shingle_sets(docs.filter("doc_id is not null"), size, whole=False)
+    # Hashing the texts again later is cheaper than keeping the hashes on disk.
+    sizes = stored(shingle_sets(docs, size, whole=False).select("doc_id", "n_shingles", "set_id", listed),
+                   "shingle-counts")
+    some = sizes.filter("n_shingles > 0 and doc_id is not null")
     # A linked set shares the first n/25 of its common shingles at least.
-    left = _screened(some, F.greatest(F.lit(1), F.floor(F.col("n") / 25)))
+    left = _screened(heads, some, F.greatest(F.lit(1), F.floor(F.col("n") / 25)))
     again = docs.join(left.select("doc_id").distinct(), "doc_id")
     whole = stored(shingle_sets(again, size).dropDuplicates(["set_id"]), "shingle-sets")
-    kept = _screened(whole, _needed_col("n")).select("set_id")
+    kept = _screened(whole, whole.select("doc_id", "n_shingles", "set_id", listed), _needed_col("n")).select("set_id")
     sets = stored(whole.join(kept, "set_id").select("set_id", "n_shingles", "tokens"), "shared-sets")
 
     rare = stored(_rarest(sets), "rare-shingles")
@@ -195,7 +202,7 @@ def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> Dat
              .agg(F.min("first_doc").alias("component_id")))
     classes = (first.join(named, "component", "left")
                .select("set_id", F.coalesce("component_id", "first_doc").alias("component_id")))
-    return (heads.join(classes, "set_id", "left")
+    return (sizes.join(classes, "set_id", "left")
             .select("doc_id", "n_shingles",
                     F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))

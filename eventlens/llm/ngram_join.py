@@ -56,9 +56,10 @@ def _sets(batch: pa.RecordBatch, size: int, whole: bool) -> pa.RecordBatch:
         own = np.unique(wordhash.shingles(hashes[a:b], size)).view(np.int64)
         n = len(own)
         counts.append(n)
-        # The sum and the xor of well-mixed hashes name the set.
+        # The hashes' sum, mixed so that it does not cancel against their xor, names the set.
         bits = own.view(np.uint64)
-        name = wordhash.mix((bits.sum(keepdims=True) + np.uint64(n)) ^ np.bitwise_xor.reduce(bits, keepdims=True))
+        name = wordhash.mix(wordhash.mix(bits.sum(keepdims=True) + np.uint64(n))
+                            + np.bitwise_xor.reduce(bits, keepdims=True))
         names.append(name.view(np.int64)[0])
         tokens.append(own if whole else own[:n - _needed(n) + max(1, -(-n // 20))])
     return pa.record_batch([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(names, pa.int64()),

@@ -97,7 +97,3 @@ def activity_sessions(df: DataFrame, key: str = "key", event_ms: str = "event_ms
                  (F.max("t") + gap_ms).alias("session_end_ms"),
                  F.sum("n").alias("row_count"))
             .select("key", "session_start_ms", "session_end_ms", F.col("row_count").cast("long")))
-
-
-def per_key_row_counts(df: DataFrame, key: str = "key") -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))

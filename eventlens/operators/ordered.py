@@ -73,20 +73,3 @@ def running_aggs(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
         joined = joined.withColumn(out, result)
     scratch = ["__s"] + [f"__{n}{i}" for i in range(len(specs)) for n in ("v", "prior", "within")]
     return joined.drop(*scratch)
-
-
-def next_in_order(df: DataFrame, keys: list, slice_col: Column, order_col: str,
-                  out: str) -> DataFrame:
-    """Add ``out``: the key's next ``order_col`` value after this row (null for
-    the last).  Rows must have distinct ``order_col`` per key; the lookahead
-    crosses slice borders through the per-slice minimum table."""
-    t = df.withColumn("__s", slice_col)
-    part = list(keys) + ["__s"]
-    firsts = (t.groupBy(*part).agg(F.min(order_col).alias("__smin"))
-              .withColumn("__next_slice_first",
-                          F.lead("__smin").over(Window.partitionBy(*keys).orderBy("__s")))
-              .drop("__smin"))
-    t = t.withColumn("__lead", F.lead(order_col).over(Window.partitionBy(*part).orderBy(order_col)))
-    joined = _join_slices(t, firsts, part)
-    return (joined.withColumn(out, F.coalesce("__lead", "__next_slice_first"))
-            .drop("__s", "__lead", "__next_slice_first"))

@@ -8,9 +8,6 @@ from pyspark.sql import types as T
 
 from eventlens.functions.columns import utc_date_of_ts
 
-# Above this many rows a lookup table is joined with a shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 class SchemaMismatch(ValueError):
     """Raised by strict conforming when shared columns differ in type."""
@@ -45,16 +42,6 @@ def conform(df: DataFrame, target: T.StructType, strict: bool = False) -> DataFr
     return df.select(*cols)
 
 
-def sized_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(small)`` when it holds at most ``limit`` rows, else as is.
-
-    Counting a configuration-sized table is cheap, and the check keeps a
-    growing table from being shipped to every executor.
-    """
-    n = small.limit(limit + 1).count()
-    return F.broadcast(small) if n <= limit else small
-
-
 def versioned_merge(snapshot: DataFrame, changes: DataFrame):
     """Apply changes under an optimistic version check.
 
@@ -100,12 +87,10 @@ def route_fanout(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Expand each request into one row per routed check system of its scene.
 
     Identical route rows count once.  A request goes to a route when
-    ``D(request_id ':' check_system) mod 100 < sample_rate``; the route table
-    is broadcast only after its size is checked.
+    ``D(request_id ':' check_system) mod 100 < sample_rate``.
     """
     from eventlens.functions.columns import md5_draw
-    r = sized_broadcast(routes.dropDuplicates())
-    j = requests.filter(F.col("scene").isNotNull()).join(r, "scene")
+    j = requests.filter(F.col("scene").isNotNull()).join(routes.dropDuplicates(), "scene")
     bucket = F.pmod(md5_draw(F.concat_ws(":", "request_id", "check_system")), F.lit(100))
     return (j.filter(bucket < F.col("sample_rate"))
             .select("request_id", "scene", "check_system", "delay_ms",

@@ -80,8 +80,9 @@ GROUP BY ALL
 """
 
 
-def approx_distinct_users_per_scene(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per scene and day, a HyperLogLog++ estimate of distinct users."""
+def approx_distinct_users_per_scene(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scene and day, an estimate of the distinct users from a sketch that
+    is exact for small groups and within 5% for large ones."""
     req = read_table(spark, tables_dir, "check_requests")
     return (req.groupBy("scene", utc_date_of_ts("created_at").alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("double").alias("distinct_users")))

@@ -123,12 +123,6 @@ def minute_window_stats_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     return windows.window_stats(kept, size_ms=WINDOW_MS)
 
 
-def late_rows_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings late by the 20 s event rule, with their watermark."""
-    rows = et.with_bounded_watermark(_readings(spark, tables_dir), delay_ms=DELAY_MS)
-    return rows.filter(et.late_by_event("event_ms", "watermark_ms"))
-
-
 def sliding_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, counts and sums in 1 h processing-time windows sliding by 15 min."""
     rows = _readings(spark, tables_dir).filter(F.col("key").isNotNull())
@@ -162,13 +156,6 @@ FROM readings WHERE key IS NOT NULL GROUP BY ALL
 """
 
 
-def keyed_window_join_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All pairs of same-key readings arriving in the same 5 s window."""
-    rows = _readings(spark, tables_dir)
-    return windows.window_join(rows, rows, "key", "arrival_ts", 5_000,
-                               ["seq", "value"], ["seq", "value"])
-
-
 def running_key_totals_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every reading, its key's running value sum in arrival order."""
     rows = _readings(spark, tables_dir).filter(F.col("key").isNotNull())

@@ -21,7 +21,7 @@ from eventlens.sources.schemas import CLAIMS_SCHEMA, FARES_SCHEMA, READINGS_COLU
 from eventlens.streaming import steps
 from eventlens.streaming.feed import replay
 
-PARTS = 2
+PARTS = 3
 DELAY_MS = 20_000
 
 

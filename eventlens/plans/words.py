@@ -74,11 +74,11 @@ FROM r WHERE rank <= 10
 """
 
 
-def approx_distinct_words_per_hour(spark: SparkSession, tables_dir: str,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Per event hour, a HyperLogLog++ estimate of distinct non-empty words."""
+def approx_distinct_words_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour, an estimate of the distinct non-empty words from a
+    sketch that is exact for small groups and within 5% for large ones."""
     return (_hour_tokens(spark, tables_dir).groupBy("__hour")
-            .agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_words"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", 14)).cast("double").alias("distinct_words"))
             .select(ms_to_ts("__hour").alias("hour_start"), "distinct_words"))
 
 

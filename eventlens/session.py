@@ -44,10 +44,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
@@ -138,16 +134,6 @@ class scoped_conf:
         return False
 
 
-def stream_partitions(spark: SparkSession) -> int:
-    """Shuffle and state partitions for a micro-batch job: the session's
-    setting, capped at twice the cores of the cluster.  Stateful streaming
-    operators keep this many state partitions for the life of a checkpoint
-    and adaptive execution cannot coalesce them, so an oversized setting
-    costs every micro-batch."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
 def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
     """Settings sized for an input of ``input_bytes`` on ``total_cores``.
 

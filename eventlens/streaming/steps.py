@@ -179,14 +179,16 @@ def pair_average(spark: SparkSession, folder: str):
 PAYOUT_STATE = T.StructType([
     T.StructField("budget_id", T.LongType()), T.StructField("ranked", T.LongType()),
     T.StructField("rest", T.LongType()),
+    T.StructField("last_at", T.TimestampType()), T.StructField("last_id", T.LongType()),
 ])
 
 
 def claim_payout(spark: SparkSession, folder: str, budgets: DataFrame):
     """Pay claims arriving in claimed_at order from each budget's balance.
 
-    State per budget is the number of claims ranked so far and the balance
-    left; each micro-batch ranks its claims after those, pays the ones up to
+    State per budget is the number of claims ranked so far, the last of them
+    and the balance left.  A claim at or before the last ranked one is a copy
+    delivered again and is dropped; each micro-batch ranks its claims after those, pays the ones up to
     the recipient count and updates the state.  ``budgets`` is a static
     table (stream-static join)."""
     from eventlens.operators import allocation
@@ -194,8 +196,11 @@ def claim_payout(spark: SparkSession, folder: str, budgets: DataFrame):
     budgets = budgets.select("budget_id", "people", "total_cents")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        claims = batch.dropDuplicates(["claim_id"]).join(budgets, "budget_id", "left").persist()
         prev = state.previous(batch_id).persist()
+        last = prev.select("budget_id", F.struct("last_at", "last_id").alias("__last"))
+        claims = (batch.dropDuplicates(["claim_id"]).join(budgets, "budget_id", "left").join(last, "budget_id", "left")
+                  .filter(F.col("__last").isNull() | (F.struct("claimed_at", "claim_id") > F.col("__last")))
+                  .drop("__last").persist())
         known = claims.filter(F.col("people").isNotNull())
         ranked = running_agg(known, ["budget_id"], keyed.arrival_slice("claimed_at", 86_400_000),
                              ["claimed_at", "claim_id"], F.lit(1).cast("long"), "__r")
@@ -218,11 +223,13 @@ def claim_payout(spark: SparkSession, folder: str, budgets: DataFrame):
             F.lit("no_budget").alias("status"), F.lit(None).cast("long").alias("amount_cents"))
         write_output(paid.unionByName(unknown), f"{folder}/out", batch_id)
         spent = amounts.groupBy("budget_id").agg(F.sum("amount_cents").alias("__spent"))
-        counts = ranked.groupBy("budget_id").agg(F.max("claim_rank").cast("long").alias("__ranked"))
+        counts = ranked.groupBy("budget_id").agg(F.max("claim_rank").cast("long").alias("__ranked"),
+                                                   F.max(F.struct("claimed_at", "claim_id")).alias("__last"))
         touched = (counts.join(spent, "budget_id", "left").join(prev, "budget_id", "left")
                    .join(budgets, "budget_id")
                    .select("budget_id", F.col("__ranked").alias("ranked"),
-                           (F.coalesce("rest", "total_cents") - F.coalesce("__spent", F.lit(0))).alias("rest")))
+                           (F.coalesce("rest", "total_cents") - F.coalesce("__spent", F.lit(0))).alias("rest"),
+                           F.col("__last.claimed_at").alias("last_at"), F.col("__last.claim_id").alias("last_id")))
         untouched = prev.join(counts.select("budget_id"), "budget_id", "left_anti")
         state.write(batch_id, touched.unionByName(untouched))
         amounts.unpersist()

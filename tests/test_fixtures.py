@@ -13,16 +13,13 @@ from eventlens.operators.tables import SchemaMismatch, conform
 from eventlens.plans.fares import hourly_tip_sums_of
 from eventlens.plans.requests import screen
 
-BASE = 1625496300000  # 2021-07-05 14:45:00 UTC
-T0 = dt.datetime(2021, 7, 5, 15, 0, 0, tzinfo=dt.timezone.utc)
+BASE = 1767225600000  # 2026-01-01 00:00:00 UTC
+T0 = dt.datetime(2026, 1, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
 
 READINGS = [  # seq, key, text, value, second
-    (1, "ss", "ss sa", 1, 2), (2, "ss", "ss sb", 2, 2), (3, "aa", "aa qn", 4, 2),
-    (4, "aa", "aa cui ss", 5, 62), (5, "ss", "ss", 6, 62), (6, "ss", "ss", 7, 62),
-    (7, "se", "se", 8, 2), (8, "se", "se", 9, 2), (9, "se", "se", 10, 62),
-    (10, "ss", "ss", 11, 122), (11, "ss", "ss", 12, 122), (12, "aa", "aa", 13, 192),
-    (13, "aa", "aa", 14, 192), (14, "ss", "ss", 15, 192), (15, "ss", "ss", 16, 192),
-    (16, "se", "se", 13, 62),
+    (1, "north", "wind rain", 10, 5), (2, "north", "wind", 20, 30), (3, "south", "sun", 7, 45),
+    (4, "north", "rain rain", 30, 70), (5, "south", "sun wind", 9, 40), (6, "south", "snow", 12, 100),
+    (7, "north", "wind", -5, 55), (8, "south", "sun", 14, 85), (9, "north", "hail", 3, 79),
 ]
 SCHEMA = "seq long, key string, text string, value int, event_ms long, arrival_ts timestamp"
 
@@ -39,11 +36,8 @@ def stats(df):
 
 
 def test_window_stats_nothing_dropped(readings):
-    got = stats(windows.window_stats(readings))
-    assert got[("aa", 0)] == (4, 4, 4) and got[("se", 0)] == (9, 8, 8) and got[("ss", 0)] == (2, 1, 1)
-    assert got[("se", 60)] == (13, 10, 11) and got[("ss", 60)] == (7, 6, 6)
-    assert got[("ss", 120)] == (12, 11, 11) and got[("aa", 180)] == (14, 13, 13)
-    assert len(got) == 9
+    assert stats(windows.window_stats(readings)) == {
+        ("north", 0): (20, -5, 8), ("south", 0): (9, 7, 8), ("north", 60): (30, 3, 16), ("south", 60): (14, 12, 13)}
 
 
 def test_lateness_rules(readings):
@@ -51,15 +45,15 @@ def test_lateness_rules(readings):
     lab = lab.withColumn("ev", et.late_by_event("event_ms", "watermark_ms")) \
              .withColumn("win", et.late_by_window("event_ms", "watermark_ms", 60_000))
     rows = {r.seq: (r.ev, r.win) for r in lab.collect()}
-    assert sorted(s for s, (ev, _) in rows.items() if ev) == [7, 8, 16]
-    assert sorted(s for s, (_, win) in rows.items() if win) == [16]
+    assert sorted(s for s, (ev, _) in rows.items() if ev) == [5, 7, 9]
+    assert sorted(s for s, (_, win) in rows.items() if win) == [7]
     kept = lab.filter(~F.col("win"))
-    assert stats(windows.window_stats(kept))[("se", 60)] == (10, 10, 10)
+    assert stats(windows.window_stats(kept))[("north", 0)] == (20, 10, 15)
 
 
 def test_word_counts(readings):
     totals = {r.word: r.total for r in text.word_totals(readings).collect()}
-    assert totals == {"ss": 9, "aa": 4, "se": 4, "cui": 1, "qn": 1, "sa": 1, "sb": 1}
+    assert totals == {"wind": 4, "rain": 3, "sun": 3, "snow": 1, "hail": 1}
 
 
 @pytest.mark.parametrize("value,tokens", [
@@ -72,15 +66,15 @@ def test_tokenize_edges(spark, value, tokens):
 
 
 def test_count_window_pairs(spark):
-    rows = [(i + 1, "k", None, v, 0, T0 + dt.timedelta(seconds=i)) for i, v in enumerate([3, 5, 7, 4, 2])]
-    rows += [(10, "n", None, -3, 0, T0), (11, "n", None, -4, 0, T0 + dt.timedelta(seconds=1))]
+    rows = [(i + 1, "k", None, v, 0, T0 + dt.timedelta(seconds=i)) for i, v in enumerate([8, 1, 6, 7, 2])]
+    rows += [(10, "n", None, -5, 0, T0), (11, "n", None, -2, 0, T0 + dt.timedelta(seconds=1))]
     df = spark.createDataFrame(rows, SCHEMA)
     got = sorted((r.key, r.window_no, r.avg_value) for r in keyed.count_window_average(df).collect())
-    assert got == [("k", 1, 4), ("k", 2, 5), ("n", 1, -3)]
+    assert got == [("k", 1, 4), ("k", 2, 6), ("n", 1, -3)]
 
 
 def _inactivity_input(spark, extra=()):
-    pts = [("ss", 2), ("ss", 2), ("aa", 2), ("aa", 62), ("ss", 62), ("ss", 62), ("se", 2), ("se", 2), *extra]
+    pts = [("north", 5), ("south", 10), ("north", 65), ("south", 71), ("east", 3), ("north", 65), *extra]
     rows = [(i, k, None, 1, BASE + 1000 * s, T0) for i, (k, s) in enumerate(pts)]
     return spark.createDataFrame(rows, SCHEMA)
 
@@ -88,15 +82,15 @@ def _inactivity_input(spark, extra=()):
 def test_inactivity_boundary(spark):
     got = sorted((r.key, (r.emit_ms - BASE) // 1000, r["count"])
                  for r in keyed.inactivity_counts(_inactivity_input(spark)).collect())
-    assert got == [("aa", 122, 2), ("se", 62, 2), ("ss", 122, 4)]
+    assert got == [("east", 63, 1), ("north", 125, 3), ("south", 70, 1), ("south", 131, 2)]
     got = sorted((r.key, (r.emit_ms - BASE) // 1000, r["count"])
-                 for r in keyed.inactivity_counts(_inactivity_input(spark, [("ss", 200)])).collect())
-    assert ("ss", 260, 5) in got and ("ss", 122, 4) in got
+                 for r in keyed.inactivity_counts(_inactivity_input(spark, [("north", 200)])).collect())
+    assert ("north", 260, 4) in got and ("north", 125, 3) in got
 
 
 def test_sessions_continue_at_exact_gap(spark):
-    got = sorted(tuple(r) for r in keyed.activity_sessions(_inactivity_input(spark, [("ss", 200)])).collect())
-    assert ("ss", BASE + 2000, BASE + 122000, 4) in got and ("ss", BASE + 200000, BASE + 260000, 1) in got
+    got = sorted(tuple(r) for r in keyed.activity_sessions(_inactivity_input(spark, [("north", 200)])).collect())
+    assert ("north", BASE + 5000, BASE + 125000, 3) in got and ("north", BASE + 200000, BASE + 260000, 1) in got
 
 
 def test_fares_event_rule_zero_delay(spark):
@@ -119,7 +113,7 @@ def test_marker_and_lag_watermarks(spark):
 
 
 @pytest.mark.parametrize("value,pattern,expected", [
-    ("aaa", "a.a", True), ("aaa", "ab*ac*a", True), ("aaa", "aa.a", False), ("aaa", "ab*a", False),
+    ("bbcb", "b*cb", True), ("wxyz", "w.*z", True), ("wxy", "w.", False), ("mnn", "mn*o", False),
     ("", "a*", True), ("", ".", False), ("a\nb", "a.b", True), ("*x", "*x", True), ("a+b", "a+b", True),
     (None, ".*", False), ("kayo", "ka.*o", True), ("Kayo", "ka.*o", False)])
 def test_wildcard(spark, value, pattern, expected):

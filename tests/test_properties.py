@@ -1,6 +1,7 @@
 """Property tests: laws that must hold for any input."""
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -13,25 +14,32 @@ from eventlens.operators.ordered import running_agg
 FAST = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-def recursive_match(text: str, pattern: str) -> bool:
-    """Recursive statement of the wildcard rules: '.' is any character and
-    'x*' repeats x zero or more times; everything else is literal."""
-    if not pattern:
-        return not text
-    if len(pattern) > 1 and pattern[1] == "*":
-        if recursive_match(text, pattern[2:]):
-            return True
-        return bool(text) and (pattern[0] == "." or pattern[0] == text[0]) and recursive_match(text[1:], pattern)
-    return bool(text) and (pattern[0] == "." or pattern[0] == text[0]) and recursive_match(text[1:], pattern[1:])
+def walked_match(text: str, pattern: str) -> bool:
+    """The wildcard rules as a walk: the places in the pattern that can be
+    reached after each character of the text."""
+    items = [(p[0], len(p) == 2) for p in re.findall(r"(?s).\*|.", pattern)]
+
+    def skipping(places):
+        """Repeated items may stand for nothing."""
+        for at in sorted(places):
+            while at < len(items) and items[at][1]:
+                at += 1
+                places.add(at)
+        return places
+
+    places = skipping({0})
+    for c in text:
+        places = skipping({at + (not items[at][1]) for at in places if at < len(items) and items[at][0] in (".", c)})
+    return len(items) in places
 
 
 @FAST
 @given(st.lists(st.tuples(st.text("ab.\n", max_size=6), st.text("ab.*", max_size=5)), min_size=1, max_size=20))
-def test_wildcard_matches_recursive_rules(spark, cases):
+def test_wildcard_matches_walk(spark, cases):
     df = spark.createDataFrame(cases, "t string, p string")
     for t, p in cases:
         got = df.filter((F.col("t") == t) & (F.col("p") == p)).select(wildcard_match("t", p)).first()[0]
-        assert got == recursive_match(t, p), (t, p)
+        assert got == walked_match(t, p), (t, p)
 
 
 @FAST
@@ -99,15 +107,3 @@ def test_uri_decoding_matches_strict_python(spark, uris):
     df = spark.createDataFrame([(u,) for u in uris], "uri string")
     got = [r[0] for r in df.select(decode_uri(F.col("uri"))).collect()]
     assert got == [py_decode(u) for u in uris]
-
-
-@FAST
-@given(st.lists(st.tuples(st.sampled_from(["k1", "hot"]), st.integers(0, 20_000)), min_size=1, max_size=50,
-                unique=True), st.sampled_from([1, 1000, 10_000]))
-def test_next_in_order_crosses_slices(spark, rows, slice_ms):
-    from eventlens.operators.ordered import next_in_order
-    df = spark.createDataFrame(rows, "key string, t long")
-    got = {(r.key, r.t): r.nxt for r in next_in_order(df, ["key"], F.floor(F.col("t") / slice_ms), "t", "nxt").collect()}
-    for k, t in rows:
-        later = [t2 for k2, t2 in rows if k2 == k and t2 > t]
-        assert got[(k, t)] == (min(later) if later else None)

@@ -12,6 +12,7 @@ Spark.
 from __future__ import annotations
 
 import json
+import sys
 import re
 
 import pandas as pd
@@ -32,20 +33,35 @@ def _reject_constant(name):
 
 
 def normalize_json_object(text: str | None) -> str | None:
-    """The line re-serialized when it is exactly one standard JSON object
-    (duplicate names keep the last value), else None."""
+    """The line when it is exactly one standard JSON object, else None.
+
+    The text stays as written, so numbers keep their digits.  Only an object
+    that repeats a name is serialized again, with the last value.
+    """
     if text is None:
         return None
+    repeated = []
+
+    def members(pairs):
+        found = dict(pairs)
+        if len(found) < len(pairs):
+            repeated.append(True)
+        return found
+
     try:
-        obj = json.loads(text, parse_constant=_reject_constant)
+        obj = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=members,
+                         parse_float=_finite_number)
     except (ValueError, RecursionError):
         return None
     if not isinstance(obj, dict):
         return None
-    try:
-        return json.dumps(obj, ensure_ascii=False, allow_nan=False)
-    except ValueError:
-        return None
+    # Escapes keep lone surrogates, which no UTF-8 text can hold.
+    return json.dumps(obj) if repeated else text
+
+
+def _finite_number(text: str) -> float:
+    """A number beyond the range of a double becomes the largest one."""
+    return max(-sys.float_info.max, min(sys.float_info.max, float(text)))
 
 
 @F.pandas_udf(T.StringType())

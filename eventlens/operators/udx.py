@@ -3,7 +3,7 @@
 These are the extension points for logic the built-in operators cannot
 express.  All three run Python over Arrow batches:
 
-* :func:`flat_map` maps each row to zero or more rows (``mapInPandas``).
+* :func:`flat_map` maps each row to zero or more rows (``mapInArrow``).
 * :func:`custom_aggregate` takes a user aggregate as create/add/merge/result
   steps.  Accumulators are built per partition and key first (so a hot key
   is pre-aggregated where it is read), then hash-partitioned by key and
@@ -21,8 +21,10 @@ from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.session import ship_package
@@ -32,25 +34,19 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: T.Str
     """Apply ``fn(row_as_dict)`` to every row; each yielded tuple is a row of
     ``schema``."""
     ship_package(df.sparkSession)
-    names = [f.name for f in schema.fields]
+    target = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [t for rec in pdf.to_dict("records") for t in fn(_clean(rec))]
-            yield pd.DataFrame(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch([t for rec in batch.to_pylist() for t in fn(rec)], target)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
-def _clean(rec: dict) -> dict:
-    return {k: (None if _is_missing(v) else v) for k, v in rec.items()}
-
-
-def _is_missing(v) -> bool:
-    try:
-        return v is None or (not isinstance(v, (list, tuple, dict, str, bytes)) and pd.isna(v))
-    except (TypeError, ValueError):
-        return False
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as an Arrow batch; whole numbers next to nulls stay exact."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 @dataclass
@@ -69,35 +65,34 @@ def custom_aggregate(df: DataFrame, keys: list, agg: UserAggregate, key_schema:
     partition, then a merge per key after one shuffle of the partials."""
     ship_package(df.sparkSession)
     partial_schema = T.StructType(list(key_schema.fields) + [T.StructField("__acc", T.BinaryType())])
+    partial_arrow = to_arrow_schema(partial_schema)
     key_names = [f.name for f in key_schema.fields]
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                rec = _clean(rec)
+        for batch in batches:
+            for rec in batch.to_pylist():
                 k = tuple(rec[c] for c in key_names)
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, rec)
-        rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
-        yield pd.DataFrame(rows, columns=key_names + ["__acc"])
+        yield _batch([(*k, pickle.dumps(a)) for k, a in accs.items()], partial_arrow)
 
     out_schema = T.StructType(list(key_schema.fields) + list(result_schema.fields))
-    out_names = [f.name for f in out_schema.fields]
+    out_arrow = to_arrow_schema(out_schema)
 
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # All partials of a key share a partition after the hash exchange.
         accs: dict = {}
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                k = tuple(None if _is_missing(rec[c]) else rec[c] for c in key_names)
+        for batch in batches:
+            for rec in batch.to_pylist():
+                k = tuple(rec[c] for c in key_names)
                 a = pickle.loads(rec["__acc"])
                 prev = accs.get(k)
                 accs[k] = a if prev is None else agg.merge(prev, a)
-        yield pd.DataFrame([(*k, *agg.result(a)) for k, a in accs.items()], columns=out_names)
+        yield _batch([(*k, *agg.result(a)) for k, a in accs.items()], out_arrow)
 
-    partials = df.mapInPandas(partial, partial_schema)
-    return partials.repartition(*key_names).mapInPandas(final, out_schema)
+    partials = df.mapInArrow(partial, partial_schema)
+    return partials.repartition(*key_names).mapInArrow(final, out_schema)
 
 
 def keyed_process(stream: DataFrame, key: str, fn: Callable, output_schema: T.StructType,

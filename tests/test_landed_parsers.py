@@ -4,8 +4,10 @@ the landed test files."""
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators import documents as docs
+from eventlens.plans import landed as landed_jobs
 from eventlens.sources import landed
 
 
@@ -139,3 +141,24 @@ def test_scan_directory_feeds_line_jobs(spark, tmp_path):
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["one", "two"]
     recs = landed.delimited_records(landed.with_extension(files, ".dat"))
     assert [bytes(r.record_bytes) for r in recs.orderBy("record_no").collect()] == [b"x", b"y"]
+
+
+@pytest.mark.parametrize("line,malformed", [
+    ('{"key":"\\ud800"}', False), ('{"value":1e400}', False), ('{"value":NaN}', True), ('{key:1}', True),
+    ('{"key":"a","key":"b"}', False)])
+def test_odd_json_lines(spark, line, malformed):
+    df = spark.createDataFrame([(line,)], "line string").select(docs.strict_json_object("line").alias("j"))
+    parsed = df.select("j", F.try_parse_json("j").alias("v")).select(F.col("v").isNull(), F.col("j").isNull()).first()
+    assert tuple(parsed) == (malformed, malformed)
+
+
+def test_written_lines_keep_a_byte_order_mark(spark, tmp_path):
+    # Made-up log files: one begins with U+FEFF, one has no line.
+    rows = [(1, "/x/a.log", "﻿one\ntwo\n".encode()), (2, "/x/b.log", b""), (3, "/x/c.log\n", b"three")]
+    spark.createDataFrame(rows, "file_id long, path string, content binary").selectExpr(
+        "*", "length(content) as length", "timestamp'2026-03-01' as modified_at").write.parquet(
+            str(tmp_path / "source_files.parquet"))
+    assert sorted(r.line for r in landed_jobs.log_text_export(spark, str(tmp_path)).collect()) == ["two", "﻿one"]
+    got = landed_jobs.reverse_lines(spark, str(tmp_path)).orderBy("file_id", "line_no").collect()
+    assert [tuple(r) for r in got] == [(1, 1, "two"), (1, 2, "﻿one")]
+    assert {r.name for r in landed_jobs.file_inventory(spark, str(tmp_path)).collect()} == {"a.log", "b.log"}

@@ -1,6 +1,9 @@
 """Stream forms replayed with restarts give the batch results."""
 
+import datetime as dt
+
 from eventlens.plans import fares, readings, streams, user_functions, words
+from eventlens.streaming import steps
 from tests.compare import diff, duck
 
 
@@ -127,3 +130,14 @@ def test_streams_on_odd_rows(spark, odd):
 def test_inactivity_counts_stream(spark, sf001, odd):
     for d in (sf001, odd):
         assert diff(streams.inactivity_counts(spark, d, parts=3), duck(d), readings.INACTIVITY_COUNTS_SQL) is None
+
+
+def test_claim_delivered_again_in_a_later_batch_is_not_paid_again(spark, tmp_path):
+    budgets = spark.createDataFrame([(1, 300, 2)], "budget_id long, total_cents long, people int")
+    step = steps.claim_payout(spark, str(tmp_path), budgets)
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    claims = [(k, 1, k, at + dt.timedelta(minutes=k)) for k in range(3)]
+    for number, rows in enumerate([claims[:1], claims[:2], claims]):
+        step(spark.createDataFrame(rows, "claim_id long, budget_id long, user_id long, claimed_at timestamp"), number)
+    got = sorted((r.claim_id, r.claim_rank, r.status) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == [(0, 1, "paid"), (1, 2, "paid"), (2, 3, "rejected")]

@@ -185,7 +185,8 @@ def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> Dat
                    "shingle-counts")
     some = sizes.filter("n_shingles > 0 and doc_id is not null")
     # A linked set shares the first n/25 of its common shingles at least.
-    left = _screened(heads, some, F.greatest(F.lit(1), F.floor(F.col("n") / 25)))
+    # Stored, since the join below may use these few ids twice.
+    left = stored(_screened(heads, some, F.greatest(F.lit(1), F.floor(F.col("n") / 25))), "candidates")
     again = docs.join(left.select("doc_id").distinct(), "doc_id")
     whole = stored(shingle_sets(again, size).dropDuplicates(["set_id"]), "shingle-sets")
     kept = _screened(whole, whole.select("doc_id", "n_shingles", "set_id", listed), _needed_col("n")).select("set_id")

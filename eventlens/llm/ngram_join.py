@@ -105,13 +105,14 @@ def _rarest(sets: DataFrame) -> DataFrame:
     ``light`` counts the set's shingles on short lists.
     """
     posts = sets.select("set_id", "n_shingles", F.explode("tokens").alias("token"))
-    df = posts.groupBy("token").agg(F.count("*").alias("df"))
+    df = posts.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
     own = Window.partitionBy("set_id")
+    # Shingles of this set alone come first in its order, so their number is enough.
+    alone = F.col("n_shingles") - F.count("*").over(own)
     return (posts.join(df, "token")
-            .withColumn("light", F.count(F.when(F.col("df") <= SHORT, 1)).over(own))
-            .withColumn("place", F.row_number().over(own.orderBy("df", "token")))
+            .withColumn("light", alone + F.count(F.when(F.col("df") <= SHORT, 1)).over(own))
+            .withColumn("place", alone + F.row_number().over(own.orderBy("df", "token")))
             .filter(F.col("place") <= F.col("n_shingles") - _needed_col("n_shingles") + 1)
-            .filter("df > 1")
             .select("token", "df", "set_id", F.col("n_shingles").alias("n"), "light"))
 
 
@@ -168,6 +169,17 @@ def _from_long_lists(rare: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataF
     return near.drop("light", "lead_light"), more
 
 
+def _one_row_each(sets: DataFrame, chosen: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``sets`` with one row per set: that of the document ``chosen`` for it.
+
+    Only documents with a ``repeated`` id can hold a set twice, so only their
+    rows are shuffled.
+    """
+    several = (sets.join(repeated, "doc_id", "left_semi").join(chosen, ["set_id", "doc_id"], "left_semi")
+               .dropDuplicates(["set_id"]))
+    return sets.join(repeated, "doc_id", "left_anti").unionByName(several)
+
+
 def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -188,8 +200,11 @@ def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> Dat
     # Stored, since the join below may use these few ids twice.
     left = stored(_screened(heads, some, F.greatest(F.lit(1), F.floor(F.col("n") / 25))), "candidates")
     again = docs.join(left.select("doc_id").distinct(), "doc_id")
-    whole = stored(shingle_sets(again, size).dropDuplicates(["set_id"]), "shingle-sets")
-    kept = _screened(whole, whole.select("doc_id", "n_shingles", "set_id", listed), _needed_col("n")).select("set_id")
+    repeated = stored(some.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    whole = _one_row_each(stored(shingle_sets(again, size), "shingle-sets"), left, repeated)
+    # Stored, so that the join knows how small it is before it moves the sets.
+    kept = stored(_screened(whole, whole.select("doc_id", "n_shingles", "set_id", listed), _needed_col("n"))
+                  .select("set_id"), "shared-ids")
     sets = stored(whole.join(kept, "set_id").select("set_id", "n_shingles", "tokens"), "shared-sets")
 
     rare = stored(_rarest(sets), "rare-shingles")

@@ -142,7 +142,8 @@ YAML_ROW = T.StructType([
 
 def split_yaml_documents(text: str) -> list:
     """Split a YAML stream at '---' lines; an empty preamble before a first
-    separator is not a document."""
+    separator is not a document, and directives belong to the document after
+    them."""
     docs, cur = [], []
     for line in text.split("\n"):
         if line.rstrip("\r") == "---" or line.startswith("--- "):
@@ -154,14 +155,28 @@ def split_yaml_documents(text: str) -> list:
         else:
             cur.append(line)
     docs.append("\n".join(cur))
-    out = []
+    out, header = [], ""
     for i, body in enumerate(docs):
-        if i == 0 and len(docs) > 1 and not _has_content(body):
-            continue
-        out.append(body)
+        own, following = _cut_directives(body) if i < len(docs) - 1 else (body, "")
+        if i > 0 or len(docs) == 1 or _has_content(own):
+            out.append(header + own)
+        header = following
     return out
 
 
+def _cut_directives(body: str) -> tuple:
+    """The text without the directives at its end, and these as a header for
+    the next document.  They follow the start of the stream or a '...' line."""
+    lines = body.split("\n")
+    at = len(lines)
+    while at and (not lines[at - 1].strip() or lines[at - 1][0] in "%#"):
+        at -= 1
+    found = [line for line in lines[at:] if line.startswith("%")]
+    if not found or (at and lines[at - 1].rstrip() != "..."):
+        return body, ""
+    return "\n".join(lines[:at]), "\n".join([*found, "---", ""])
+
+
 def _has_content(body: str) -> bool:
     return any(ln.strip() and not ln.lstrip().startswith("#") for ln in body.split("\n"))
 
@@ -226,13 +241,19 @@ def _path_parts(key: str) -> list:
     return parts
 
 
+# A list of more items is an error, so that one large index cannot fill the memory.
+MAX_LIST_ITEMS = 100_000
+
+
 class _Conflict(Exception):
     pass
 
 
 def build_tree(pairs) -> dict:
     """Nested mappings (and lists for ``name[i]``) from dotted key-value pairs;
-    raises when a key is both a leaf and a parent."""
+    raises when a key is both a leaf and a parent, or has both list items and
+    named parts.  Items missing from a list are empty mappings, which hold no
+    value."""
     root: dict = {}
     for key, value in pairs:
         parts = _path_parts(key)
@@ -257,10 +278,12 @@ def build_tree(pairs) -> dict:
 def _lists(node):
     if not isinstance(node, dict):
         return node
-    if node and all(isinstance(k, int) for k in node):
-        n = max(node) + 1
-        return [_lists(node[i]) if i in node else "" for i in range(n)]
-    return {str(k): _lists(v) for k, v in node.items()}
+    indexes = [k for k in node if isinstance(k, int)]
+    if not indexes:
+        return {k: _lists(v) for k, v in node.items()}
+    if len(indexes) < len(node) or max(indexes) >= MAX_LIST_ITEMS:
+        raise _Conflict(indexes[0])
+    return [_lists(node.get(i, {})) for i in range(max(indexes) + 1)]
 
 
 def _quoted_dumper():

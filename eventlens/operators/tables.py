@@ -50,7 +50,8 @@ def versioned_merge(snapshot: DataFrame, changes: DataFrame):
     replaces non-null ``name``/``ext_info``, appends ``add_members`` (a null
     list counts as empty) and moves ``modified_at`` to its ``submitted_at``.
     Returns ``(new_snapshot, conflicts)``; conflicts carry a reason:
-    ``unknown_team``, ``stale_version`` or ``lost``.
+    ``unknown_team``, ``stale_version`` or ``lost``.  A snapshot that already
+    has ``applied_change_seq`` keeps it for teams without a winner.
 
     The winner per team is a grouped ``min_by`` (partially aggregated), so a
     team with very many competing changes is not one task.
@@ -67,13 +68,14 @@ def versioned_merge(snapshot: DataFrame, changes: DataFrame):
     members = F.when(has, F.concat(F.coalesce("members", F.array().cast("array<string>")),
                                    F.coalesce("w.add_members", F.array().cast("array<string>")))) \
         .otherwise(F.col("members"))
+    earlier = F.col("applied_change_seq") if "applied_change_seq" in snapshot.columns else F.lit(None)
     new_snapshot = merged.select(
         "team_id",
         F.coalesce("w.name", "name").alias("name"),
         members.alias("members"),
         F.when(has, F.col("w.submitted_at")).otherwise(F.col("modified_at")).alias("modified_at"),
         F.coalesce("w.ext_info", "ext_info").alias("ext_info"),
-        F.col("w.change_seq").alias("applied_change_seq"))
+        F.coalesce("w.change_seq", earlier).alias("applied_change_seq"))
     applied = winners.select(F.col("w.change_seq").alias("change_seq"), F.lit(True).alias("__won"))
     reason = (F.when(F.col("__current").isNull(), "unknown_team")
               .when(F.col("expected_modified_at") != F.col("__current"), "stale_version")

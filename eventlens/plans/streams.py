@@ -150,7 +150,7 @@ def keyed_window_join(spark: SparkSession, tables_dir: str, parts: int = PARTS)
     folder = run_folder(spark, "keyed_window_join")
     out = f"{folder}/out"
     _replay_readings(spark, tables_dir, folder,
-                     lambda s: steps.window_self_join(s).writeStream.format("parquet")
+                     lambda s: steps.window_join(s, s).writeStream.format("parquet")
                      .option("path", out).outputMode("append"), parts)
     return spark.read.parquet(out)
 

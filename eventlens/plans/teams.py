@@ -44,16 +44,24 @@ def upsert_changes(spark: SparkSession, snapshot_path: str, changes: DataFrame,
     The new versions of the buckets holding a winning change are written to
     ``staging`` first (a table cannot be overwritten while it is read), then
     copied over the snapshot with dynamic partition overwrite, which replaces
-    only those buckets.  Re-running with the same changes finds no winners
-    (every winner moved its team to a new version) and rewrites nothing.
+    only those buckets.
+
+    A set of changes is judged once per team.  When a team's present version
+    comes from this very set, the rest of the team's changes were turned down
+    then and are left out now, even one that expects the present version.  So
+    re-running with the same changes rewrites nothing.  Send later changes in
+    a set of their own.
     """
-    snapshot = spark.read.parquet(snapshot_path).drop("applied_change_seq")
-    merged, conflicts = versioned_merge(snapshot.drop("bucket"), changes)
-    touched = (merged.filter(F.col("applied_change_seq").isNotNull())
-               .select(_bucket().alias("bucket")).distinct())
+    snapshot = spark.read.parquet(snapshot_path).drop("bucket")
+    judged = (changes.select("team_id", F.col("change_seq").alias("applied_change_seq"))
+              .join(snapshot, ["team_id", "applied_change_seq"], "left_semi"))
+    fresh = changes.join(judged, "team_id", "left_anti")
+    merged, conflicts = versioned_merge(snapshot, fresh)
     # Everything read from the snapshot is written out before any bucket is
     # replaced.
     conflicts.write.mode("overwrite").parquet(conflicts_path)
+    winners = fresh.join(spark.read.schema(conflicts.schema).parquet(conflicts_path), "change_seq", "left_anti")
+    touched = winners.select(_bucket().alias("bucket")).distinct()
     rewritten = merged.withColumn("bucket", _bucket()).join(touched, "bucket", "left_semi")
     rewritten.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     # Read with the known schema: when nothing changed, staging is empty and

@@ -258,24 +258,26 @@ def sequence_numbers(spark: SparkSession, folder: str, order_cols=("arrival_ts",
     return step
 
 
-def window_self_join(stream: DataFrame, key: str = "key", time_col: str = "arrival_ts",
-                     size: str = "5 seconds", lateness: str = "10 seconds", cols=("seq", "value")) -> DataFrame:
-    """Stream-stream join of a stream with itself on key and tumbling window.
+def window_join(left: DataFrame, right: DataFrame, key: str = "key", time_col: str = "arrival_ts",
+                size: str = "5 seconds", lateness: str = "10 seconds", left_cols=("seq", "value"),
+                right_cols=("seq", "value")) -> DataFrame:
+    """Stream-stream join of two streams, or of one with itself, on key and
+    tumbling window.
 
     Both sides carry a watermark on ``time_col``, so Spark drops a window's
     join state once the watermark has passed it."""
-    def side(prefix: str) -> DataFrame:
+    def side(stream: DataFrame, prefix: str, cols) -> DataFrame:
         return (stream.filter(F.col(key).isNotNull())
                 .withWatermark(time_col, lateness)
                 .select(F.col(key).alias(f"{prefix}key"),
                         F.window(time_col, size).alias(f"{prefix}window"),
                         F.col(time_col).alias(f"{prefix}{time_col}"),
                         *[F.col(c).alias(f"{prefix}{c}") for c in cols]))
-    left, right = side("left_"), side("right_")
-    joined = left.join(right, (F.col("left_key") == F.col("right_key"))
-                       & (F.col("left_window") == F.col("right_window")))
+    joined = side(left, "left_", left_cols).join(
+        side(right, "right_", right_cols),
+        (F.col("left_key") == F.col("right_key")) & (F.col("left_window") == F.col("right_window")))
     return joined.select(F.col("left_key").alias(key), F.col("left_window.start").alias("window_start"),
-                         *[f"left_{c}" for c in cols], *[f"right_{c}" for c in cols])
+                         *[f"left_{c}" for c in left_cols], *[f"right_{c}" for c in right_cols])
 
 
 SESSION_STATE = T.StructType([
@@ -324,9 +326,11 @@ class SessionCounts:
     micro-batch's instants are merged into the sessions of the keys it
     touches, so a late row extends, joins or adds sessions exactly.  State
     size follows the number of sessions (the output), not the rows.  Each
-    batch writes the emissions of touched keys whose time the watermark
-    (largest event time minus ``delay_ms``) has passed; :meth:`final` gives
-    the emissions of the whole input once it has ended.
+    batch writes the emissions whose time the watermark (largest event time
+    minus ``delay_ms``) has passed since the batch before, also for keys
+    without new rows, and each of them once.  An emission that a late row adds
+    behind the watermark is written at once.  :meth:`final` gives the emissions
+    of the whole input once it has ended.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = 60_000, delay_ms: int = 20_000):
@@ -352,12 +356,22 @@ class SessionCounts:
         new_max = inc.merge_max(carried, batch)
         self.maxes.write(batch_id, self.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
         if new_max is not None:
-            due = session_emissions(state.join(touched, "key", "left_semi"), self.gap_ms)
-            write_output(due.filter(F.col("emit_ms") <= F.lit(new_max - self.delay_ms)),
+            due = self._passed(state, new_max)
+            if carried is not None:
+                due = due.join(self._passed(prev, carried), ["key", "emit_ms"], "left_anti")
+            due = due.persist()
+            cached.append(due)
+            silent = state.join(due.select("key").distinct(), "key", "left_semi")
+            write_output(session_emissions(silent, self.gap_ms).join(due, ["key", "emit_ms"], "left_semi"),
                          f"{self.folder}/timed_out", batch_id)
         for frame in cached:
             frame.unpersist()
 
+    def _passed(self, sessions: DataFrame, max_event_ms: int) -> DataFrame:
+        """Keys and times of the emissions that the watermark has passed."""
+        return (sessions.select("key", (F.col("end") + self.gap_ms).alias("emit_ms"))
+                .filter(F.col("emit_ms") <= F.lit(max_event_ms - self.delay_ms)))
+
     def final(self) -> DataFrame:
         last = self.maxes.latest_batch_id()
         if last is None:

@@ -120,6 +120,20 @@ def test_properties_round_trip():
     assert docs.render_yaml([("a", "1"), ("a[0]", "2")]) is None
 
 
+def test_properties_lists_with_gaps():
+    pairs = [("a[0]", "x"), ("a[2]", "y"), ("b[1].c", "z")]
+    rows = docs.flatten_yaml_text(0, docs.render_yaml(pairs))
+    assert sorted((p, v) for _, _, p, v, _ in rows) == pairs
+    assert docs.render_yaml([("b[0]", "1"), ("b.c", "2")]) is None
+    assert docs.render_yaml([("a[999999999]", "1")]) is None
+
+
+def test_yaml_directives_belong_to_the_next_document():
+    text = "%YAML 1.1\n# settings\n---\na: 1\n...\n%TAG !e! tag:example.org,2000:\n---\nb: !e!x 2\n---\nc: '%d'\n"
+    assert docs.flatten_yaml_text(7, text) == [
+        (7, 0, "a", "1", False), (7, 1, "b", "2", False), (7, 2, "c", "%d", False)]
+
+
 def test_json_export_round_trip(spark, sf001):
     from eventlens.plans.calls import json_record_export
     from eventlens.session import read_table

@@ -141,3 +141,34 @@ def test_claim_delivered_again_in_a_later_batch_is_not_paid_again(spark, tmp_pat
         step(spark.createDataFrame(rows, "claim_id long, budget_id long, user_id long, claimed_at timestamp"), number)
     got = sorted((r.claim_id, r.claim_rank, r.status) for r in spark.read.parquet(f"{tmp_path}/out").collect())
     assert got == [(0, 1, "paid"), (1, 2, "paid"), (2, 3, "rejected")]
+
+
+def test_silent_keys_time_out_once(spark, tmp_path):
+    step = steps.SessionCounts(spark, str(tmp_path), gap_ms=60_000, delay_ms=20_000)
+    # Key a falls silent after the first batch; b's row at 30 s comes late in the last one.
+    batches = [[("a", 0), ("a", 10), ("b", 5)], [("b", 200)], [("b", 201), ("b", 30)], [("c", 400)]]
+    for number, rows in enumerate(batches):
+        step(spark.createDataFrame([(k, 1000 * s) for k, s in rows], "key string, event_ms long"), number)
+    written = spark.read.parquet(f"{tmp_path}/timed_out")
+    got = sorted((r.batch, r.key, r.emit_ms // 1000, r["count"]) for r in written.collect())
+    assert got == [(1, "a", 70, 2), (1, "b", 65, 1), (2, "b", 90, 2), (3, "b", 261, 4)]
+    assert {(r.key, r.emit_ms // 1000, r["count"]) for r in step.final().collect()} == {
+        ("a", 70, 2), ("b", 90, 2), ("b", 261, 4), ("c", 460, 1)}
+
+
+def test_two_different_streams_join_by_window(spark, tmp_path):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    tables = {"orders": ("key string, arrival_ts timestamp, item string",
+                         [("a", 1, "pen"), ("a", 7, "ink"), ("b", 2, "cap"), (None, 1, "lost")]),
+              "visits": ("key string, arrival_ts timestamp, page int",
+                         [("a", 4, 1), ("a", 4, 2), ("a", 5, 3), ("b", 5, 4), (None, 1, 5)])}
+    streams_of = []
+    for name, (schema, rows) in tables.items():
+        rows = [(k, at + dt.timedelta(seconds=s), v) for k, s, v in rows]
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
+        streams_of.append(spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}"))
+    joined = steps.window_join(*streams_of, left_cols=["item"], right_cols=["page"])
+    (joined.writeStream.format("parquet").option("path", f"{tmp_path}/out")
+     .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    got = sorted((r.key, r.left_item, r.right_page) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == [("a", "ink", 3), ("a", "pen", 1), ("a", "pen", 2)]

@@ -65,6 +65,14 @@ def test_similarity_components_match_all_pairs(spark):
     assert got.count() == len(rows) + 3
 
 
+def test_one_id_with_two_texts_keeps_both_links(spark):
+    first, second = sentences(11, 60), sentences(12, 60)
+    rows = [(1, first), (1, second), (1, first), (2, changed(first, 1, 1)), (3, changed(second, 2, 1)),
+            (4, second), (5, sentences(13, 60))]
+    got = ngram_join.similarity_components(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 5)]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = sentences(3, 40)
     kept = ngram_join.keep_one_of_each(table(spark, [(2, text), (1, text), (3, sentences(4, 40)), *ODD[:3]]))

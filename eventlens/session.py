@@ -75,10 +75,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder under the shared root and read back.
 
     Later steps read the table instead of repeating the work, and losing an
-    executor costs nothing that was finished.
+    executor costs nothing that was finished.  Nobody reads the shuffle files of
+    the write again, so executors delete them when it ends and a job of many
+    steps needs local disk for one step at a time.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    with scoped_conf(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

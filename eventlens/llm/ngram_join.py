@@ -35,11 +35,21 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from eventlens.llm import wordhash
 from eventlens.llm.arrow import list_column, map_batches
 from eventlens.operators.components import connected_components
-from eventlens.session import read_table, stored
+from eventlens.session import read_table, scoped_conf, stored
 
 WORDS_PER_SHINGLE = 5
 # Lists of at most this many sets are merged; longer ones are probed.
 SHORT = 16
+# Before Spark shuffles the texts to pick the candidates, it drops most others
+# by a Bloom filter of 8 MB.  It is of use for up to some 10 million candidates;
+# with more, Spark leaves it out and shuffles every text once.
+BLOOM_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(8 << 23),
+}
 
 
 def _needed(n):
@@ -199,9 +209,13 @@ def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> Dat
     # A linked set shares the first n/25 of its common shingles at least.
     # Stored, since the join below may use these few ids twice.
     left = stored(_screened(heads, some, F.greatest(F.lit(1), F.floor(F.col("n") / 25))), "candidates")
-    again = docs.join(left.select("doc_id").distinct(), "doc_id")
+    # Spark takes a Bloom filter only from a table with a condition; this one always holds.
+    ids = left.filter(F.col("doc_id") >= -2**63).select("doc_id")
+    again = docs.join(ids, "doc_id", "left_semi")
     repeated = stored(some.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    whole = _one_row_each(stored(shingle_sets(again, size), "shingle-sets"), left, repeated)
+    with scoped_conf(docs.sparkSession, BLOOM_FILTER):
+        hashed = stored(shingle_sets(again, size), "shingle-sets")
+    whole = _one_row_each(hashed, left, repeated)
     # Stored, so that the join knows how small it is before it moves the sets.
     kept = stored(_screened(whole, whole.select("doc_id", "n_shingles", "set_id", listed), _needed_col("n"))
                   .select("set_id"), "shared-ids")

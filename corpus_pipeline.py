@@ -41,7 +41,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' places in training sequences."""
+    """The documents' token ids and their places in training sequences."""
     return packing.pack(docs, Vocabulary.read())
 
 

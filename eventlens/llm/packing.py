@@ -22,15 +22,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eventlens.llm.arrow import list_column, map_batches
 from eventlens.llm.wordpieces import Vocabulary, encode_texts, word_table
 from eventlens.session import read_table, ship_package
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
-# Remainders that a task holds before it packs them: numbers only, 50 MB.
-HELD = 1_000_000
+# Ids and pieces that a task holds before it packs them: 4,000 sequences, or
+# fewer of very short documents.
+HELD_IDS, HELD_PIECES = 4 << 20, 200_000
 
-SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+SCHEMA = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
           "sequence_id long, offset long")
 
 
@@ -93,24 +95,27 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 
 
 def _pieces(doc_ids, texts, table, size, end_id):
-    """(doc_id, start, length, crc32, doc_tokens) of every piece of a batch."""
+    """(doc_id, start, length, ids, doc_tokens) of every piece of a batch."""
     for doc_id, ids in zip(doc_ids, encode_texts(texts, table)):
-        ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+        ids = np.append(ids, end_id).astype(np.int32)
         for start in range(0, len(ids), size):
             piece = ids[start:start + size]
-            yield doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)
+            yield doc_id, start, len(piece), piece, len(ids)
 
 
 def _packed(rows: list[tuple], size: int, first: int) -> tuple[pa.RecordBatch, int]:
-    columns = [list(c) for c in zip(*rows)]
-    sequence, offset, made = best_fit_decreasing(np.array(columns[2], dtype=np.int64), size)
-    arrays = [pa.array(c, pa.int64()) for c in (*columns, sequence + first, offset)]
+    doc_id, start, length, ids, doc_tokens = zip(*rows)
+    sequence, offset, made = best_fit_decreasing(np.array(length, dtype=np.int64), size)
+    arrays = [list_column(c, pa.int32()) if c is ids else pa.array(c, pa.int64())
+              for c in (doc_id, start, length, ids, doc_tokens, sequence + first, offset)]
     return pa.record_batch(arrays, names=[c.split()[0] for c in SCHEMA.split(", ")]), first + made
 
 
 def pack(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """One row per piece of a document: its place in the document and in its
-    sequence, and the CRC-32 of its ids as little-endian 32-bit numbers.
+    """One row per piece of a document: its token ids, and its place in the
+    document and in its sequence.
+
+    A training sequence is the ``ids`` of its pieces by ``offset``.
 
     A null or empty text is a document of the end id alone.  Repeated rows and
     rows without ``doc_id`` are packed like any other.  The offsets of a
@@ -123,19 +128,29 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE_TOKENS, e
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, first = word_table(shared.value), TaskContext.get().partitionId() << 32
         held: list[tuple] = []
+        n_ids = 0
         for batch in batches:
             for row in _pieces(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), table, size, end_id):
                 held.append(row)
-                if len(held) >= HELD:
+                n_ids += row[2]
+                if n_ids >= HELD_IDS or len(held) >= HELD_PIECES:
                     packed, first = _packed(held, size, first)
                     yield packed
-                    held = []
+                    held, n_ids = [], 0
         if held:
             yield _packed(held, size, first)[0]
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
 
 
+def _with_digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``ids`` as the CRC-32 of its little-endian 32-bit numbers."""
+    digests = [zlib.crc32(ids.values.to_numpy().astype("<i4", copy=False)) for ids in batch["ids"]]
+    at = batch.schema.get_field_index("ids")
+    return batch.set_column(at, "ids_crc32", pa.array(digests, pa.int64()))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack(read_table(spark, tables_dir, "documents"), Vocabulary.read(tokenizer))
+    """All documents packed into sequences of 1024 tokens, with digests of the ids."""
+    packed = pack(read_table(spark, tables_dir, "documents"), Vocabulary.read(tokenizer))
+    return map_batches(packed, _with_digests, SCHEMA.replace("ids array<int>", "ids_crc32 long"))

@@ -100,6 +100,18 @@ def test_packing_places_every_id_once(spark, vocabulary):
     assert set(by_doc) == {i for i, _ in rows}
 
 
+def test_packed_sequences_hold_the_token_ids(spark, vocabulary):
+    rows = [(k, sentences(k, 5 + 97 * k)) for k in range(20)] + ODD
+    docs = table(spark, rows)
+    pieces = packing.pack(docs, vocabulary).orderBy("doc_id", "start").collect()
+    got = {}
+    for p in pieces:
+        assert len(p.ids) == p.length
+        got.setdefault(p.doc_id, []).extend(p.ids)
+    encoded = word_encoding.decode(word_encoding.encode(docs, vocabulary), vocabulary).collect()
+    assert got == {r.doc_id: [*r.ids, packing.END_ID] for r in encoded}
+
+
 def test_best_fit_decreasing_takes_the_tightest_sequence():
     sequence, offset, made = packing.best_fit_decreasing(np.array([5, 8, 2, 4]), 10)
     assert made == 2 and sequence.tolist() == [1, 0, 0, 1] and offset.tolist() == [0, 0, 8, 5]

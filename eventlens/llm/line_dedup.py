@@ -1,20 +1,27 @@
-"""Removal of passages that earlier documents already hold, by winnowing lines.
-
-A document is the sequence of its lines that have words.  From every line on,
-the shortest run of lines with ``GRAM_WORDS`` words is a gram.  Among the grams
-within the next ``PASSAGE_WORDS`` words the one with the smallest hash is a
-fingerprint.  Two documents that share a run of lines of at least
-``PASSAGE_WORDS`` words therefore share a fingerprint in it.
-
-Each fingerprint is joined with its first place in the corpus, by ``doc_id`` and
-then line.  From there the match is extended line by line both ways, and the
-later copy of the run is removed.  Every line's first copy stays.  Only line
-hashes travel, never texts, and a passage in very many documents costs a row
-for each of them.
+"""Removal of passages that earlier texts already hold, by winnowing words.
+
+A passage is a run of ``PASSAGE_WORDS`` words, wherever lines begin or end.  One
+that stands at an earlier place of the corpus, by ``doc_id`` and then word, is
+cut, so every word that goes has an earlier copy that stays.
+
+Listing all passages would take a row for each word.  Instead every passage has
+an anchor: of its runs of ``GRAM_WORDS`` words, the one with the smallest hash.
+Neighbouring passages mostly share their anchor and form one span.
+
+1. Equal spans are found by hash.  All but the first are cut whole.  Inside a
+   copied text nearly all spans are equal.
+2. Where a copy begins or ends, spans with the same anchor differ.  Equal
+   passages have equal anchors, so only the passages of such spans are listed,
+   one span of each kind, and again all but the first are cut.
+
+No pairs of documents are listed, so a passage in very many of them costs a few
+rows for each.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,82 +32,48 @@ from eventlens.session import read_table, stored
 
 GRAM_WORDS, PASSAGE_WORDS = 25, 50
 
-_U = np.uint64
-_STEP = _U(0x9E3779B97F4A7C15)
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _line_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and number of words of each line with words, and rows' bounds in them."""
+def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The hashes of each text's words."""
     raw, bounds = wordhash.text_buffer(batch["text"])
     starts, _, hashes = wordhash.words(raw, bounds, lower=False)
-    breaks = np.union1d(np.flatnonzero(raw == 0x0A) + 1, bounds)
-    line = np.searchsorted(breaks, starts, side="right")
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    if not len(first):
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(len(bounds), dtype=np.int64)
-    count = np.diff(np.append(first, len(starts)))
-    place = np.arange(len(starts)) - np.repeat(first, count)
-    total = np.add.reduceat(wordhash.mix(hashes + place.astype(_U) * _STEP), first)
-    return wordhash.mix(total).view(np.int64), count, np.searchsorted(starts[first], bounds)
-
-
-def _gram_hash(lines: np.ndarray) -> int:
-    weights = np.arange(1, 2 * len(lines), 2, dtype=_U) * _STEP
-    return int(wordhash.mix((wordhash.mix(lines.view(_U)) * weights).sum(dtype=_U, keepdims=True)).view(np.int64)[0])
-
-
-def fingerprints(lines: np.ndarray, counts: np.ndarray, gram: int = GRAM_WORDS,
-                 passage: int = PASSAGE_WORDS) -> dict[int, int]:
-    """The lines at which the chosen grams begin, with the grams' hashes."""
-    n, before = len(lines), np.concatenate([[0], np.cumsum(counts)])
-    ends = np.searchsorted(before, before[:-1] + gram)       # a gram is the lines i to ends[i]
-    reach = np.searchsorted(before, before[:-1] + passage)   # and a passage i to reach[i]
-    hashes = [_gram_hash(lines[a:b]) for a, b in enumerate(ends.tolist()) if b <= n]
-    within = np.searchsorted(ends, reach, side="right").tolist()
-    chosen = {}
-    for a, whole in enumerate(reach.tolist()):
-        if whole > n:
-            break
-        best = min(range(a, within[a]), key=lambda k: (hashes[k], -k))
-        chosen[best] = hashes[best]
-    return chosen
-
-
-def _line_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    lines, counts, rows = _line_hashes(batch)
-    own, at, grams = [], [], []
-    for a, b in zip(rows[:-1], rows[1:]):
-        chosen = fingerprints(lines[a:b], counts[a:b])
-        own.append(lines[a:b])
-        at.append(np.fromiter(chosen, dtype=np.int64, count=len(chosen)))
-        grams.append(np.fromiter(chosen.values(), dtype=np.int64, count=len(chosen)))
-    return pa.record_batch([batch["key"], *(list_column(c, pa.int64()) for c in (own, at, grams))],
-                           names=["key", "lines", "at", "grams"])
-
-
-def _same_until(a: np.ndarray, b: np.ndarray) -> int:
-    """Equal values at the beginning of both."""
-    n, width = min(len(a), len(b)), 64
-    for start in range(0, n, width):
-        apart = np.flatnonzero(a[start:min(start + width, n)] != b[start:min(start + width, n)])
-        if len(apart):
-            return start + int(apart[0])
-    return n
-
-
-def _extended(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The lines of the later text that a match covers, extended both ways."""
-    gone = []
-    for k in range(batch.num_rows):
-        mine, first = (batch[c][k].values.to_numpy() for c in ("lines", "first_lines"))
-        shift, covered = batch["shift"][k].as_py(), set()
-        for at in batch["at"][k].as_py():
-            if at not in covered:
-                ahead = _same_until(mine[at:], first[at - shift:])
-                back = _same_until(mine[:at][::-1], first[:at - shift][::-1])
-                covered.update(range(at - back, at + ahead))
-        gone.append(np.array(sorted(covered), dtype=np.int64))
-    return pa.record_batch([batch["key"], list_column(gone, pa.int64())], names=["key", "gone"])
+    rows = wordhash.row_bounds(starts, bounds)
+    return [hashes[a:b] for a, b in zip(rows[:-1], rows[1:])]
+
+
+def spans(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end, hash and anchor's hash of each span of a text."""
+    passages = len(hashes) - PASSAGE_WORDS + 1
+    if passages < 1:
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, none, none
+    at = np.arange(len(hashes) - GRAM_WORDS + 1)
+    grams = wordhash.runs(hashes, at, at + GRAM_WORDS)
+    within = np.lib.stride_tricks.sliding_window_view(grams, PASSAGE_WORDS - GRAM_WORDS + 1)
+    anchor = at[:passages] + within.argmin(axis=1)
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    end = np.append(first[1:], passages) + PASSAGE_WORDS - 1
+    return first, end, wordhash.runs(hashes, first, end).view(np.int64), grams[anchor[first]].view(np.int64)
+
+
+def _span_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    columns = zip(*map(spans, _texts(batch)))
+    return pa.record_batch([batch["key"], *(list_column(c, pa.int64()) for c in columns)],
+                           names=["key", "at", "end", "hash", "anchor"])
+
+
+def _passage_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The passages of the spans from ``at`` to ``end``."""
+    places, found = [], []
+    for k, hashes in enumerate(_texts(batch)):
+        bounds = zip(batch["at"][k].as_py(), batch["end"][k].as_py())
+        at = np.concatenate([np.arange(a, b - PASSAGE_WORDS + 1) for a, b in bounds])
+        places.append(at)
+        found.append(wordhash.runs(hashes, at, at + PASSAGE_WORDS).view(np.int64))
+    return pa.record_batch([batch["key"], *(list_column(c, pa.int64()) for c in (places, found))],
+                           names=["key", "at", "hash"])
 
 
 _KEY = "struct<doc_id:bigint,name:bigint>"
@@ -112,61 +85,98 @@ def _keyed(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("name"))))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(key, gone): for each document with later copies of a run, the numbers of
-    their lines, counted over the lines that have words."""
+def _exploded(lists: DataFrame, *columns: str) -> DataFrame:
+    return (lists.select("key", F.explode(F.arrays_zip(*columns)).alias("x"))
+            .select("key", *(F.col("x")[c].alias(c) for c in columns)))
+
+
+def _later(places: DataFrame) -> DataFrame:
+    """``places`` (key, at, hash, ...) without the first of each hash."""
+    first = (places.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").select("hash", "first"))
+    return places.join(first, "hash").filter(F.struct("key", "at") != F.col("first"))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """(key, at, end): for each document with later copies of passages, the
+    words that these take, as lists of first words and ends."""
     plain = _keyed(docs.select("doc_id", "text")).select("key", "text").filter("key is not null")
-    lines = stored(map_batches(plain, _line_rows,
-                               f"key {_KEY}, lines array<long>, at array<long>, grams array<long>")
-                   .filter(F.size("at") > 0).dropDuplicates(["key"]), "line-hashes")
-    posts = (lines.select("key", F.explode(F.arrays_zip("at", "grams")).alias("p"))
-             .select("key", F.col("p.at").alias("at"), F.col("p.grams").alias("gram")))
-    first = (posts.groupBy("gram").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("gram", "first"))
-    matches = (posts.join(first, "gram").filter(F.struct("key", "at") != F.col("first"))
-               .groupBy("key", F.col("first.key").alias("first_key"), (F.col("at") - F.col("first.at")).alias("shift"))
-               .agg(F.sort_array(F.collect_set("at")).alias("at")))
-    hashes = lines.select("key", "lines")
-    both = (matches.join(hashes, "key")
-            .join(hashes.select(F.col("key").alias("first_key"), F.col("lines").alias("first_lines")), "first_key")
-            .select("key", "shift", "at", "lines", "first_lines"))
-    return (map_batches(both, _extended, f"key {_KEY}, gone array<long>")
-            .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+    every = stored(map_batches(plain, _span_rows, f"key {_KEY}, at array<long>, end array<long>, "
+                                                  "hash array<long>, anchor array<long>")
+                   .filter(F.size("at") > 0).dropDuplicates(["key"]), "spans")
+    whole = stored(_later(_exploded(every, "at", "end", "hash")).select("key", "at", "end"), "repeated-spans")
+
+    kinds = (_exploded(every, "at", "end", "hash", "anchor").groupBy("anchor", "hash")
+             .agg(F.min(F.struct("key", "at", "end")).alias("first")))
+    several = (_exploded(every, "hash", "anchor").groupBy("anchor")
+               .agg(F.min("hash").alias("low"), F.max("hash").alias("high")).filter("low < high").select("anchor"))
+    unsettled = stored(kinds.join(several, "anchor", "left_semi").select("first.*")
+                       .groupBy("key").agg(F.collect_list(F.struct("at", "end")).alias("x"))
+                       .select("key", F.col("x.at").alias("at"), F.col("x.end").alias("end")), "unsettled-spans")
+    passages = stored(map_batches(plain.join(unsettled, "key"), _passage_rows,
+                                  f"key {_KEY}, at array<long>, hash array<long>"), "passages")
+    single = _later(_exploded(passages, "at", "hash")).select("key", "at", (F.col("at") + PASSAGE_WORDS).alias("end"))
+    return (whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("at", "end")).alias("x"))
+            .select("key", F.col("x.at").alias("at"), F.col("x.end").alias("end")))
+
+
+def _cut_line(line: str, words: list[tuple[int, int]], gone: np.ndarray) -> str:
+    """``line`` without the words ``gone`` and the space that each run of them leaves."""
+    parts, at = [], 0
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    for a, b in zip(edges[::2], edges[1::2]):
+        if b < len(words):
+            cut = words[a][0], words[b][0]
+        else:
+            cut = words[a - 1][1], words[-1][1]
+        parts.append(line[at:cut[0]])
+        at = cut[1]
+    return "".join([*parts, line[at:]])
+
+
+def _cut(text: str, starts: list[int], ends: list[int]) -> tuple[str, int]:
+    """``text`` without some of its words, and the number of lines that lost any."""
+    gone = np.zeros(max(ends) + 1, dtype=np.int64)
+    np.add.at(gone, starts, 1)
+    np.add.at(gone, ends, -1)
+    gone = np.cumsum(gone) > 0
+    left, number, changed, some = [], 0, 0, False
+    for line in text.split("\n"):
+        words = [m.span() for m in _WORD.finditer(line)]
+        mine = np.zeros(len(words), dtype=bool)
+        known = gone[number:number + len(words)]
+        mine[:len(known)] = known
+        number += len(words)
+        changed += bool(mine.any())
+        if not words or not mine.all():
+            left.append(_cut_line(line, words, mine) if mine.any() else line)
+            some = some or bool(words)
+    return "\n".join(left) if some else "", changed
 
 
 def _without(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Texts without the lines in ``gone``."""
-    texts = []
-    for text, gone in zip(batch["text"].to_pylist(), batch["gone"].to_pylist()):
-        if gone:
-            left, number, drop = [], 0, set(gone)
-            for line in text.split("\n"):
-                has_words = bool(line.strip(" \t\x0b\x0c\r"))
-                if not has_words or number not in drop:
-                    left.append(line)
-                number += has_words
-            text = "\n".join(left) if any(line.strip(" \t\x0b\x0c\r") for line in left) else ""
-        texts.append(text)
-    at = batch.schema.get_field_index("text")
-    return batch.set_column(at, "text", pa.array(texts, pa.string()))
+    """Texts without the words from ``at`` to ``end``."""
+    cut = [_cut(text, at, end) if at else (text, 0)
+           for text, at, end in zip(*(batch[c].to_pylist() for c in ("text", "at", "end")))]
+    return pa.record_batch([batch["row"], pa.array([t for t, _ in cut], pa.string()),
+                            pa.array([n for _, n in cut], pa.int64())], names=["row", "text", "n_removed"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the later copies of repeated runs cut out of ``text``, and
-    ``n_removed``, the number of lines cut.
+    """``docs`` with the later copies of passages cut out of ``text``, and
+    ``n_removed``, the number of lines cut, whole or in part.
 
     A document that is one whole copy keeps an empty text.  Null and empty
     texts and rows without ``doc_id`` stay as they are.  Repeated rows are one
     document and get the same text.  Blank lines stay.  All columns are kept.
     """
-    gone = repeated_lines(docs)
+    gone = stored(repeated_words(docs), "repeated-words")
     row = F.struct(*(F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns))
     # The other columns travel as one value, so none can clash with these.
     work = _keyed(docs.select("doc_id", "text", row.alias("row"))).join(gone, "key", "left")
-    work = work.select("row", "text", "gone")
-    cut = map_batches(work, _without, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in work.schema))
-    return cut.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
-                      F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+    cut = map_batches(work.select("row", "text", "at", "end"), _without,
+                      f"row {work.schema['row'].dataType.simpleString()}, text string, n_removed long")
+    return cut.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

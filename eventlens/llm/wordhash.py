@@ -139,3 +139,12 @@ def shingles(hashes: np.ndarray, size: int = 5) -> np.ndarray:
     for k in range(width):
         total = total * _U(_BASE) + hashes[k:n - width + 1 + k]
     return mix(total)
+
+
+def runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words ``starts[i]`` to ``ends[i]`` of one text, whatever the lengths."""
+    sums = np.zeros(len(hashes) + 1, dtype=_U)
+    np.cumsum(hashes * _powers("up", _BASE, len(hashes))[:len(hashes)], out=sums[1:])
+    inverse = pow(_BASE, -1, 1 << 64)
+    h = (sums[ends] - sums[starts]) * _powers("down", inverse, len(hashes))[starts]
+    return mix(h + (ends - starts).astype(_U))

@@ -156,6 +156,41 @@ def test_later_copies_of_a_passage_go(spark):
     assert all(got[i] == (t, 0) for i, t in ODD)
 
 
+def without_repeats(rows):
+    """The words left of each text when every repeated run of 50 is looked up."""
+    seen, left = set(), {}
+    for i, t in sorted(rows):
+        words, gone = t.split(), set()
+        for k in range(len(words) - 49):
+            run = tuple(words[k:k + 50])
+            gone.update(range(k, k + 50) if run in seen else ())
+            seen.add(run)
+        left[i] = [w for k, w in enumerate(words) if k not in gone]
+    return left
+
+
+def test_passages_go_however_lines_are_broken(spark):
+    passage = sentences(1, 70).split(" ")
+    inside = f"{sentences(2, 9)} {' '.join(passage)} {sentences(3, 9)}"
+    wrapped = "\n".join(" ".join(passage[k:k + 7]) for k in range(0, 70, 7))
+    rows = [(1, " ".join(passage)), (2, inside), (3, f"own words\n{wrapped}\nand more"),
+            (4, f"  {sentences(4, 5)}\t{' '.join(passage[:50])} \n\nend"), (5, " ".join(passage[:49]))]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"{sentences(2, 9)} {sentences(3, 9)}", 1), 3: ("own words\nand more", 10),
+                   4: (f"  {sentences(4, 5)} \n\nend", 1), 5: (rows[4][1], 0)}
+
+
+def test_passages_that_only_later_texts_share_go_too(spark):
+    long, rnd = sentences(5, 400).split(" "), random.Random(6)
+    rows = [(0, " ".join(long[100:180])), (1, " ".join(long)), (2, " ".join(long)), (3, "ha " * 130)]
+    for k in range(4, 60):
+        a = rnd.randrange(300)
+        part = changed(" ".join(long[a:a + rnd.randrange(45, 300)]), k, rnd.randrange(4))
+        rows.append((k, f"{sentences(k, 20)}\n{part} {sentences(k + 100, 20)} {part}"))
+    got = line_dedup.remove_repeated_lines(table(spark, rows)).collect()
+    assert {r.doc_id: r.text.split() for r in got} == without_repeats(rows)
+
+
 def test_quality_measures_and_rules(spark):
     good = [(k, sentences(k, 80)) for k in range(90)]
     bad = [(100 + k, " ".join(f"{w}###" for w in sentences(k + 200, 80).split())) for k in range(60)]

@@ -12,8 +12,13 @@ of the information in entity e.  Words at or above ``DISCLOSURE`` are spans as
 well, in every document that holds the entity.  When texts are redacted,
 entities are replaced by their kind, and such words by a general term.
 
+Words count wherever they stand in the document.  An entity seen once is
+disclosed by every word that no or hardly any other document has: a single
+sighting cannot tell a name from another rare word, so both go.
+
 Counts cover every document.  They are added up within each task before they
-are shuffled.
+are shuffled.  Entities that stand in the same documents are disclosed by the
+same words and counted as one, so a long list of addresses costs no more than one.
 """
 
 from __future__ import annotations
@@ -31,9 +36,6 @@ from eventlens.session import read_table, stored
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 DISCLOSURE = 0.9
-# Words on each side of an entity that may reveal it, and the number of
-# different surroundings in which a word must have stood by it.
-WINDOW, SURROUNDINGS = 8, 3
 
 _LOCAL, _LABEL = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]"
 # Possessive repeats and the look-behind keep long runs of digits or letters linear.
@@ -95,26 +97,24 @@ def _word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _scanned(batch: pa.RecordBatch, keep_texts: bool) -> pa.RecordBatch:
-    texts, columns, around = [], {c: [] for c in ("kind", "start", "end", "entity")}, []
+    texts, columns, words = [], {c: [] for c in ("kind", "start", "end", "entity")}, []
     for text in batch["text"].to_pylist():
         found = entities(text or "")
         texts.append(text if found or keep_texts else None)
-        near = []
+        others = np.zeros(0, dtype=np.int64)
         if found:
             starts, ends, hashes = _word_places(text)
+            free = np.ones(len(hashes), dtype=bool)
             for _, a, b in found:
-                first, last = np.searchsorted(ends, a, side="right"), np.searchsorted(starts, b)
-                near.append(np.unique(np.concatenate([hashes[max(0, first - WINDOW):first],
-                                                      hashes[last:last + WINDOW]])))
+                free[np.searchsorted(ends, a, side="right"):np.searchsorted(starts, b)] = False
+            others = np.unique(hashes[free])
         for name, values in zip(columns, zip(*found) if found else [()] * 3):
             columns[name].append(np.array(values, dtype=np.int64))
         columns["entity"].append(np.array([_name(k, text[a:b]) for k, a, b in found], dtype=np.int64))
-        around.append(near)
-    inner = list_column([x for near in around for x in near], pa.int64())
-    outer = pa.array(np.cumsum([0, *map(len, around)], dtype=np.int32))
+        words.append(others)
     return pa.record_batch(
-        [batch["row"], pa.array(texts, pa.string()), *(list_column(c, pa.int64()) for c in columns.values()),
-         pa.ListArray.from_arrays(outer, inner)], names=["row", "text", *columns, "around"])
+        [batch["row"], pa.array(texts, pa.string()), *(list_column(c, pa.int64()) for c in (*columns.values(), words))],
+        names=["row", "text", *columns, "words"])
 
 
 def _name(kind: int, value: str) -> int:
@@ -133,22 +133,22 @@ def _document_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(entity, terms): the words that disclose each entity."""
-    together = (found.select("id", F.explode(F.arrays_zip("entity", "around")).alias("e"))
-                .select("id", F.col("e.entity").alias("entity"), F.col("e.around").alias("around")))
-    holders = together.groupBy("entity").agg(F.count_distinct("id").alias("c_e"))
-    pairs = (together.select("id", "entity", F.xxhash64("around").alias("surrounding"),
-                             F.explode("around").alias("term"))
-             .groupBy("entity", "term")
-             .agg(F.count_distinct("id").alias("c_te"), F.count_distinct("surrounding").alias("different"))
-             .filter(F.col("different") >= SURROUNDINGS))
+    """(id, terms): the words that disclose an entity of each document."""
+    each = found.select("id", F.explode(F.array_distinct("entity")).alias("entity"))
+    # Entities of the same documents have the same ``held``.
+    sets = each.groupBy("entity").agg(F.count("*").alias("c_e"), F.bit_xor(F.xxhash64("id")).alias("held"))
+    holders = stored(each.join(sets, "entity").select("id", "held", "c_e").distinct(), "entity-holders")
+    pairs = (holders.join(found.select("id", "words"), "id").select("held", "c_e", F.explode("words").alias("term"))
+             .groupBy("held", "c_e", "term").agg(F.count("*").alias("c_te")))
     counts = (map_batches(docs.select("text"), _document_counts, "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("c_t")))
     total = F.lit(float(max(docs.count(), 1)))
     share = (F.log(total * F.col("c_te") / (F.col("c_t") * F.col("c_e")))
              / F.greatest(F.log(total / F.col("c_e")), F.lit(1e-9)))
-    return (counts.join(pairs, "term").join(holders, "entity").filter(share >= DISCLOSURE)
-            .groupBy("entity").agg(F.collect_set("term").alias("terms")))
+    terms = (counts.join(pairs, "term").filter(share >= DISCLOSURE)
+             .groupBy("held", "c_e").agg(F.collect_set("term").alias("terms")))
+    return (holders.join(terms, ["held", "c_e"])
+            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
 
 
 def find_spans(docs: DataFrame, keep_texts: bool = True) -> DataFrame:
@@ -163,12 +163,10 @@ def find_spans(docs: DataFrame, keep_texts: bool = True) -> DataFrame:
     work = docs.select(row.alias("row"), "text")
     lists = ", ".join(f"{c} array<long>" for c in ("kind", "start", "end", "entity"))
     found = stored(map_batches(work, _scanned, f"row {work.schema['row'].dataType.simpleString()}, text string, "
-                                               f"{lists}, around array<array<long>>", keep_texts=keep_texts)
+                                               f"{lists}, words array<long>", keep_texts=keep_texts)
                    .withColumn("id", F.monotonically_increasing_id()), "entities")
     some = found.filter(F.size("entity") > 0)
-    terms = (some.select("id", F.explode("entity").alias("entity")).distinct()
-             .join(revealing_terms(docs, some.select("id", "entity", "around")), "entity")
-             .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
+    terms = revealing_terms(docs, some.select("id", "entity", "words"))
     return found.join(terms, "id", "left").select("row", "text", "kind", "start", "end", "terms")
 
 

@@ -156,6 +156,16 @@ def test_later_copies_of_a_passage_go(spark):
     assert all(got[i] == (t, 0) for i, t in ODD)
 
 
+def test_a_name_seen_once_with_an_entity_is_replaced(spark):
+    common = "he often writes long letters about the weather and the garden"
+    rows = [(k, f"{common} {common}") for k in range(60)]
+    rows += [(100, f"Quillibrand {common} {common} to q@mail.example"), (101, f"Ostervane {common}")]
+    got = {r.doc_id: r.text for r in sanitising.redact(table(spark, rows)).collect()}
+    # The word "to" is as rare here as the name.
+    assert got[100] == f"[NAME] {common} {common} [TERM] [EMAIL]"
+    assert all(got[i] == t for i, t in rows if i != 100)
+
+
 def without_repeats(rows):
     """The words left of each text when every repeated run of 50 is looked up."""
     seen, left = set(), {}

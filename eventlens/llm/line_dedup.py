@@ -92,8 +92,9 @@ def _exploded(lists: DataFrame, *columns: str) -> DataFrame:
 
 def _later(places: DataFrame) -> DataFrame:
     """``places`` (key, at, hash, ...) without the first of each hash."""
-    first = (places.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("hash", "first"))
+    # Stored, so that the join can split the places of a frequent hash over tasks.
+    first = stored(places.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1").select("hash", "first"), "first-places")
     return places.join(first, "hash").filter(F.struct("key", "at") != F.col("first"))
 
 
@@ -103,20 +104,22 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     plain = _keyed(docs.select("doc_id", "text")).select("key", "text").filter("key is not null")
     every = stored(map_batches(plain, _span_rows, f"key {_KEY}, at array<long>, end array<long>, "
                                                   "hash array<long>, anchor array<long>")
-                   .filter(F.size("at") > 0).dropDuplicates(["key"]), "spans")
-    whole = stored(_later(_exploded(every, "at", "end", "hash")).select("key", "at", "end"), "repeated-spans")
-
-    kinds = (_exploded(every, "at", "end", "hash", "anchor").groupBy("anchor", "hash")
-             .agg(F.min(F.struct("key", "at", "end")).alias("first")))
-    several = (_exploded(every, "hash", "anchor").groupBy("anchor")
-               .agg(F.min("hash").alias("low"), F.max("hash").alias("high")).filter("low < high").select("anchor"))
-    unsettled = stored(kinds.join(several, "anchor", "left_semi").select("first.*")
-                       .groupBy("key").agg(F.collect_list(F.struct("at", "end")).alias("x"))
+                   .filter(F.size("at") > 0), "spans")
+    # Most anchors stand in one place only, and their spans need no further look.
+    shared = stored(_exploded(every, "hash", "anchor").groupBy("anchor")
+                    .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.count("*").alias("n"))
+                    .filter("n > 1").select("anchor", (F.col("low") < F.col("high")).alias("differ")), "anchors")
+    places = stored(_exploded(every, "at", "end", "hash", "anchor").join(shared, "anchor")
+                    .select("key", "at", "end", "hash", "differ"), "shared-spans")
+    whole = stored(_later(places).select("key", "at", "end"), "repeated-spans")
+    unsettled = stored(places.filter("differ").groupBy("hash").agg(F.min(F.struct("key", "at", "end")).alias("first"))
+                       .select("first.*").groupBy("key").agg(F.collect_list(F.struct("at", "end")).alias("x"))
                        .select("key", F.col("x.at").alias("at"), F.col("x.end").alias("end")), "unsettled-spans")
     passages = stored(map_batches(plain.join(unsettled, "key"), _passage_rows,
                                   f"key {_KEY}, at array<long>, hash array<long>"), "passages")
     single = _later(_exploded(passages, "at", "hash")).select("key", "at", (F.col("at") + PASSAGE_WORDS).alias("end"))
-    return (whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("at", "end")).alias("x"))
+    # A set, since repeated rows give the same words.
+    return (whole.unionByName(single).groupBy("key").agg(F.collect_set(F.struct("at", "end")).alias("x"))
             .select("key", F.col("x.at").alias("at"), F.col("x.end").alias("end")))
 
 

@@ -41,10 +41,14 @@ class Corpus:
 
     tokens: int
     types: int
-    # After ``seen`` tokens, the next one is new with probability ``novel``.
+    # After 2 ** ``seen`` tokens, the next one is new with probability ``novel``.
     seen: np.ndarray
     novel: np.ndarray
 
+    def novelty(self, n: np.ndarray) -> np.ndarray:
+        """The share of a history's mass, seen ``n`` times, that goes to its failure arc."""
+        return np.interp(np.log2(n), self.seen, self.novel)
+
 
 def _in_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """(block, doc_id, text, held_out); a block is a run of rows of one file.
@@ -82,13 +86,25 @@ def grams_of(tokens: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarra
     return grams
 
 
-def _own_counts(gram: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams, sorted, and how often training texts hold them."""
-    seen, n = np.unique(gram[training], return_counts=True)
-    rest = np.setdiff1d(gram[~training], seen)
-    every = np.concatenate([seen, rest])
-    order = np.argsort(every)
-    return every[order], np.concatenate([n, np.zeros(len(rest), dtype=n.dtype)])[order]
+@dataclass(frozen=True)
+class Grams:
+    """The distinct n-grams of one length in some texts, in order of their hashes."""
+
+    names: np.ndarray
+    counts: np.ndarray  # in training texts
+    which: np.ndarray   # the n-gram that ends at each token
+    place: np.ndarray   # a token where each n-gram ends
+
+    @staticmethod
+    def of(gram: np.ndarray, there: np.ndarray, training: np.ndarray) -> Grams:
+        at = np.flatnonzero(there)
+        at = at[np.argsort(gram[at])]
+        names = gram[at]
+        first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])[:len(names)])
+        which = np.zeros(len(gram), dtype=np.int64)
+        which[at] = np.repeat(np.arange(len(first)), np.diff(first, append=len(at)))
+        counts = np.bincount(which[at], weights=training[at], minlength=len(first)).astype(np.int64)
+        return Grams(names[first], counts, which, at[first])
 
 
 def _counted(order: int):
@@ -103,9 +119,10 @@ def _counted(order: int):
                 held = batch["held_out"].slice(a, b - a).to_numpy(zero_copy_only=False)
                 training = np.repeat(~held, np.diff(ends, prepend=-1))
                 for k, (gram, there) in enumerate(grams_of(tokens, order)):
-                    names, n = _own_counts(gram[there], training[there])
-                    yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(np.full(len(n), block[a])),
-                                           pa.array(n.astype(np.int32)), pa.array(np.full(len(n), k == 0))],
+                    own = Grams.of(gram, there, training)
+                    n = len(own.names)
+                    yield pa.record_batch([pa.array(own.names.view(np.int64)), pa.array(np.full(n, block[a])),
+                                           pa.array(own.counts.astype(np.int32)), pa.array(np.full(n, k == 0))],
                                           names=["gram", "block", "n", "is_word"])
     return run
 
@@ -139,63 +156,56 @@ def corpus_totals(counts: DataFrame) -> Corpus:
     return Corpus(int(total), int(types.sum()), np.log2(seen), np.clip(novel, 1e-9, 1.0))
 
 
+def _corrected(own: Grams, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The corpus counts of a block's n-grams, from sorted n-grams and counts."""
+    names, totals = known
+    if not len(names) or not len(own.names):
+        return own.counts
+    place = np.minimum(np.searchsorted(own.names, names), len(own.names) - 1)
+    here = own.names[place] == names
+    counts = own.counts.copy()
+    counts[place[here]] = totals[here]
+    return counts
+
+
 class Automaton:
     """The states and arcs that the texts of one block can reach."""
 
     def __init__(self, grams, training: np.ndarray, known: tuple[np.ndarray, np.ndarray], corpus: Corpus):
         """``known`` are sorted n-grams and their counts where they differ from the block's own."""
         order = len(grams)
-        tables, at = [], []
-        for gram, there in grams:
-            names, n = _own_counts(gram[there], training[there])
-            place = np.searchsorted(known[0], names)
-            place[place == len(known[0])] = 0
-            if len(known[0]):
-                n = np.where(known[0][place] == names, known[1][place], n)
-            tables.append((names, n))
-            at.append(np.searchsorted(names, gram))
-        self.words, self.counts = at[0], tables[0][1]
+        levels = [Grams.of(gram, there, training) for gram, there in grams]
+        counts = [_corrected(level, known) for level in levels]
+        self.words, self.counts = levels[0].which, counts[0]
         self.width = len(self.counts)
         self.base = np.log10((self.counts + 0.5) / (corpus.tokens + 0.5 * (corpus.types + 1)))
-        # State 0 has no history; then one state per known n-gram below the full length.
+        end = int(np.searchsorted(levels[0].names, _END))
+        # State 0 has no history.  Every known n-gram below the full length is a state.
         self.fail, self.fail_weight = [np.zeros(1, dtype=np.int64)], [np.zeros(1)]
         arcs, weights, targets = [], [], []
-        states = np.zeros(0, dtype=np.int64)
-        chance, first = np.zeros(0), 1
-        for k, (names, n) in enumerate(tables):
-            there = np.flatnonzero(grams[k][1])
-            where = np.zeros(len(names), dtype=np.int64)
-            where[at[k][there]] = there  # some place where the n-gram ends
-            word = self.words[where]
+        first = 1
+        for k, (level, n) in enumerate(zip(levels, counts)):
             if k == 0:
-                source, shorter = np.zeros(len(names), dtype=np.int64), np.zeros(len(names), dtype=np.int64)
-                chance = 10.0 ** self.base
-                arc = np.ones(len(names), dtype=bool)  # every word can be read without history
+                chance, arc = 10.0 ** self.base, np.ones(len(n), dtype=bool)  # any word can follow no history
+                source = shorter = np.zeros(len(n), dtype=np.int64)
             else:
-                before = where - 1
-                end = np.searchsorted(tables[0][0], _END)
-                context = np.where(before < 0, end if k == 1 else 0, at[k - 1][before])
-                seen = np.maximum(tables[k - 1][1][context], 1)
-                novel = np.interp(np.log2(seen), corpus.seen, corpus.novel)
-                shorter = at[k - 1][where]
-                chance = (1 - novel) * n / seen + novel * chance[shorter]
-                source, shorter = states[context], states[shorter]
-                arc = n > 0
-            if k < order - 1 or order == 1:
-                own = np.where(n > 0, first + np.cumsum(n > 0) - 1, 0) if order > 1 else shorter
-                novel = np.interp(np.log2(np.maximum(n, 1)), corpus.seen, corpus.novel)
+                # The text's first token follows the end of another one.
+                context = np.where(level.place > 0, levels[k - 1].which[level.place - 1], end)
+                seen = np.maximum(counts[k - 1][context], 1)
+                novel, less = corpus.novelty(seen), levels[k - 1].which[level.place]
+                chance, arc = (1 - novel) * n / seen + novel * chance[less], n > 0
+                source, shorter = states[context], states[less]
+            states = shorter
+            if k < order - 1:
+                states = np.where(n > 0, first + np.cumsum(n > 0) - 1, shorter)
                 self.fail.append(shorter[n > 0])
-                self.fail_weight.append(np.log10(novel[n > 0]))
+                self.fail_weight.append(np.log10(corpus.novelty(n[n > 0])))
                 first += int((n > 0).sum())
-            else:
-                own = shorter
-            arcs.append((source * self.width + word)[arc])
-            weights.append(np.log10(chance[arc]))
-            targets.append(own[arc])
-            states = own
             if k == 0:
-                end = np.searchsorted(names, _END)
-                self.start = int(own[end]) if len(names) else 0
+                self.start = int(states[end])
+            arcs.append((source * self.width + self.words[level.place])[arc])
+            weights.append(np.log10(chance[arc]))
+            targets.append(states[arc])
         self.fail, self.fail_weight = np.concatenate(self.fail).tolist(), np.concatenate(self.fail_weight).tolist()
         self.arcs = dict(zip(np.concatenate(arcs).tolist(),
                              zip(np.concatenate(weights).tolist(), np.concatenate(targets).tolist())))

@@ -14,10 +14,12 @@ corpus; a process aligns a distinct one once.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from eventlens.llm.wordpieces import Vocabulary, WordTable, encode_texts, ragged
 from eventlens.session import read_table, ship_package, stored
 
 # Distinct parts that a process remembers before it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 # Documents whose links are counted at a time.
 ROWS = 500
 # Pairs that every task can look up.  A rarer one is in less than this fraction
@@ -37,7 +39,7 @@ ROWS = 500
 FREQUENT = 200_000
 
 _PART = re.compile(r"(?<=\S)(?= )")
-_PAIR = 1 << 32  # a pair of ids is one number: a * _PAIR + b
+ID_LIMIT = 1 << 20  # ids are below it; a pair of ids is one number: a * ID_LIMIT + b
 _PROFILE = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "n_best long, count_sum long, rest array<long>, times array<long>")
 
@@ -78,14 +80,60 @@ def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 @dataclasses.dataclass
-class Part:
-    """Aligned tokens: group i holds the next ``na[i]`` ids of ``a`` and ``nb[i]`` of ``b``."""
+class Aligned:
+    """The aligned tokens of several texts, end to end.
+
+    Group i holds the next ``na[i]`` ids of ``a`` and the next ``nb[i]`` of ``b``.
+    """
 
     a: np.ndarray
     b: np.ndarray
     na: np.ndarray
     nb: np.ndarray
-    text: str  # the groups as a1,a2|b1;a3|b2,b3
+    n_a: np.ndarray       # by text, as below
+    n_b: np.ndarray
+    n_groups: np.ndarray
+
+    def of_groups(self) -> np.ndarray:
+        """The text of every group."""
+        return np.repeat(np.arange(len(self.n_groups)), self.n_groups)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, pair, times) of all distinct pairs of ids that share a group in a text."""
+        partners = np.repeat(self.nb, self.na)  # of each token of a
+        start = np.repeat(np.cumsum(self.nb) - self.nb, self.na)
+        text = np.repeat(self.of_groups(), self.na)
+        # Text, id and id in one number, which sorts fastest.
+        every = np.repeat((text * ID_LIMIT + self.a) * ID_LIMIT, partners) + ragged(self.b, start, partners)
+        every.sort()
+        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[:len(every)])
+        text, pair = np.divmod(every[first], ID_LIMIT ** 2)
+        return text, pair, np.diff(first, append=len(every))
+
+    def written(self) -> list[bytes]:
+        """Each text's groups as a1,a2|b1;a3|b2,b3."""
+        # The tokens of a group in turn, each with the sign that follows it.
+        ends_a, ends_b = np.cumsum(self.na), np.cumsum(self.nb)
+        ids = np.zeros(len(self.a) + len(self.b), dtype=np.int64)
+        signs = np.zeros(len(ids), dtype=np.int64)
+        before_b, before_a = np.repeat(ends_a, self.nb), np.repeat(ends_b - self.nb, self.na)
+        ids[np.arange(len(self.a)) + before_a] = self.a
+        ids[np.arange(len(self.b)) + before_b] = self.b
+        signs[ends_a + ends_b - self.nb - 1] = 1
+        signs[ends_a + ends_b - 1] = 2
+        names = _names(int(ids.max(initial=0)) + 1)[signs, ids]
+        flat = names.view(np.uint8)
+        lengths = np.concatenate([[0], np.cumsum((flat.reshape(-1, 8) > 0).sum(axis=1))])
+        ends = lengths[np.cumsum(self.n_a + self.n_b)].tolist()
+        flat = flat[flat > 0].tobytes()
+        # No sign follows a text's last group.
+        return [flat[a:max(a, b - 1)] for a, b in zip([0, *ends], ends)]
+
+
+@functools.lru_cache(maxsize=4)
+def _names(n: int) -> np.ndarray:
+    """The numbers below ``n`` followed by a comma, a bar and a semicolon."""
+    return np.array([[f"{i}{sign}" for i in range(n)] for sign in ",|;"], dtype="S8")
 
 
 class Aligner:
@@ -98,62 +146,64 @@ class Aligner:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
         self.space = names.index("▁")
-        self.bytes = (plain, [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else
-                              name.replace("▁", " ").encode() for i, name in enumerate(names)])
-        self.sizes = (np.zeros(max(plain) + 1, dtype=np.int64), np.fromiter(map(len, self.bytes[1]), dtype=np.int64))
-        for i, piece in plain.items():
-            self.sizes[0][i] = len(piece)
-        self.known: dict[str, Part | None] = {}
-
-    def _same_bytes(self, part: str, *ids) -> bool:
-        return all(b"".join(map(of.__getitem__, i)) == part.encode() for of, i in zip(self.bytes, ids))
+        self.bytes = ([plain.get(i, b"") for i in range(max(plain) + 1)],
+                      [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
+                       for i, name in enumerate(names)])
+        self.lengths = [np.fromiter(map(len, of), dtype=np.int64) for of in self.bytes]
+        self._reset()
+
+    def _reset(self) -> None:
+        self.known: dict[str, int] = {}
+        # By part: start and length in the arrays of ids and of groups, and whether its bytes came back.
+        self.parts = np.zeros((0, 7), dtype=np.int64)
+        self.arrays = [np.zeros(0, dtype=np.int32) for _ in range(4)]
+
+    def _kept(self, parts: list[str], ids: tuple[list, list]) -> np.ndarray:
+        """Whether the ids of each part give back its bytes in both vocabularies."""
+        raw = "".join(parts).encode()
+        if all(b"".join(map(of.__getitem__, chain.from_iterable(i))) == raw for of, i in zip(self.bytes, ids)):
+            return np.ones(len(parts), dtype=bool)
+        return np.array([all(b"".join(map(of.__getitem__, i)) == part.encode() for of, i in zip(self.bytes, pair))
+                         for part, *pair in zip(parts, *ids)])
 
     def _add(self, parts: list[str]) -> None:
-        """Align parts that start with a space.  One whose bytes a tokenizer changes is None."""
+        """Align parts that start with a space."""
         a = [ids.tolist() for ids in encode_texts(parts, self.table)]
         # The pieces put a space before a text, unless it is empty.
         b = [ids or [self.space] for ids in self.pieces.encode([p[1:] for p in parts])]
-        good = []
-        for k, part in enumerate(parts):
-            if self._same_bytes(part, a[k], b[k]):
-                good.append(k)
-            else:
-                self.known[part] = None
-        if not good:
-            return
-        flat = [np.array([i for k in good for i in ids[k]], dtype=np.int32) for ids in (a, b)]
-        ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, flat)]
+        kept = self._kept(parts, (a, b))
+        if not kept.all():
+            a, b = ([ids if k else [] for ids, k in zip(side, kept)] for side in (a, b))
+        counts = [np.fromiter(map(len, side), dtype=np.int64, count=len(parts)) for side in (a, b)]
+        flat = [np.fromiter(chain.from_iterable(side), dtype=np.int32) for side in (a, b)]
+        ends = [np.cumsum(of[ids]) for of, ids in zip(self.lengths, flat)]
         cut = np.flatnonzero(shared_cuts(*ends))
-        stops = [cut + 1, np.searchsorted(ends[1], ends[0][cut]) + 1]
-        na, nb = (np.diff(s, prepend=0).astype(np.int32) for s in stops)
-        i = j = g = 0
-        for k in good:
-            i2, j2 = i + len(a[k]), j + len(b[k])
-            h = int(np.searchsorted(stops[0], i2)) + 1
-            self.known[parts[k]] = Part(flat[0][i:i2], flat[1][j:j2], na[g:h], nb[g:h],
-                                        _written(a[k], b[k], na[g:h].tolist(), nb[g:h].tolist()))
-            i, j, g = i2, j2, h
-
-    def align(self, texts: list[str | None]) -> list[list[Part]]:
-        """Each text's parts in order.  A null or empty text has none, nor has
-        one whose bytes either tokenizer does not give back."""
+        na = np.diff(cut + 1, prepend=0)
+        nb = np.diff(np.searchsorted(ends[1], ends[0][cut]) + 1, prepend=0)
+        groups = np.diff(np.searchsorted(cut, np.cumsum(counts[0])), prepend=0)
+        start = [len(self.arrays[k]) + np.cumsum(n) - n for k, n in enumerate((*counts, groups))]
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        self.parts = np.concatenate([self.parts, np.stack([start[0], counts[0], start[1], counts[1],
+                                                           start[2], groups, kept], axis=1)])
+        self.arrays = [np.concatenate([old, new.astype(np.int32)]) for old, new in zip(self.arrays, (*flat, na, nb))]
+
+    def align(self, texts: list[str | None]) -> Aligned:
+        """Texts that are null or empty, or whose bytes a tokenizer does not give
+        back, have no tokens."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self._reset()
         split = [_PART.split(" " + t) if t else [] for t in texts]
         new = {p for parts in split for p in parts if p not in self.known}
         if new:
             self._add(list(new))
-        found = [list(map(self.known.__getitem__, parts)) for parts in split]
-        return [[] if None in parts else parts for parts in found]
-
-
-def _written(a: list[int], b: list[int], na: list[int], nb: list[int]) -> str:
-    i = j = 0
-    out = []
-    for n, m in zip(na, nb):
-        out.append(f"{','.join(map(str, a[i:i + n]))}|{','.join(map(str, b[j:j + m]))}")
-        i, j = i + n, j + m
-    return ";".join(out)
+        size = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+        of = np.repeat(np.arange(len(split)), size)
+        part = self.parts[np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=len(of))]
+        whole = np.bincount(of, weights=part[:, 6] == 0, minlength=len(split)) == 0
+        part, of = part[whole[of]], of[whole[of]]
+        a, b, na, nb = (ragged(array, part[:, k], part[:, k + 1]) for array, k in zip(self.arrays, (0, 2, 4, 4)))
+        sums = (np.bincount(of, weights=part[:, k], minlength=len(split)).astype(np.int64) for k in (1, 3, 5))
+        return Aligned(a, b, na, nb, *sums)
 
 
 _ALIGNERS: dict[str, Aligner] = {}
@@ -168,39 +218,6 @@ def _aligner(vocabulary: Vocabulary, model: bytes) -> Aligner:
     return _ALIGNERS[key]
 
 
-@dataclasses.dataclass
-class Batch:
-    """The aligned tokens of several documents, end to end."""
-
-    parts: list[list[Part]]
-    a: np.ndarray
-    b: np.ndarray
-    na: np.ndarray
-    nb: np.ndarray
-
-    @staticmethod
-    def of(parts: list[list[Part]]) -> Batch:
-        every = [p for doc in parts for p in doc]
-        none = [np.zeros(0, dtype=np.int32)]
-        return Batch(parts, *(np.concatenate([getattr(p, name) for p in every] or none) for name in ("a", "b", "na", "nb")))
-
-    def sizes(self, name: str) -> np.ndarray:
-        """The length of one of the arrays, by document."""
-        return np.array([sum(len(getattr(p, name)) for p in doc) for doc in self.parts], dtype=np.int64)
-
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(document, pair, times) of all distinct pairs of ids that share a group in a document."""
-        doc = np.repeat(np.arange(len(self.parts)), self.sizes("na"))
-        partners = np.repeat(self.nb, self.na)  # by token of a
-        start = np.repeat(np.cumsum(self.nb) - self.nb, self.na)
-        pair = np.repeat(self.a.astype(np.int64), partners) * _PAIR + ragged(self.b, start, partners)
-        doc = np.repeat(np.repeat(doc, self.na), partners)
-        order = np.lexsort((pair, doc))
-        pair, doc = pair[order], doc[order]
-        first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1])])[:len(pair)])
-        return doc[first], pair[first], np.diff(first, append=len(pair))
-
-
 def _map(docs: DataFrame, fn: Callable, schema: str, vocabulary: Vocabulary, model: bytes, *more) -> DataFrame:
     """``fn`` of (doc ids, aligned documents, ...) over all of ``docs``."""
     ship_package(docs.sparkSession)
@@ -212,15 +229,15 @@ def _map(docs: DataFrame, fn: Callable, schema: str, vocabulary: Vocabulary, mod
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 some = batch.slice(at, ROWS)
-                yield fn(some["doc_id"], Batch.of(aligner.align(some["text"].to_pylist())), *more)
+                yield fn(some["doc_id"], aligner.align(some["text"].to_pylist()), *more)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
-def _groups(doc_id: pa.Array, batch: Batch) -> pa.RecordBatch:
+def _groups(doc_id: pa.Array, batch: Aligned) -> pa.RecordBatch:
     lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(ids))
              for n, ids in ((batch.na, batch.a), (batch.nb, batch.b))]
-    ends = pa.array(np.concatenate([[0], np.cumsum(batch.sizes("na"))]), pa.int32())
+    ends = pa.array(np.concatenate([[0], np.cumsum(batch.n_groups)]), pa.int32())
     groups = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(lists, names=["a", "b"]))
     return pa.record_batch([doc_id, groups], names=["doc_id", "groups"])
 
@@ -236,7 +253,7 @@ def align(docs: DataFrame, vocabulary: Vocabulary, model: bytes) -> DataFrame:
     return _map(docs, _groups, "doc_id long, groups array<struct<a: array<int>, b: array<int>>>", vocabulary, model)
 
 
-def _counted(doc_id: pa.Array, batch: Batch) -> pa.RecordBatch:
+def _counted(doc_id: pa.Array, batch: Aligned) -> pa.RecordBatch:
     pair, docs = np.unique(batch.links()[1], return_counts=True)
     return pa.record_batch([pa.array(pair), pa.array(docs)], names=["pair", "docs"])
 
@@ -246,15 +263,15 @@ def pair_counts(docs: DataFrame, vocabulary: Vocabulary, model: bytes) -> DataFr
     whether no other partner of the first id has more."""
     counts = stored(_map(docs, _counted, "pair long, docs long", vocabulary, model)
                     .groupBy("pair").agg(F.sum("docs").alias("docs")), "pair-counts")
-    first = F.floor(F.col("pair") / _PAIR)
+    first = F.floor(F.col("pair") / ID_LIMIT)
     # One row per id of the vocabulary.
     best = counts.groupBy(first.alias("a")).agg(F.max("docs").alias("best"))
     return counts.join(best, first == F.col("a")).select("pair", "docs", (F.col("docs") == F.col("best")).alias("is_best"))
 
 
-def _profiled(doc_id: pa.Array, batch: Batch, pairs: np.ndarray, docs: np.ndarray, is_best: np.ndarray) -> pa.RecordBatch:
+def _profiled(doc_id: pa.Array, batch: Aligned, pairs: np.ndarray, docs: np.ndarray, is_best: np.ndarray) -> pa.RecordBatch:
     doc, pair, times = batch.links()
-    n = len(batch.parts)
+    n = len(doc_id)
     place = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
     known = pairs[place] == pair if len(pairs) else np.zeros(len(pair), dtype=bool)
     sums = [np.zeros(n, dtype=np.int64) for _ in range(3)]
@@ -263,9 +280,8 @@ def _profiled(doc_id: pa.Array, batch: Batch, pairs: np.ndarray, docs: np.ndarra
     np.add.at(sums[1], doc[known], times[known] * is_best[place])
     np.add.at(sums[2], doc[known], times[known] * docs[place])
     cuts = np.searchsorted(doc[~known], np.arange(1, n))
-    digests = [hashlib.sha256(";".join([p.text for p in parts]).encode()).hexdigest() if parts else ""
-               for parts in batch.parts]
-    return pa.record_batch([doc_id, *(pa.array(batch.sizes(k)) for k in ("a", "b", "na")), pa.array(sums[0]),
+    digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in batch.written()]
+    return pa.record_batch([doc_id, pa.array(batch.n_a), pa.array(batch.n_b), pa.array(batch.n_groups), pa.array(sums[0]),
                             pa.array(digests, pa.string()), pa.array(sums[1]), pa.array(sums[2]),
                             *(list_column(np.split(x[~known], cuts), pa.int64()) for x in (pair, times))],
                            names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256",

@@ -26,12 +26,12 @@ from eventlens.session import read_table, ship_package, stored
 
 ORDER = 2
 # Documents of a block: their n-grams are one task's working set.
-BLOCK = 1024
+BLOCK = 2048
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
 _END = _U(0x5851F42D4C957F2D)  # stands for the end of a text
-_COUNTS = "gram long, block long, n int, is_word boolean"
+_COUNTS = "gram long, block int, n int, is_word boolean"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -56,7 +56,7 @@ def _in_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     Rows that come straight from files have a fixed place there.  Any others
     are written first.
     """
-    place = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK))
+    place = F.hash("_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK))
     columns = [F.col("doc_id").cast("long").alias("doc_id"), "text",
                F.coalesce(held_out, F.lit(False)).alias("held_out")]
     try:
@@ -121,7 +121,7 @@ def _counted(order: int):
                 for k, (gram, there) in enumerate(grams_of(tokens, order)):
                     own = Grams.of(gram, there, training)
                     n = len(own.names)
-                    yield pa.record_batch([pa.array(own.names.view(np.int64)), pa.array(np.full(n, block[a])),
+                    yield pa.record_batch([pa.array(own.names.view(np.int64)), pa.array(np.full(n, block[a], dtype=np.int32)),
                                            pa.array(own.counts.astype(np.int32)), pa.array(np.full(n, k == 0))],
                                           names=["gram", "block", "n", "is_word"])
     return run
@@ -135,7 +135,9 @@ def ngram_counts(docs: DataFrame, order: int) -> DataFrame:
     summed = (docs.select("block", "text", "held_out").mapInArrow(_counted(order), _COUNTS)
               .withColumn("total", total).withColumn("place", F.row_number().over(all_rows))
               .withColumn("once", F.expr("is_word and place = 1 and total > 0")))
-    return summed.filter("once or total != n").select("block", "gram", "total", "once")
+    # Rows of one block together take less room, on disk and when they are sent back.
+    return (summed.filter("once or total != n").select("block", "gram", "total", "once")
+            .sortWithinPartitions("block"))
 
 
 def corpus_totals(counts: DataFrame) -> Corpus:
@@ -169,59 +171,52 @@ def _corrected(own: Grams, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
 
 
 class Automaton:
-    """The states and arcs that the texts of one block can reach."""
+    """The arcs that the texts of one block can take.
+
+    A state is a history of known tokens.  Within a text it is given by the
+    place and the number of tokens, so arcs are laid out by place: ``arcs[k]`` for
+    reading a token after ``k`` others, ``fails[k]`` for giving up the first of ``k``.
+    """
+
+    NONE = 1.0  # no such arc; real weights are logarithms of chances
 
     def __init__(self, grams, training: np.ndarray, known: tuple[np.ndarray, np.ndarray], corpus: Corpus):
         """``known`` are sorted n-grams and their counts where they differ from the block's own."""
-        order = len(grams)
         levels = [Grams.of(gram, there, training) for gram, there in grams]
         counts = [_corrected(level, known) for level in levels]
-        self.words, self.counts = levels[0].which, counts[0]
-        self.width = len(self.counts)
-        self.base = np.log10((self.counts + 0.5) / (corpus.tokens + 0.5 * (corpus.types + 1)))
+        self.base = np.log10((counts[0] + 0.5) / (corpus.tokens + 0.5 * (corpus.types + 1)))[levels[0].which]
+        self.known = counts[0][levels[0].which] > 0
+        # A text begins after the end of another one.
         end = int(np.searchsorted(levels[0].names, _END))
-        # State 0 has no history.  Every known n-gram below the full length is a state.
-        self.fail, self.fail_weight = [np.zeros(1, dtype=np.int64)], [np.zeros(1)]
-        arcs, weights, targets = [], [], []
-        first = 1
-        for k, (level, n) in enumerate(zip(levels, counts)):
-            if k == 0:
-                chance, arc = 10.0 ** self.base, np.ones(len(n), dtype=bool)  # any word can follow no history
-                source = shorter = np.zeros(len(n), dtype=np.int64)
-            else:
-                # The text's first token follows the end of another one.
-                context = np.where(level.place > 0, levels[k - 1].which[level.place - 1], end)
-                seen = np.maximum(counts[k - 1][context], 1)
-                novel, less = corpus.novelty(seen), levels[k - 1].which[level.place]
-                chance, arc = (1 - novel) * n / seen + novel * chance[less], n > 0
-                source, shorter = states[context], states[less]
-            states = shorter
-            if k < order - 1:
-                states = np.where(n > 0, first + np.cumsum(n > 0) - 1, shorter)
-                self.fail.append(shorter[n > 0])
-                self.fail_weight.append(np.log10(corpus.novelty(n[n > 0])))
-                first += int((n > 0).sum())
-            if k == 0:
-                self.start = int(states[end])
-            arcs.append((source * self.width + self.words[level.place])[arc])
-            weights.append(np.log10(chance[arc]))
-            targets.append(states[arc])
-        self.fail, self.fail_weight = np.concatenate(self.fail).tolist(), np.concatenate(self.fail_weight).tolist()
-        self.arcs = dict(zip(np.concatenate(arcs).tolist(),
-                             zip(np.concatenate(weights).tolist(), np.concatenate(targets).tolist())))
-
-    def read(self, text: list[int]) -> float:
-        """The log10 probability of a text, given as numbers of its words."""
-        arcs, width, fail, fail_weight = self.arcs.get, self.width, self.fail, self.fail_weight
-        state, total = self.start, 0.0
-        for word in text:
-            arc = arcs(state * width + word)
-            while arc is None:
-                total += fail_weight[state]
-                state = fail[state]
-                arc = arcs(state * width + word)
-            total += arc[0]
-            state = arc[1]
+        self.top = len(grams) - 1
+        self.start = int(self.top > 0 and len(counts[0]) > 0 and counts[0][end] > 0)
+        self.arcs, self.fails = [self.base], [np.zeros(len(self.base))]
+        chance = 10.0 ** self.base[levels[0].place]
+        for k in range(1, len(grams)):
+            level, shorter = levels[k], levels[k - 1]
+            before = np.concatenate([[end if k == 1 else 0], shorter.which[:-1]])
+            seen = np.maximum(counts[k - 1], 1)
+            novel = corpus.novelty(seen)
+            history = before[level.place]
+            chance = ((1 - novel[history]) * counts[k] / seen[history]
+                      + novel[history] * chance[shorter.which[level.place]])
+            there = grams[k][1]
+            arc = np.full(len(there), self.NONE)
+            arc[there] = np.where(counts[k] > 0, np.log10(chance), self.NONE)[level.which[there]]
+            self.arcs.append(arc)
+            self.fails.append(np.log10(novel)[before])
+
+    def read(self, first: int, last: int) -> float:
+        """The log10 probability of the text between two places, its end included."""
+        arcs, fails = ([x[first:last + 1].tolist() for x in table] for table in (self.arcs, self.fails))
+        state, top, total = self.start, self.top, 0.0
+        for at, known in enumerate(self.known[first:last + 1].tolist()):
+            while arcs[state][at] == self.NONE:
+                total += fails[state][at]
+                state -= 1
+            total += arcs[state][at]
+            # The token joins the history, unless no training text holds it.
+            state = min(state + 1, top) if known else 0
         return total
 
 
@@ -235,10 +230,10 @@ def _scored(order: int, corpus: Corpus):
         model = Automaton(grams_of(tokens, order), np.repeat(~held, lengths),
                           (gram[sorting], counts["total"].to_numpy()[sorting]), corpus)
         first = ends + 1 - lengths
-        scores = [model.read(model.words[a:b + 1].tolist()) for a, b in zip(first.tolist(), ends.tolist())]
-        known = np.add.reduceat((model.counts[model.words] > 0).astype(np.int64), first)
+        scores = [model.read(a, b) for a, b in zip(first.tolist(), ends.tolist())]
+        known = np.add.reduceat(model.known.astype(np.int64), first)
         return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": lengths.astype(np.int64),
-                         "n_known": known, "base_score": np.add.reduceat(model.base[model.words], first),
+                         "n_known": known, "base_score": np.add.reduceat(model.base, first),
                          "score": np.array(scores)})
     return run
 

@@ -40,8 +40,8 @@ FREQUENT = 200_000
 
 _PART = re.compile(r"(?<=\S)(?= )")
 ID_LIMIT = 1 << 20  # ids are below it; a pair of ids is one number: a * ID_LIMIT + b
-_PROFILE = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-            "n_best long, count_sum long, rest array<long>, times array<long>")
+_LINKED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+           "pairs array<long>, times array<int>")
 
 
 def pieces_path(path: str | None = None) -> str:
@@ -218,18 +218,17 @@ def _aligner(vocabulary: Vocabulary, model: bytes) -> Aligner:
     return _ALIGNERS[key]
 
 
-def _map(docs: DataFrame, fn: Callable, schema: str, vocabulary: Vocabulary, model: bytes, *more) -> DataFrame:
-    """``fn`` of (doc ids, aligned documents, ...) over all of ``docs``."""
+def _map(docs: DataFrame, fn: Callable, schema: str, vocabulary: Vocabulary, model: bytes) -> DataFrame:
+    """``fn`` of (doc ids, aligned texts) over all of ``docs``."""
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model, *more))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model, *more = shared.value
-        aligner = _aligner(vocabulary, model)
+        aligner = _aligner(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 some = batch.slice(at, ROWS)
-                yield fn(some["doc_id"], aligner.align(some["text"].to_pylist()), *more)
+                yield fn(some["doc_id"], aligner.align(some["text"].to_pylist()))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
@@ -253,15 +252,27 @@ def align(docs: DataFrame, vocabulary: Vocabulary, model: bytes) -> DataFrame:
     return _map(docs, _groups, "doc_id long, groups array<struct<a: array<int>, b: array<int>>>", vocabulary, model)
 
 
-def _counted(doc_id: pa.Array, batch: Aligned) -> pa.RecordBatch:
-    pair, docs = np.unique(batch.links()[1], return_counts=True)
-    return pa.record_batch([pa.array(pair), pa.array(docs)], names=["pair", "docs"])
+def _linked(doc_id: pa.Array, batch: Aligned) -> pa.RecordBatch:
+    text, pair, times = batch.links()
+    cuts = np.searchsorted(text, np.arange(1, len(doc_id)))
+    n_links = np.bincount(text, weights=times, minlength=len(doc_id)).astype(np.int64)
+    digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in batch.written()]
+    return pa.record_batch([doc_id, *map(pa.array, (batch.n_a, batch.n_b, batch.n_groups, n_links)),
+                            pa.array(digests, pa.string()), list_column(np.split(pair, cuts), pa.int64()),
+                            list_column(np.split(times.astype(np.int32), cuts), pa.int32())],
+                           names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pair, docs = np.unique(batch["pairs"].flatten().to_numpy(), return_counts=True)
+        yield pa.record_batch([pa.array(pair), pa.array(docs)], names=["pair", "docs"])
 
 
-def pair_counts(docs: DataFrame, vocabulary: Vocabulary, model: bytes) -> DataFrame:
-    """(pair, docs, is_best): in how many documents two ids share a group, and
-    whether no other partner of the first id has more."""
-    counts = stored(_map(docs, _counted, "pair long, docs long", vocabulary, model)
+def pair_counts(linked: DataFrame) -> DataFrame:
+    """(pair, docs, is_best) of the distinct ``pairs`` of each row: how many rows
+    hold a pair, and whether no other partner of its first id has more."""
+    counts = stored(linked.select("pairs").mapInArrow(_counted, "pair long, docs long")
                     .groupBy("pair").agg(F.sum("docs").alias("docs")), "pair-counts")
     first = F.floor(F.col("pair") / ID_LIMIT)
     # One row per id of the vocabulary.
@@ -269,23 +280,42 @@ def pair_counts(docs: DataFrame, vocabulary: Vocabulary, model: bytes) -> DataFr
     return counts.join(best, first == F.col("a")).select("pair", "docs", (F.col("docs") == F.col("best")).alias("is_best"))
 
 
-def _profiled(doc_id: pa.Array, batch: Aligned, pairs: np.ndarray, docs: np.ndarray, is_best: np.ndarray) -> pa.RecordBatch:
-    doc, pair, times = batch.links()
-    n = len(doc_id)
-    place = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-    known = pairs[place] == pair if len(pairs) else np.zeros(len(pair), dtype=bool)
-    sums = [np.zeros(n, dtype=np.int64) for _ in range(3)]
-    place = place[known]
-    np.add.at(sums[0], doc, times)
-    np.add.at(sums[1], doc[known], times[known] * is_best[place])
-    np.add.at(sums[2], doc[known], times[known] * docs[place])
-    cuts = np.searchsorted(doc[~known], np.arange(1, n))
-    digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in batch.written()]
-    return pa.record_batch([doc_id, pa.array(batch.n_a), pa.array(batch.n_b), pa.array(batch.n_groups), pa.array(sums[0]),
-                            pa.array(digests, pa.string()), pa.array(sums[1]), pa.array(sums[2]),
-                            *(list_column(np.split(x[~known], cuts), pa.int64()) for x in (pair, times))],
-                           names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256",
-                                  "n_best", "count_sum", "rest", "times"])
+def _looked_up(shared) -> Callable:
+    """Sums over the frequent pairs of each row; the others are returned."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, docs, is_best = shared.value
+        for batch in batches:
+            pair, times = (batch[c].flatten().to_numpy() for c in ("pairs", "times"))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(batch["pairs"].offsets.to_numpy()))
+            place = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+            known = pairs[place] == pair if len(pairs) else np.zeros(len(pair), dtype=bool)
+            at, rest = place[known], np.flatnonzero(~known)
+            sums = [np.zeros(batch.num_rows, dtype=np.int64) for _ in range(2)]
+            for total, value in zip(sums, (is_best[at], docs[at])):
+                np.add.at(total, row[known], times[known] * value)
+            cuts = np.searchsorted(row[rest], np.arange(1, batch.num_rows))
+            yield pa.record_batch([batch["row"], *map(pa.array, sums), list_column(np.split(pair[rest], cuts), pa.int64()),
+                                   list_column(np.split(times[rest], cuts), pa.int32())],
+                                  names=["row", "n_best", "count_sum", "pairs", "times"])
+    return run
+
+
+def link_usage(linked: DataFrame) -> DataFrame:
+    """(row, n_best, count_sum) for (row, pairs, times): how many links no other
+    partner of their first id beats, and the sum of the counts of all links."""
+    counts = stored(pair_counts(linked), "pairs")
+    total = counts.agg(F.sum("docs")).first()[0] or 0
+    # At most FREQUENT pairs can each have more than that share of all links.
+    top = counts.filter(F.col("docs") > total / FREQUENT).orderBy("pair").toPandas()
+    shared = linked.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in top.columns])
+    sums = stored(linked.select("row", "pairs", "times").mapInArrow(
+        _looked_up(shared), "row long, n_best long, count_sum long, pairs array<long>, times array<int>"), "link-sums")
+    rare = (sums.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select("row", "x.pairs", "x.times")
+            .join(counts, F.col("pairs") == F.col("pair"))
+            .select("row", F.expr("if(is_best, times, 0)").cast("long").alias("n_best"),
+                    (F.col("times") * F.col("docs")).alias("count_sum")))
+    return (sums.select("row", "n_best", "count_sum").unionByName(rare)
+            .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
 
 
 def alignment_profile(docs: DataFrame, vocabulary: Vocabulary, model: bytes) -> DataFrame:
@@ -293,24 +323,14 @@ def alignment_profile(docs: DataFrame, vocabulary: Vocabulary, model: bytes) ->
     how usual its links are in the corpus.
 
     A link is a pair of tokens that share a group, and its count the number of
-    documents that link the same two ids.  ``n_best`` counts the links that no other
+    rows that link the same two ids.  ``n_best`` counts the links that no other
     partner of their first id beats, ``count_sum`` adds up the counts.
     Texts without groups have zeros and an empty digest.
     """
-    counts = stored(pair_counts(docs, vocabulary, model), "pairs")
-    total = counts.agg(F.sum("docs")).first()[0] or 0
-    # At most FREQUENT pairs can each have more than that share of all links.
-    top = counts.filter(F.col("docs") > total / FREQUENT).orderBy("pair").toPandas()
-    # Aligning again costs less than keeping the links of every document.
-    found = stored(_map(docs, _profiled, _PROFILE, vocabulary, model, *(top[c].to_numpy() for c in top.columns))
-                   .withColumn("row", F.monotonically_increasing_id()), "alignments")
-    rare = (found.select("row", F.explode(F.arrays_zip("rest", "times")).alias("x")).select("row", "x.rest", "x.times")
-            .join(counts, F.col("rest") == F.col("pair")).groupBy("row")
-            .agg(F.sum(F.expr("if(is_best, times, 0)")).alias("more_best"), F.sum(F.col("times") * F.col("docs")).alias("more")))
-    return (found.drop("rest", "times").join(rare, "row", "left")
-            .select("doc_id", "n_a", "n_b", "n_groups", "n_links",
-                    (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-                    (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"), "groups_sha256"))
+    linked = stored(_map(docs, _linked, _LINKED, vocabulary, model)
+                    .withColumn("row", F.monotonically_increasing_id()), "token-links")
+    return (linked.drop("pairs", "times").join(link_usage(linked), "row")
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
 
 
 def document_alignments(spark: SparkSession, tables_dir: str, tokenizer: str | None = None,

@@ -11,6 +11,8 @@ express.  All three run Python over Arrow batches:
   each key.
 * :func:`keyed_process` runs a user function with per-key state and an
   event-time timer on a stream (``applyInPandasWithState``).
+* :func:`timed_process` runs user functions with maps as per-key state and any
+  number of event-time timers (``transformWithStateInPandas``).
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import MapState, StatefulProcessor
 
 from eventlens.session import ship_package
 
@@ -125,3 +128,58 @@ def keyed_process(stream: DataFrame, key: str, fn: Callable, output_schema: T.St
 
     return stream.groupBy(key).applyInPandasWithState(
         run, output_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+@dataclass
+class TimedProcess(StatefulProcessor):
+    """User functions for the rows and the timers of a key.
+
+    ``on_rows(key, frames, state)`` gets the key's new rows as the pandas frames
+    that Spark delivers, so a key with very many rows is never held whole.
+    ``on_timer(key, at_ms, state)`` is called once for each timer that event time
+    has passed, also when the key has no new rows.  Both return output rows.
+    ``maps`` names the state's maps with the columns of their keys and values.
+    """
+    on_rows: Callable[[Any, Iterator[pd.DataFrame], TimedState], Iterable[tuple]]
+    on_timer: Callable[[Any, int, TimedState], Iterable[tuple]]
+    maps: dict[str, tuple[str, str]]
+    columns: list[str]
+
+    def init(self, handle) -> None:
+        self.state = TimedState({name: handle.getMapState(name, *kinds) for name, kinds in self.maps.items()},
+                                handle.registerTimer)
+
+    def handleInputRows(self, key, rows, timerValues):
+        yield self._frame(self.on_rows(key[0], rows, self.state))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield self._frame(self.on_timer(key[0], expiredTimerInfo.getExpiryTimeInMs(), self.state))
+
+    def close(self) -> None:
+        pass
+
+    def _frame(self, rows: Iterable[tuple]) -> pd.DataFrame:
+        rows = list(rows)
+        return pd.DataFrame(rows, columns=self.columns) if rows else pd.DataFrame()
+
+
+@dataclass
+class TimedState:
+    """What a key keeps between calls, across restarts of the stream."""
+    maps: dict[str, MapState]
+    set_timer: Callable[[int], None]
+
+
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
+def timed_process(stream: DataFrame, key: str, on_rows: Callable, on_timer: Callable,
+                  maps: dict[str, tuple[str, str]], output_schema: T.StructType) -> DataFrame:
+    """Run a :class:`TimedProcess` over a keyed stream that carries a watermark.
+
+    The query must start with the settings ``STATE_STORE``.
+    """
+    ship_package(stream.sparkSession)
+    process = TimedProcess(on_rows, on_timer, maps, output_schema.names)
+    return stream.groupBy(key).transformWithStateInPandas(process, output_schema, "append", "EventTime")

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.columns import ms_to_ts, trunc_mean
+from eventlens.functions.columns import ms_to_ts, trunc_mean, utc_date_of_ts
 from eventlens.operators import text
 from eventlens.session import read_table, run_folder
-from eventlens.sources.schemas import CLAIMS_SCHEMA, FARES_SCHEMA, READINGS_COLUMNS, READINGS_SCHEMA
+from eventlens.sources.schemas import (CHECK_REQUESTS_SCHEMA, CLAIMS_SCHEMA, FARES_SCHEMA, READINGS_COLUMNS,
+                                       READINGS_SCHEMA)
 from eventlens.streaming import steps
-from eventlens.streaming.feed import replay
+from eventlens.streaming.feed import Source, replay, replay_tables
 
 PARTS = 3
 DELAY_MS = 20_000
@@ -155,6 +156,39 @@ def keyed_window_join(spark: SparkSession, tables_dir: str, parts: int = PARTS)
     return spark.read.parquet(out)
 
 
+def claim_check_window_join(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
+    """Pairs of a prize claim and a business check of the same user on the same
+    UTC day, joined from two streams.  Copies of a claim pair once."""
+    folder = run_folder(spark, "claim_check_window_join")
+    out = f"{folder}/out"
+
+    def build(streams: dict[str, DataFrame]):
+        # A copy has its claim's time, so it is known for as long as it can arrive.
+        claims = (streams["claims"].withColumn("at", F.col("claimed_at")).withWatermark("at", "0 seconds")
+                  .dropDuplicates(["claim_id", "at"]))
+        requests = streams["check_requests"].withColumn("at", F.col("created_at")).withWatermark("at", "0 seconds")
+        pairs = steps.window_join(claims, requests, "user_id", "at", "1 day", lateness=None,
+                                  left_cols=["claim_id", "budget_id", "claimed_at"],
+                                  right_cols=["request_id", "scene", "created_at"])
+        return pairs.writeStream.format("parquet").option("path", out).outputMode("append")
+
+    sources = {"claims": Source(read_table(spark, tables_dir, "claims"), CLAIMS_SCHEMA, "claimed_at"),
+               "check_requests": Source(read_table(spark, tables_dir, "check_requests"), CHECK_REQUESTS_SCHEMA, "created_at")}
+    replay_tables(spark, sources, folder, build, parts)
+    return spark.read.parquet(out).select(
+        F.col("left_claim_id").alias("claim_id"), F.col("right_request_id").alias("request_id"), "user_id",
+        utc_date_of_ts("window_start").alias("day"), F.col("left_budget_id").alias("budget_id"),
+        F.col("left_claimed_at").alias("claimed_at"), F.col("right_scene").alias("scene"),
+        F.col("right_created_at").alias("created_at"))
+
+
+CLAIM_CHECK_WINDOW_JOIN_SQL = """
+SELECT DISTINCT c.claim_id, r.request_id, c.user_id, c.claimed_at::DATE AS day, c.budget_id, c.claimed_at, r.scene,
+       r.created_at
+FROM claims c JOIN check_requests r ON r.user_id = c.user_id AND r.created_at::DATE = c.claimed_at::DATE
+"""
+
+
 def claim_payouts_stream(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Claim payouts with claims arriving as a stream in claimed_at order,
     each budget's ranked count and balance carried across micro-batches."""

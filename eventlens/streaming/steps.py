@@ -259,16 +259,17 @@ def sequence_numbers(spark: SparkSession, folder: str, order_cols=("arrival_ts",
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str = "key", time_col: str = "arrival_ts",
-                size: str = "5 seconds", lateness: str = "10 seconds", left_cols=("seq", "value"),
+                size: str = "5 seconds", lateness: str | None = "10 seconds", left_cols=("seq", "value"),
                 right_cols=("seq", "value")) -> DataFrame:
     """Stream-stream join of two streams, or of one with itself, on key and
     tumbling window.
 
     Both sides carry a watermark on ``time_col``, so Spark drops a window's
-    join state once the watermark has passed it."""
+    join state once the watermark has passed it.  With ``lateness`` None the
+    streams bring their own."""
     def side(stream: DataFrame, prefix: str, cols) -> DataFrame:
-        return (stream.filter(F.col(key).isNotNull())
-                .withWatermark(time_col, lateness)
+        known = stream.filter(F.col(key).isNotNull())
+        return ((known.withWatermark(time_col, lateness) if lateness else known)
                 .select(F.col(key).alias(f"{prefix}key"),
                         F.window(time_col, size).alias(f"{prefix}window"),
                         F.col(time_col).alias(f"{prefix}{time_col}"),

@@ -1,9 +1,13 @@
-"""Per-batch state tables for ``foreachBatch`` jobs.
+"""Tables that ``foreachBatch`` jobs keep from one micro-batch to the next.
 
-Batch ``n`` reads the state written by batch ``n - 1`` and writes its own
-under ``<folder>/batch=<n>`` (overwriting), so replaying a batch after a failure
-recomputes exactly the same output and state.  Old versions can be removed
-by the job owner once later batches are committed.
+Batch ``n`` reads what earlier batches wrote and writes its own version under
+``<folder>/batch=<n>`` (overwriting), so replaying a batch after a failure
+recomputes exactly the same output and state.
+
+With a ``key``, a version holds only the keys that changed, each with all its
+rows.  The table is then the newest version of every key, so rows can be corrected and
+taken back by writing their key again.  Every ``FULL``-th version holds all keys, which
+bounds what a batch reads.
 """
 
 from __future__ import annotations
@@ -13,26 +17,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+FULL = 10
+
 
 class BatchState:
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.key = key
+        self.written: list[int] = []
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch={batch_id}"
 
+    def _oldest(self, batch_id: int) -> int:
+        """The first version that belongs to the table as of ``batch_id``."""
+        return batch_id - batch_id % FULL if self.key else batch_id
+
     def previous(self, batch_id: int) -> DataFrame:
         if batch_id == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(batch_id - 1))
+        return self.latest(batch_id - 1)
+
+    def latest(self, last_batch_id: int) -> DataFrame:
+        first = self._oldest(last_batch_id)
+        if first == last_batch_id:
+            return self.spark.read.schema(self.schema).parquet(self._path(last_batch_id))
+        versions = (self.spark.read.option("basePath", self.folder)
+                    .schema(StructType([*self.schema.fields]).add("batch", "long"))
+                    .parquet(*[self._path(n) for n in range(first, last_batch_id + 1)]))
+        newest = versions.groupBy(self.key).agg(F.max("batch").alias("batch"))
+        return versions.join(newest, [self.key, "batch"]).select(*self.schema.names)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(batch_id))
+        """Write version ``batch_id``: the whole table, or with a key all rows of the changed keys."""
+        if self.key and batch_id and self._oldest(batch_id) == batch_id:
+            df = df.persist()
+            same = self.previous(batch_id).join(df.select(self.key).distinct(), self.key, "left_anti")
+            df.unionByName(same).write.mode("overwrite").parquet(self._path(batch_id))
+            df.unpersist()
+        else:
+            df.write.mode("overwrite").parquet(self._path(batch_id))
+        self._forget(batch_id)
 
-    def latest(self, last_batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._path(last_batch_id))
+    def _forget(self, batch_id: int) -> None:
+        """Delete versions written here that not even a replay of ``batch_id`` reads."""
+        needed = self._oldest(max(batch_id - 1, 0))
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for old in [n for n in self.written if n < needed]:
+            path = jvm.org.apache.hadoop.fs.Path(self._path(old))
+            path.getFileSystem(conf).delete(path, True)
+            self.written.remove(old)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
 
     def latest_batch_id(self):
         """The newest batch id among versions holding rows, or None.  Read

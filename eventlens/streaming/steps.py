@@ -116,8 +116,8 @@ def running_totals(spark: SparkSession, folder: str, prepare, key: str, order_co
                    value: Column, project):
     """Running sums per key that continue across micro-batches: the two-level
     running sum inside the batch plus the key's total from earlier batches
-    (state: one row per key)."""
-    state = BatchState(spark, f"{folder}/totals", TOTAL_STATE)
+    (state: one row per key, of which a batch writes those it changes)."""
+    state = BatchState(spark, f"{folder}/totals", TOTAL_STATE, key="k")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch).persist()
@@ -127,7 +127,9 @@ def running_totals(spark: SparkSession, folder: str, prepare, key: str, order_co
         out = joined.withColumn("__run", F.col("__run") + F.coalesce("total", F.lit(0)))
         write_output(project(out), f"{folder}/out", batch_id)
         totals = rows.groupBy(key).agg(F.sum(value).alias("total")).withColumnRenamed(key, "k")
-        state.write(batch_id, prev.unionByName(totals).groupBy("k").agg(F.sum("total").alias("total")))
+        before = prev.select("k", F.col("total").alias("before"))
+        state.write(batch_id, totals.join(before, "k", "left")
+                    .select("k", (F.coalesce("total", F.lit(0)) + F.coalesce("before", F.lit(0))).alias("total")))
         rows.unpersist()
     return step
 
@@ -143,7 +145,7 @@ def pair_average(spark: SparkSession, folder: str):
 
     State per key is its row count and, while a pair is half full, the
     pending row; a completed pair frees the pending row."""
-    state = BatchState(spark, f"{folder}/pairs", PAIR_STATE)
+    state = BatchState(spark, f"{folder}/pairs", PAIR_STATE, key="key")
     def div(a, b):
         return F.call_function("div", a, F.lit(b))
 
@@ -154,7 +156,7 @@ def pair_average(spark: SparkSession, folder: str):
                              F.lit(1).cast("long"), "__r")
         ranked = (ranked.join(prev.select("key", "n"), "key", "left")
                   .select("key", "seq", "value", (F.coalesce("n", F.lit(0)) + F.col("__r")).alias("g")))
-        pending = prev.filter(F.col("pending_seq").isNotNull()).select(
+        pending = prev.filter(F.col("pending_seq").isNotNull()).join(rows.select("key").distinct(), "key", "left_semi").select(
             "key", F.col("pending_seq").alias("seq"), F.col("pending_value").alias("value"), F.col("n").alias("g"))
         allrows = ranked.unionByName(pending).withColumn("pair", div(F.col("g") + 1, 2)).persist()
         pairs = allrows.groupBy("key", "pair").agg(
@@ -169,8 +171,7 @@ def pair_average(spark: SparkSession, folder: str):
             "key", "n",
             F.when(F.col("n") % 2 == 1, F.col("lastrow.seq")).alias("pending_seq"),
             F.when(F.col("n") % 2 == 1, F.col("lastrow.value")).alias("pending_value"))
-        untouched = prev.join(per_key.select("key"), "key", "left_anti")
-        state.write(batch_id, updated.unionByName(untouched))
+        state.write(batch_id, updated)
         allrows.unpersist()
         prev.unpersist()
     return step
@@ -192,7 +193,7 @@ def claim_payout(spark: SparkSession, folder: str, budgets: DataFrame):
     the recipient count and updates the state.  ``budgets`` is a static
     table (stream-static join)."""
     from eventlens.operators import allocation
-    state = BatchState(spark, f"{folder}/budgets", PAYOUT_STATE)
+    state = BatchState(spark, f"{folder}/budgets", PAYOUT_STATE, key="budget_id")
     budgets = budgets.select("budget_id", "people", "total_cents")
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -230,8 +231,12 @@ def claim_payout(spark: SparkSession, folder: str, budgets: DataFrame):
                    .select("budget_id", F.col("__ranked").alias("ranked"),
                            (F.coalesce("rest", "total_cents") - F.coalesce("__spent", F.lit(0))).alias("rest"),
                            F.col("__last.claimed_at").alias("last_at"), F.col("__last.claim_id").alias("last_id")))
-        untouched = prev.join(counts.select("budget_id"), "budget_id", "left_anti")
-        state.write(batch_id, touched.unionByName(untouched))
+        # Claims on unknown budgets are remembered too, so that their copies are known.
+        answered = (claims.filter(F.col("people").isNull()).groupBy("budget_id")
+                    .agg(F.max(F.struct("claimed_at", "claim_id")).alias("__last"))
+                    .select("budget_id", F.lit(0).cast("long").alias("ranked"), F.lit(None).cast("long").alias("rest"),
+                            F.col("__last.claimed_at").alias("last_at"), F.col("__last.claim_id").alias("last_id")))
+        state.write(batch_id, touched.unionByName(answered))
         amounts.unpersist()
         prev.unpersist()
         claims.unpersist()
@@ -320,23 +325,30 @@ def session_emissions(sessions: DataFrame, gap_ms: int) -> DataFrame:
     return counted.select("key", (F.col("end") + gap_ms).alias("emit_ms"), F.col("__count").alias("count"))
 
 
+EMISSIONS = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("emit_ms", T.LongType()), T.StructField("count", T.LongType()),
+])
+
+
 class SessionCounts:
     """Inactivity counts over a stream in any arrival order.
 
     State per key is its activity sessions ``(start, end, rows)``: a new
     micro-batch's instants are merged into the sessions of the keys it
     touches, so a late row extends, joins or adds sessions exactly.  State
-    size follows the number of sessions (the output), not the rows.  Each
-    batch writes the emissions whose time the watermark (largest event time
-    minus ``delay_ms``) has passed since the batch before, also for keys
-    without new rows, and each of them once.  An emission that a late row adds
-    behind the watermark is written at once.  :meth:`final` gives the emissions
-    of the whole input once it has ended.
+    size follows the number of sessions (the output), not the rows.
+
+    The emissions are a table of their own.  Each batch writes the keys whose
+    emissions it changes: those whose time the watermark (largest event time minus
+    ``delay_ms``) has passed since, also without new rows, and those that late rows
+    correct or take back.  :meth:`emissions` reads the table, and :meth:`close`
+    adds what the end of the input lets time out.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = 60_000, delay_ms: int = 20_000):
         self.spark, self.folder, self.gap_ms, self.delay_ms = spark, folder, gap_ms, delay_ms
-        self.sessions = BatchState(spark, f"{folder}/sessions", SESSION_STATE)
+        self.sessions = BatchState(spark, f"{folder}/sessions", SESSION_STATE, key="key")
+        self.timed_out = BatchState(spark, f"{folder}/timed_out", EMISSIONS, key="key")
         self.maxes = BatchState(spark, f"{folder}/max", MAX_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -349,32 +361,39 @@ class SessionCounts:
         prev = self.sessions.previous(batch_id)
         intervals = prev.join(touched, "key", "left_semi").unionByName(points).persist()
         cached = [batch, points, touched, intervals]
-        merged = merge_sessions(intervals, self.gap_ms, cached=cached)
-        state = merged.unionByName(prev.join(touched, "key", "left_anti")).persist()
-        cached.append(state)
-        self.sessions.write(batch_id, state)
+        merged = merge_sessions(intervals, self.gap_ms, cached=cached).persist()
+        cached.append(merged)
+        self.sessions.write(batch_id, merged)
         carried = _scalar(self.maxes, batch_id)
         new_max = inc.merge_max(carried, batch)
         self.maxes.write(batch_id, self.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
-        if new_max is not None:
-            due = self._passed(state, new_max)
-            if carried is not None:
-                due = due.join(self._passed(prev, carried), ["key", "emit_ms"], "left_anti")
-            due = due.persist()
-            cached.append(due)
-            silent = state.join(due.select("key").distinct(), "key", "left_semi")
-            write_output(session_emissions(silent, self.gap_ms).join(due, ["key", "emit_ms"], "left_semi"),
-                         f"{self.folder}/timed_out", batch_id)
+        passed = None if new_max is None else new_max - self.delay_ms
+        self._emit(batch_id, touched, merged, None if carried is None else carried - self.delay_ms, passed)
         for frame in cached:
             frame.unpersist()
 
-    def _passed(self, sessions: DataFrame, max_event_ms: int) -> DataFrame:
-        """Keys and times of the emissions that the watermark has passed."""
-        return (sessions.select("key", (F.col("end") + self.gap_ms).alias("emit_ms"))
-                .filter(F.col("emit_ms") <= F.lit(max_event_ms - self.delay_ms)))
-
-    def final(self) -> DataFrame:
+    def _emit(self, batch_id: int, touched: DataFrame, changed: DataFrame, before: int | None, now: int | None) -> None:
+        """Write the emissions due by ``now`` of keys that were touched, or that
+        have some since ``before``.  A key without any keeps an empty row."""
+        emit_ms = F.col("end") + self.gap_ms
+        silent = self.sessions.previous(batch_id).join(touched, "key", "left_anti")
+        due = silent.filter((emit_ms > F.lit(before)) & (emit_ms <= F.lit(now))).select("key").distinct()
+        sessions = changed.unionByName(silent.join(due, "key", "left_semi"))
+        emitted = session_emissions(sessions, self.gap_ms).filter(F.col("emit_ms") <= F.lit(now))
+        self.timed_out.write(batch_id, touched.unionByName(due).join(emitted, "key", "left"))
+
+    def emissions(self, last_batch_id: int) -> DataFrame:
+        """(key, emit_ms, count): the written emissions as of a batch."""
+        return self.timed_out.latest(last_batch_id).filter(F.col("emit_ms").isNotNull())
+
+    def close(self) -> DataFrame:
+        """End of input: every key falls silent.  Returns the finished table."""
         last = self.maxes.latest_batch_id()
         if last is None:
-            return self.spark.createDataFrame([], "key string, emit_ms bigint, count bigint")
-        return session_emissions(self.sessions.latest(last), self.gap_ms)
+            return self.spark.createDataFrame([], EMISSIONS)
+        newest = _scalar(self.maxes, last + 1)
+        nothing = self.spark.createDataFrame([], SESSION_STATE)
+        if newest is not None:
+            self._emit(last + 1, nothing.select("key"), nothing, newest - self.delay_ms, 2**63 - 1)
+            last += 1
+        return self.emissions(last)

@@ -2,8 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from eventlens.plans import fares, readings, streams, user_functions, words
 from eventlens.streaming import steps
+from eventlens.streaming.feed import _move, replay
+from eventlens.streaming.state import FULL, BatchState
 from tests.compare import diff, duck
 
 
@@ -136,24 +142,99 @@ def test_claim_delivered_again_in_a_later_batch_is_not_paid_again(spark, tmp_pat
     budgets = spark.createDataFrame([(1, 300, 2)], "budget_id long, total_cents long, people int")
     step = steps.claim_payout(spark, str(tmp_path), budgets)
     at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    claims = [(k, 1, k, at + dt.timedelta(minutes=k)) for k in range(3)]
-    for number, rows in enumerate([claims[:1], claims[:2], claims]):
+    claims = [(k, 1 if k < 3 else 9, k, at + dt.timedelta(minutes=k)) for k in range(4)]  # budget 9 is unknown
+    for number, rows in enumerate([claims[:1], [*claims[:2], claims[3]], claims]):
         step(spark.createDataFrame(rows, "claim_id long, budget_id long, user_id long, claimed_at timestamp"), number)
     got = sorted((r.claim_id, r.claim_rank, r.status) for r in spark.read.parquet(f"{tmp_path}/out").collect())
-    assert got == [(0, 1, "paid"), (1, 2, "paid"), (2, 3, "rejected")]
+    assert got == [(0, 1, "paid"), (1, 2, "paid"), (2, 3, "rejected"), (3, None, "no_budget")]
 
 
-def test_silent_keys_time_out_once(spark, tmp_path):
+def test_written_timeouts_follow_late_rows(spark, tmp_path):
     step = steps.SessionCounts(spark, str(tmp_path), gap_ms=60_000, delay_ms=20_000)
-    # Key a falls silent after the first batch; b's row at 30 s comes late in the last one.
-    batches = [[("a", 0), ("a", 10), ("b", 5)], [("b", 200)], [("b", 201), ("b", 30)], [("c", 400)]]
+    # Key a falls silent after the first batch.  Late rows of b add an emission and
+    # correct the later count, and one of a takes its only emission back.
+    batches = [[("a", 0), ("a", 10), ("b", 5)], [("b", 200)], [("b", 201), ("b", 70)], [("a", 65), ("a", 120), ("a", 170)],
+               [("c", 400)]]
+    written = []
     for number, rows in enumerate(batches):
         step(spark.createDataFrame([(k, 1000 * s) for k, s in rows], "key string, event_ms long"), number)
-    written = spark.read.parquet(f"{tmp_path}/timed_out")
-    got = sorted((r.batch, r.key, r.emit_ms // 1000, r["count"]) for r in written.collect())
-    assert got == [(1, "a", 70, 2), (1, "b", 65, 1), (2, "b", 90, 2), (3, "b", 261, 4)]
-    assert {(r.key, r.emit_ms // 1000, r["count"]) for r in step.final().collect()} == {
-        ("a", 70, 2), ("b", 90, 2), ("b", 261, 4), ("c", 460, 1)}
+        written.append({(r.key, r.emit_ms // 1000, r["count"]) for r in step.emissions(number).collect()})
+    assert written == [set(), {("a", 70, 2), ("b", 65, 1)}, {("a", 70, 2), ("b", 65, 1), ("b", 130, 2)},
+                       {("b", 65, 1), ("b", 130, 2)},
+                       {("a", 230, 5), ("b", 65, 1), ("b", 130, 2), ("b", 261, 4)}]
+    assert {(r.key, r.emit_ms // 1000, r["count"]) for r in step.close().collect()} == written[-1] | {("c", 460, 1)}
+
+
+def test_keyed_state_writes_only_changed_keys(spark, tmp_path):
+    state = BatchState(spark, str(tmp_path), StructType().add("k", "string").add("n", "long"), key="k")
+    want = {}
+    for number in range(2 * FULL + 3):
+        changed = {f"k{number % 7}": [number, -number], f"only{number}": [number]}
+        want |= changed
+        assert {r.k for r in state.previous(number).collect()} <= set(want)
+        state.write(number, spark.createDataFrame([(k, n) for k, ns in changed.items() for n in ns], state.schema))
+        if number % FULL:
+            assert spark.read.parquet(f"{tmp_path}/batch={number}").count() == 3
+    got = {}
+    for r in state.latest(number).collect():
+        got.setdefault(r.k, []).append(r.n)
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+    # Versions that no batch can need again are gone.
+    assert min(int(f.name.split("=")[1]) for f in tmp_path.iterdir() if f.name.startswith("batch=")) >= FULL
+
+
+def test_a_batch_that_fails_is_repeated_without_loss(spark, tmp_path):
+    rows = [(k % 5, str(k % 3), 1, at_minute(k)) for k in range(90)]
+    table = spark.createDataFrame([(i, k, v, t) for i, (_, k, v, t) in enumerate(rows)],
+                                  "seq long, key string, value int, arrival_ts timestamp")
+    totals = {}
+    for landings in (3, 20):
+        folder, failed = f"{tmp_path}/{landings}", []
+        step = steps.running_totals(spark, folder, lambda b: b, "key", ["arrival_ts", "seq"], F.col("value").cast("long"),
+                                    lambda df: df.select("seq", "key", F.col("__run").alias("total")))
+
+        def breaks_once(batch, batch_id):
+            step(batch, batch_id)
+            if batch_id == 1 and not failed:
+                failed.append(batch_id)
+                raise RuntimeError("stopped after writing, before the batch was committed")
+
+        def build(stream):
+            return stream.writeStream.foreachBatch(breaks_once)
+
+        with pytest.raises(Exception, match="stopped after writing"):
+            replay(spark, table, table.schema, "arrival_ts", folder, build, landings)
+        assert failed == [1]
+        # The job starts again on its checkpoint, with the rest landed meanwhile.
+        for number in range(2, landings):
+            _move(spark, f"{folder}/staged/source=rows/landing={number}", f"{folder}/landing/rows/{number}")
+            stream = (spark.readStream.schema(StructType().add("rows", table.schema)).option("recursiveFileLookup", "true")
+                      .parquet(f"{folder}/landing/rows").select("rows.*"))
+            build(stream).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+        totals[landings] = sorted((r.seq, r.total) for r in spark.read.parquet(f"{folder}/out").collect())
+    assert totals[3] == totals[20] == [(i, i // 3 + 1) for i in range(90)]
+
+
+def at_minute(k):
+    return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=k)
+
+
+def test_uneven_arrivals_give_even_landings(spark, tmp_path):
+    # Nine tenths of the rows arrive within the first minute.
+    rows = [(i, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=i if i < 900 else i * 10_000))
+            for i in range(1000)]
+    table = spark.createDataFrame(rows, "seq long, arrival_ts timestamp")
+    sizes = []
+    replay(spark, table, table.schema, "arrival_ts", str(tmp_path),
+           lambda s: s.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), parts=5)
+    assert len(sizes) == 5 and sum(sizes) == 1000 and min(sizes) > 100
+
+
+def test_milestones_and_pairs_of_two_streams(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert diff(user_functions.budget_uptake_milestones(spark, d), duck(d),
+                    user_functions.BUDGET_UPTAKE_MILESTONES_SQL) is None
+        assert diff(streams.claim_check_window_join(spark, d), duck(d), streams.CLAIM_CHECK_WINDOW_JOIN_SQL) is None
 
 
 def test_two_different_streams_join_by_window(spark, tmp_path):

@@ -91,7 +91,7 @@ def md5_draw(text) -> Column:
 
 def upper_snake(name) -> Column:
     """camelCase to UPPER_SNAKE: '_' before every A-Z except a first character."""
-    return F.upper(F.regexp_replace(col_of(name), r"(?<=.)([A-Z])", "_$1"))
+    return F.upper(F.regexp_replace(col_of(name), r"(?s)(?<=.)([A-Z])", "_$1"))
 
 
 def snake_to_camel(name) -> Column:

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from eventlens.session import ship_package
 
 INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Digits of a number and levels of nesting that Spark's JSON parser takes.
+PARSER_LIMIT = 1000
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -35,12 +37,13 @@ def _reject_constant(name):
 def normalize_json_object(text: str | None) -> str | None:
     """The line when it is exactly one standard JSON object, else None.
 
-    The text stays as written, so numbers keep their digits.  Only an object
-    that repeats a name is serialized again, with the last value.
+    The text stays as written, so numbers keep their digits.  An object that
+    repeats a name is serialized again, with the last value.  So is one that goes
+    beyond what Spark's parser takes, without what lies below the second level.
     """
     if text is None:
         return None
-    repeated = []
+    repeated, beyond = [], []
 
     def members(pairs):
         found = dict(pairs)
@@ -48,17 +51,39 @@ def normalize_json_object(text: str | None) -> str | None:
             repeated.append(True)
         return found
 
+    def whole(digits):
+        if len(digits) < PARSER_LIMIT:
+            return int(digits)
+        beyond.append(True)
+        return _finite_number(digits)
+
+    def fraction(number):
+        if len(number) >= PARSER_LIMIT:
+            beyond.append(True)
+        return _finite_number(number)
+
     try:
         obj = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=members,
-                         parse_float=_finite_number)
+                         parse_float=fraction, parse_int=whole)
     except (ValueError, RecursionError):
         return None
     if not isinstance(obj, dict):
         return None
+    if beyond or text.count("[") + text.count("{") >= PARSER_LIMIT:
+        return json.dumps({name: _outline(value) for name, value in obj.items()})
     # Escapes keep lone surrogates, which no UTF-8 text can hold.
     return json.dumps(obj) if repeated else text
 
 
+def _outline(value):
+    """A value whose own lists and objects are empty."""
+    if isinstance(value, dict):
+        return {k: type(v)() if isinstance(v, (dict, list)) else v for k, v in value.items()}
+    if isinstance(value, list):
+        return [type(v)() if isinstance(v, (dict, list)) else v for v in value]
+    return value
+
+
 def _finite_number(text: str) -> float:
     """A number beyond the range of a double becomes the largest one."""
     return max(-sys.float_info.max, min(sys.float_info.max, float(text)))
@@ -241,19 +266,22 @@ def _path_parts(key: str) -> list:
     return parts
 
 
-# A list of more items is an error, so that one large index cannot fill the memory.
-MAX_LIST_ITEMS = 100_000
-
-
 class _Conflict(Exception):
     pass
 
 
+class _Gap(int):
+    """So many items that are missing from a list."""
+
+
+# Bytes of a document: Spark cannot hold a text of twice that size.
+LARGEST_TEXT = 1 << 30
+
+
 def build_tree(pairs) -> dict:
     """Nested mappings (and lists for ``name[i]``) from dotted key-value pairs;
     raises when a key is both a leaf and a parent, or has both list items and
-    named parts.  Items missing from a list are empty mappings, which hold no
-    value."""
+    named parts.  Items missing from a list stand as one :class:`_Gap`."""
     root: dict = {}
     for key, value in pairs:
         parts = _path_parts(key)
@@ -281,9 +309,13 @@ def _lists(node):
     indexes = [k for k in node if isinstance(k, int)]
     if not indexes:
         return {k: _lists(v) for k, v in node.items()}
-    if len(indexes) < len(node) or max(indexes) >= MAX_LIST_ITEMS:
+    if len(indexes) < len(node):
         raise _Conflict(indexes[0])
-    return [_lists(node.get(i, {})) for i in range(max(indexes) + 1)]
+    items, end = [], 0
+    for i in sorted(indexes):
+        items += [_Gap(i - end)] * (i > end) + [_lists(node[i])]
+        end = i + 1
+    return items
 
 
 def _quoted_dumper():
@@ -295,17 +327,31 @@ def _quoted_dumper():
 
     QuotedDumper.add_representer(
         str, lambda dumper, s: dumper.represent_scalar("tag:yaml.org,2002:str", s, style='"'))
+    # The only text without quotes.
+    QuotedDumper.add_representer(_Gap, lambda dumper, n: dumper.represent_scalar("tag:yaml.org,2002:int", f"{int(n)}"))
     return QuotedDumper
 
 
+def _fill(gap: re.Match) -> str:
+    """Missing items as empty mappings, which hold no value."""
+    before = gap[1]
+    return f"{before}- {{}}" + f"\n{' ' * len(before)}- {{}}" * (int(gap[2]) - 1)
+
+
 def render_yaml(pairs) -> str | None:
+    """The YAML document of the pairs, or None if they contradict each other or
+    a list is too long for any text."""
     import yaml
     try:
         tree = build_tree(pairs)
     except _Conflict:
         return None
-    return yaml.dump(tree, Dumper=_quoted_dumper(), default_flow_style=False, allow_unicode=True,
+    text = yaml.dump(tree, Dumper=_quoted_dumper(), default_flow_style=False, allow_unicode=True,
                      sort_keys=False, width=1 << 30)
+    gaps = re.compile(r"^(.*)- (\d+)$", re.MULTILINE)
+    if sum(int(n) * (len(before) + 5) for before, n in gaps.findall(text)) > LARGEST_TEXT:
+        return None
+    return gaps.sub(_fill, text)
 
 
 @F.pandas_udf(T.StringType())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import date_key, floor_div, month_key, ts_to_ms, utc_date_of_ts
 from eventlens.operators import allocation
 from eventlens.operators.ordered import running_agg
-from eventlens.session import read_table
+from eventlens.operators.laws import write_checked
+from eventlens.session import read_table, run_folder, stored
 
 DAY_MS = 86_400_000
 
@@ -88,8 +89,11 @@ def claim_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def budget_payout_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per budget: claims, paid claims, cents paid and left, completeness."""
-    budgets = read_table(spark, tables_dir, "budgets")
-    payouts = claim_payouts(spark, tables_dir)
+    return reconciled(read_table(spark, tables_dir, "budgets"), claim_payouts(spark, tables_dir))
+
+
+def reconciled(budgets: DataFrame, payouts: DataFrame) -> DataFrame:
+    """The payouts of each budget against its total."""
     per = payouts.groupBy("budget_id").agg(
         F.count_distinct("claim_id").alias("claims"),
         F.count_if(F.col("status") == "paid").alias("paid_claims"),
@@ -143,3 +147,36 @@ SELECT c.claim_id, c.budget_id, c.user_id, c.claimed_at, b.owner_id, b.total_cen
        b.created_at AS budget_created_at
 FROM claims c LEFT JOIN budgets b USING (budget_id)
 """
+
+
+def ledger(budgets: DataFrame, claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Every valid budget funded and every claim paid as a movement on a user's
+    account, with the running balance.  An account with very many movements
+    is summed day by day."""
+    funded = budgets.filter(allocation.valid_budget()).select(
+        F.col("owner_id").alias("user_id"), F.col("created_at").alias("moved_at"), F.lit("funded").alias("kind"),
+        F.col("budget_id").alias("ref_id"), (-F.col("total_cents")).cast("long").alias("amount_cents"))
+    won = (claims.dropDuplicates(["claim_id"]).select("claim_id", "user_id", "claimed_at")
+           .join(payouts.filter("status = 'paid'").select("claim_id", "amount_cents"), "claim_id")
+           .select("user_id", F.col("claimed_at").alias("moved_at"), F.lit("won").alias("kind"),
+                   F.col("claim_id").alias("ref_id"), "amount_cents"))
+    return running_agg(funded.unionByName(won), ["user_id"], floor_div(ts_to_ms("moved_at"), DAY_MS),
+                       ["moved_at", "kind", "ref_id"], F.col("amount_cents"), "balance_cents")
+
+
+def ledger_balances(budgets: DataFrame, payouts: DataFrame):
+    """The law of the ledger: what users gained in all is what the valid budgets no longer hold."""
+    def law(written: DataFrame) -> str | None:
+        moved = written.agg(F.coalesce(F.sum("amount_cents"), F.lit(0))).first()[0]
+        left = (reconciled(budgets, payouts).join(budgets.filter(allocation.valid_budget()), "budget_id", "left_semi")
+                .agg(F.coalesce(F.sum("remaining_cents"), F.lit(0))).first()[0])
+        return None if moved == -left else f"movements add up to {moved} cents, budgets hold {left}"
+    return law
+
+
+def user_prize_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger of all users, written only if it balances."""
+    budgets, claims = (read_table(spark, tables_dir, name) for name in ("budgets", "claims"))
+    payouts = stored(claim_payouts(spark, tables_dir), "payouts")
+    return write_checked(ledger(budgets, claims, payouts), run_folder(spark, "user_prize_ledger"),
+                         [ledger_balances(budgets, payouts)])

@@ -464,3 +464,29 @@ def gateway_watermark_lag(spark: SparkSession, tables_dir: str, accuracy: int =
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("__q"), F.max("__trail").alias("max_trail_ms"))
             .select("gateway", F.timestamp_millis("__h").alias("hour_start"), "rows",
                     F.col("__q")[0].alias("p50_trail_ms"), F.col("__q")[1].alias("p95_trail_ms"), "max_trail_ms"))
+
+
+def value_spike_alerts(spark: SparkSession, tables_dir: str, least: int = 10, deviations: int = 3) -> DataFrame:
+    """Readings that differ from the mean of their key's preceding 24 hours by
+    more than three standard deviations, where these hold ten values or more."""
+    rows = (_readings(spark, tables_dir).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+            .select("seq", "key", "event_ms", "value").dropDuplicates(["seq"]))
+    before = windows.preceding_stats(rows, 86_400_000).filter(F.col("n") >= least)
+    # |value - mean| > d * deviation, multiplied by n and squared: whole numbers decide exactly.
+    n, total = (F.col(c).cast("decimal(19,0)") for c in ("n", "total"))
+    away = (n * F.col("value") - total).cast("decimal(38,0)")
+    spread = (n * F.col("squares")).cast("decimal(38,0)") - (total * total).cast("decimal(38,0)")
+    spike = (away * away).cast("decimal(38,0)") > (spread * deviations ** 2).cast("decimal(38,0)")
+    return (rows.join(before, ["key", "event_ms"]).filter(spike)
+            .select("seq", "key", "event_ms", "value", F.col("n").alias("baseline_count"),
+                    (F.col("total") / F.col("n")).alias("baseline_mean")))
+
+
+VALUE_SPIKE_ALERTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) seq, key, event_ms, value::HUGEINT AS v FROM readings
+           WHERE key IS NOT NULL AND value IS NOT NULL),
+b AS (SELECT *, count(*) OVER w AS n, sum(v) OVER w AS s, sum(v * v) OVER w AS q FROM r
+      WINDOW w AS (PARTITION BY key ORDER BY event_ms RANGE BETWEEN 86400000 PRECEDING AND 1 PRECEDING))
+SELECT seq, key, event_ms, v::INT AS value, n AS baseline_count, s::DOUBLE / n AS baseline_mean
+FROM b WHERE n >= 10 AND (n * v - s) * (n * v - s) > 9 * (n * q - s * s)
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators.components import connected_components
 from eventlens.operators.tables import conform, versioned_merge
-from eventlens.session import read_table, run_folder
+from eventlens.session import read_table, run_folder, stored
 
 CHANGE_TARGET_SCHEMA = T.StructType([
     T.StructField("team_id", T.StringType()),
@@ -155,3 +156,30 @@ SELECT team_id, change_seq::VARCHAR AS change_seq, name, NULL::VARCHAR[] AS memb
        NULL::TIMESTAMPTZ AS modified_at, submitted_at::DATE AS submitted_at, ext_info, NULL::VARCHAR AS owner
 FROM team_changes
 """
+
+
+def linked_groups(teams: DataFrame) -> DataFrame:
+    """(team_id, group_id, team_count, member_count): teams connected through
+    shared members, directly or over other teams.
+
+    Each member links their teams to the first of them only, so a member of very
+    many teams adds one link per team, not one per pair.
+    """
+    seats = stored(teams.select("team_id", F.explode("members").alias("member")).dropna().distinct(), "team-members")
+    first = seats.groupBy("member").agg(F.min("team_id").alias("first"))
+    links = seats.join(first, "member").filter("team_id != first").select("team_id", "first").distinct()
+    found = connected_components(links, "team_id", "first")
+    grouped = (teams.select("team_id").join(found, F.col("team_id") == F.col("node"), "left")
+               .select("team_id", F.coalesce("component", "team_id").alias("group_id")))
+    grouped = stored(grouped, "team-groups")
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("team_count"))
+    # All seats of a member lie in one group.
+    members = (first.join(grouped, F.col("first") == F.col("team_id")).groupBy("group_id")
+               .agg(F.count(F.lit(1)).alias("member_count")))
+    return (grouped.join(sizes, "group_id").join(members, "group_id", "left")
+            .select("team_id", "group_id", "team_count", F.coalesce("member_count", F.lit(0)).alias("member_count")))
+
+
+def linked_team_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of teams that play together."""
+    return linked_groups(read_table(spark, tables_dir, "teams"))

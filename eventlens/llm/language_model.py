@@ -107,23 +107,35 @@ class Grams:
         return Grams(names[first], counts, which, at[first])
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Consecutive rows of one block, also where Spark cuts a batch within it."""
+    name, parts = None, []
+    for batch in batches:
+        block = batch["block"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a == b:
+                continue
+            if parts and block[a] != name:
+                yield name, pa.Table.from_batches(parts)
+                parts = []
+            name = block[a]
+            parts.append(batch.slice(a, b - a))
+    if parts:
+        yield name, pa.Table.from_batches(parts)
+
+
 def _counted(order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = batch["block"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if a == b:
-                    continue
-                tokens, ends = tokens_of(batch["text"].slice(a, b - a))
-                held = batch["held_out"].slice(a, b - a).to_numpy(zero_copy_only=False)
-                training = np.repeat(~held, np.diff(ends, prepend=-1))
-                for k, (gram, there) in enumerate(grams_of(tokens, order)):
-                    own = Grams.of(gram, there, training)
-                    n = len(own.names)
-                    yield pa.record_batch([pa.array(own.names.view(np.int64)), pa.array(np.full(n, block[a], dtype=np.int32)),
-                                           pa.array(own.counts.astype(np.int32)), pa.array(np.full(n, k == 0))],
-                                          names=["gram", "block", "n", "is_word"])
+        for block, docs in _whole_blocks(batches):
+            tokens, ends = tokens_of(docs["text"])
+            training = np.repeat(~docs["held_out"].to_numpy(), np.diff(ends, prepend=-1))
+            for k, (gram, there) in enumerate(grams_of(tokens, order)):
+                own = Grams.of(gram, there, training)
+                n = len(own.names)
+                yield pa.record_batch([pa.array(own.names.view(np.int64)), pa.array(np.full(n, block, dtype=np.int32)),
+                                       pa.array(own.counts.astype(np.int32)), pa.array(np.full(n, k == 0))],
+                                      names=["gram", "block", "n", "is_word"])
     return run
 
 
@@ -135,9 +147,7 @@ def ngram_counts(docs: DataFrame, order: int) -> DataFrame:
     summed = (docs.select("block", "text", "held_out").mapInArrow(_counted(order), _COUNTS)
               .withColumn("total", total).withColumn("place", F.row_number().over(all_rows))
               .withColumn("once", F.expr("is_word and place = 1 and total > 0")))
-    # Rows of one block together take less room, on disk and when they are sent back.
-    return (summed.filter("once or total != n").select("block", "gram", "total", "once")
-            .sortWithinPartitions("block"))
+    return summed.filter("once or total != n").select("block", "gram", "total", "once")
 
 
 def corpus_totals(counts: DataFrame) -> Corpus:
@@ -252,7 +262,9 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     placed = _in_blocks(docs, held_out)
     counts = stored(ngram_counts(placed, order), "ngram-counts")
     corpus = corpus_totals(counts)
-    return (placed.groupBy("block").cogroup(counts.select("block", "gram", "total").groupBy("block"))
+    # Rows of one block together take less room on their way back.
+    answers = counts.select("block", "gram", "total").sortWithinPartitions("block")
+    return (placed.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(_scored(order, corpus), _SCORES)
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))

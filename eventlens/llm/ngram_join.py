@@ -11,19 +11,24 @@ candidates.  Long lists are never merged, only probed for the candidates left.
    It counts the shingles that occur in one set only, which takes minima and
    counts per shingle and no posting list.
 3. Each set's rarest n - T + 1 shingles are looked up.  Linked sets share one
-   of them.  Lists of up to ``SHORT`` sets give all their pairs.
+   of them.  Lists of up to ``SHORT`` sets are merged: the occurrences of each
+   pair are counted, and a pair that cannot reach the overlap on its other
+   shingles is dropped.
 4. A set that reaches longer lists consists mostly of frequent shingles: it
    belongs to a large family of near copies or is made of common passages.
    Each long list names a leader, and its members are compared with that
-   leader alone.  Two members x and y that miss a_x, a_y of the leader's m
-   shingles and add b_x, b_y of their own can link only if
-   5(a_x + a_y) + 4(b_x + b_y) - 9 s <= m, where s, the differences they
-   share, is at most min(a_x, a_y) + min(common part of b_x, b_y).  Only pairs
-   that pass this bound are compared, and most families have none.
+   leader alone.
 5. Candidates are verified on whole sets and linked sets joined into
    components.
+6. Two members x and y of a long list that miss a_x, a_y of the leader's m
+   shingles and add b_x, b_y of their own can link only if
+   5(a_x + a_y) + 4(b_x + b_y) - 9 s <= m, where s, the differences they
+   share, is at most min(a_x, a_y) + min(common part of b_x, b_y).  Of the pairs
+   that pass this bound, only those in different components are listed and
+   compared.  Pages made from one template are mostly one component by then.
 
-No step lists the pairs of a group of copies, and none drops a link.
+No step lists the pairs of a group of copies, and none drops a link between
+components.  Links inside a component are not all listed, so they are not counted.
 """
 
 from __future__ import annotations
@@ -141,42 +146,76 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _from_short_lists(rare: DataFrame) -> DataFrame:
-    """Every pair of sets on a short list whose sizes allow a link."""
+    """Pairs of sets that share enough shingles on short lists to allow a link."""
     lists = (rare.filter(F.col("df") <= SHORT)
-             .groupBy("token").agg(F.sort_array(F.collect_list(F.struct("n", "set_id"))).alias("on"))
+             .groupBy("token").agg(F.sort_array(F.collect_list(F.struct("n", "set_id", "light"))).alias("on"))
              .filter(F.size("on") > 1)
              .select("on", F.posexplode("on").alias("k", "x")))
     later = F.filter(F.slice("on", F.col("k") + 2, SHORT), lambda y: 4 * y["n"] <= 5 * F.col("x.n"))
-    return (lists.select("x", F.explode(later).alias("y"))
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-            .distinct())
+    counted = (lists.select("x", F.explode(later).alias("y"))
+               .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
+                       (F.col("x.n") + F.col("y.n")).alias("sizes"),
+                       # What the sets can share among shingles that are not looked up, and on long lists.
+                       (_needed_col("y.n") - 1 + F.least(_on_long_lists("x"), _on_long_lists("y"))).alias("rest"))
+               .groupBy("a", "b").agg(F.count("*").alias("seen"), F.first("sizes").alias("sizes"),
+                                      F.first("rest").alias("rest")))
+    return counted.filter(9 * (F.col("seen") + F.col("rest")) >= 4 * F.col("sizes")).select("a", "b")
+
+
+def _on_long_lists(x: str):
+    """How many of the looked-up shingles of a set are on long lists."""
+    return F.greatest(F.lit(0), F.col(f"{x}.n") - _needed_col(f"{x}.n") + 1 - F.col(f"{x}.light"))
 
 
-def _from_long_lists(rare: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members of long lists compared with their leaders, and the pairs of
-    members that may link without linking to the leader."""
+def _with_leaders(rare: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of long lists compared with the leader of each list."""
     members = rare.filter(F.col("df") > SHORT)
     leaders = (members.groupBy("token").agg(F.min(F.struct("light", "set_id")).alias("lead"))
                .select("token", F.col("lead.set_id").alias("b"), F.col("lead.light").alias("lead_light")))
     pairs = (members.join(leaders, "token")
              .select(F.col("set_id").alias("a"), "b", "light", "lead_light").distinct())
-    near = stored(_compared(pairs, sets), "leaders")
+    return stored(_compared(pairs, sets), "leaders")
+
+
+def _between_components(near: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of members of a list, from different components, that may link
+    although one of them does not link to the leader."""
     own = F.col("n") - F.col("shared")
-    apart = near.select(
-        "b", "a", "m", _linked(F.col("shared"), F.col("n"), F.col("m")).alias("linked"),
+    apart = near.join(found.withColumnRenamed("node", "a"), "a", "left").select(
+        "b", "a", "m", F.coalesce("component", "a").alias("component"),
+        _linked(F.col("shared"), F.col("n"), F.col("m")).alias("linked"),
         (F.col("m") - F.col("shared")).alias("miss"), own.alias("own"),
         # At most this many of a member's own shingles are on long lists.
         F.greatest(F.lit(0), F.least(own, own - F.col("light") + F.least("light", "lead_light"))).alias("common"))
-    kinds = apart.select("b", F.col("miss").alias("miss2"), F.col("own").alias("own2"),
-                         F.col("common").alias("common2")).distinct()
+    kind = ["component", "miss", "own", "common"]
+    apart = stored(apart, "list-members")
+    kinds = apart.select("b", "m", "linked", *kind).distinct()
+    others = apart.select("b", *(F.col(c).alias(f"{c}2") for c in kind)).distinct()
     within = (5 * (F.col("miss") + F.col("miss2")) + 4 * (F.col("own") + F.col("own2"))
               - 9 * (F.least("miss", "miss2") + F.least("common", "common2")) <= F.col("m"))
-    open_kinds = apart.filter("not linked").join(kinds, "b").filter(within)
-    others = apart.select("b", F.col("a").alias("y"), F.col("miss").alias("miss2"),
-                          F.col("own").alias("own2"), F.col("common").alias("common2"))
-    more = (open_kinds.join(others, ["b", "miss2", "own2", "common2"]).filter("a != y")
+    open_kinds = kinds.filter("not linked").join(others, "b").filter(F.col("component") != F.col("component2")).filter(within)
+    second = apart.select("b", F.col("a").alias("y"), *(F.col(c).alias(f"{c}2") for c in kind))
+    return (open_kinds.join(apart.filter("not linked").select("b", "a", *kind), ["b", *kind])
+            .join(second, ["b", *(f"{c}2" for c in kind)])
             .select(F.least("a", "y").alias("a"), F.greatest("a", "y").alias("b")).distinct())
-    return near.drop("light", "lead_light"), more
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    return (compared.filter("a != b").filter(_linked(F.col("shared"), F.col("n"), F.col("m")))
+            .select("a", "b"))
+
+
+def _components(rare: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of every set with a link."""
+    near = _with_leaders(rare, sets)
+    links = stored(_links(near).unionByName(_links(_compared(_from_short_lists(rare), sets))), "links")
+    found = connected_components(links)
+    more = stored(_between_components(near, found), "open-pairs")
+    if more.isEmpty():
+        return found
+    joined = stored(_links(_compared(more, sets)), "more-links")
+    return found if joined.isEmpty() else connected_components(
+        joined.union(found.select("node", "component")))
 
 
 def _one_row_each(sets: DataFrame, chosen: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -222,10 +261,7 @@ def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> Dat
     sets = stored(whole.join(kept, "set_id").select("set_id", "n_shingles", "tokens"), "shared-sets")
 
     rare = stored(_rarest(sets), "rare-shingles")
-    near, more = _from_long_lists(rare, sets)
-    compared = near.unionByName(_compared(_from_short_lists(rare).union(more).distinct(), sets))
-    links = compared.filter("a != b").filter(_linked(F.col("shared"), F.col("n"), F.col("m")))
-    found = connected_components(links.select("a", "b"))
+    found = _components(rare, sets)
 
     smallest = some.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
     first = smallest.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")

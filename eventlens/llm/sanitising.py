@@ -8,17 +8,19 @@ discloses the share
 
     PMI(t, e) / IC(e) = log(N c(t, e) / (c(t) c(e))) / log(N / c(e))
 
-of the information in entity e.  Words at or above ``DISCLOSURE`` are spans as
-well, in every document that holds the entity.  When texts are redacted,
-entities are replaced by their kind, and such words by a general term.
-
-Words count wherever they stand in the document.  An entity seen once is
-disclosed by every word that no or hardly any other document has: a single
-sighting cannot tell a name from another rare word, so both go.
-
-Counts cover every document.  They are added up within each task before they
-are shuffled.  Entities that stand in the same documents are disclosed by the
-same words and counted as one, so a long list of addresses costs no more than one.
+of the information in entity e.  Only words within ``NEAR`` words of the entity
+are considered.  Words at or above ``DISCLOSURE`` are spans as well, wherever they
+stand in those documents.  When texts are redacted, entities are replaced by their
+kind, and such words by a general term.
+
+A rare word that stood beside an entity once has a full share, but that is weak
+evidence: most such words are ordinary ones.  So one sighting is enough only for a
+word written like a name, with one capital letter in front.  Any other word must have been seen
+in ``SURROUNDINGS`` different surroundings, so copies of one text do not count twice.
+
+Counts cover every document.  They are added up within each task before they are
+shuffled.  An entity brings only the words near it, so long lists of addresses and
+entities that a large share of all documents hold cost each document a few rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from eventlens.session import read_table, stored
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 DISCLOSURE = 0.9
+NEAR, SURROUNDINGS = 24, 3
 
 _LOCAL, _LABEL = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]"
 # Possessive repeats and the look-behind keep long runs of digits or letters linear.
@@ -96,25 +99,49 @@ def _word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place[starts], place[ends], hashes.view(np.int64)
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, spans) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The words that each span touches, as first and end, and which words none touches."""
+    bounds = [(int(np.searchsorted(ends, a, side="right")), int(np.searchsorted(starts, b))) for _, a, b in spans]
+    free = np.ones(len(starts), dtype=bool)
+    for a, b in bounds:
+        free[a:b] = False
+    return bounds, free
+
+
+def _sightings(text: str, found: list[tuple[int, int, int]], names: np.ndarray) -> list[np.ndarray]:
+    """Entity, word, its surroundings and whether it is written like a name, once
+    for each entity and word near it."""
+    starts, ends, hashes = _word_places(text)
+    bounds, free = _covered(starts, ends, found)
+    near = [np.arange(max(0, a - NEAR), min(len(hashes), b + NEAR)) for a, b in bounds]
+    at, entity = np.concatenate(near), np.repeat(names, [len(k) for k in near])
+    at, entity = at[free[at]], entity[free[at]]
+    places = np.unique(at)
+    capital = np.array([text[a].isupper() and not text[a + 1:a + 2].isupper() for a in starts[places]], dtype=bool)
+    named = np.isin(hashes[at], hashes[places[capital]])
+    around = np.concatenate([[0], hashes, [0]]).view(np.uint64)
+    around = wordhash.mix(wordhash.mix(around[at]) + around[at + 2]).view(np.int64)
+    pair = wordhash.mix(wordhash.mix(entity.view(np.uint64)) + hashes[at].view(np.uint64))
+    _, once = np.unique(pair, return_index=True)
+    return [entity[once], hashes[at][once], around[once], named[once].astype(np.int64)]
+
+
+_SEEN = ("near", "word", "around", "named")
+
+
 def _scanned(batch: pa.RecordBatch, keep_texts: bool) -> pa.RecordBatch:
-    texts, columns, words = [], {c: [] for c in ("kind", "start", "end", "entity")}, []
+    texts, columns = [], {c: [] for c in ("kind", "start", "end", "entity", *_SEEN)}
     for text in batch["text"].to_pylist():
         found = entities(text or "")
         texts.append(text if found or keep_texts else None)
-        others = np.zeros(0, dtype=np.int64)
-        if found:
-            starts, ends, hashes = _word_places(text)
-            free = np.ones(len(hashes), dtype=bool)
-            for _, a, b in found:
-                free[np.searchsorted(ends, a, side="right"):np.searchsorted(starts, b)] = False
-            others = np.unique(hashes[free])
-        for name, values in zip(columns, zip(*found) if found else [()] * 3):
-            columns[name].append(np.array(values, dtype=np.int64))
-        columns["entity"].append(np.array([_name(k, text[a:b]) for k, a, b in found], dtype=np.int64))
-        words.append(others)
+        names = np.array([_name(k, text[a:b]) for k, a, b in found], dtype=np.int64)
+        spans = np.array(found, dtype=np.int64).reshape(-1, 3).T
+        seen = _sightings(text, found, names) if found else [names] * len(_SEEN)
+        for name, values in zip(columns, [*spans, names, *seen]):
+            columns[name].append(values)
     return pa.record_batch(
-        [batch["row"], pa.array(texts, pa.string()), *(list_column(c, pa.int64()) for c in (*columns.values(), words))],
-        names=["row", "text", *columns, "words"])
+        [batch["row"], pa.array(texts, pa.string()), *(list_column(c, pa.int64()) for c in columns.values())],
+        names=["row", "text", *columns])
 
 
 def _name(kind: int, value: str) -> int:
@@ -134,21 +161,22 @@ def _document_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(id, terms): the words that disclose an entity of each document."""
-    each = found.select("id", F.explode(F.array_distinct("entity")).alias("entity"))
-    # Entities of the same documents have the same ``held``.
-    sets = each.groupBy("entity").agg(F.count("*").alias("c_e"), F.bit_xor(F.xxhash64("id")).alias("held"))
-    holders = stored(each.join(sets, "entity").select("id", "held", "c_e").distinct(), "entity-holders")
-    pairs = (holders.join(found.select("id", "words"), "id").select("held", "c_e", F.explode("words").alias("term"))
-             .groupBy("held", "c_e", "term").agg(F.count("*").alias("c_te")))
+    holders = (found.select(F.explode(F.array_distinct("entity")).alias("entity"))
+               .groupBy("entity").agg(F.count("*").alias("c_e")))
+    seen = (found.select("id", F.explode(F.arrays_zip(*_SEEN)).alias("x"))
+            .select("id", F.col("x.near").alias("entity"), F.col("x.word").alias("term"), "x.around", "x.named"))
+    pairs = (seen.groupBy("entity", "term", "around").agg(F.count("*").alias("n"), F.max("named").alias("named"))
+             .groupBy("entity", "term").agg(F.sum("n").alias("c_te"), F.count("*").alias("surroundings"),
+                                            F.max("named").alias("named"))
+             .filter((F.col("named") == 1) | (F.col("surroundings") >= SURROUNDINGS)))
     counts = (map_batches(docs.select("text"), _document_counts, "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("c_t")))
     total = F.lit(float(max(docs.count(), 1)))
     share = (F.log(total * F.col("c_te") / (F.col("c_t") * F.col("c_e")))
              / F.greatest(F.log(total / F.col("c_e")), F.lit(1e-9)))
-    terms = (counts.join(pairs, "term").filter(share >= DISCLOSURE)
-             .groupBy("held", "c_e").agg(F.collect_set("term").alias("terms")))
-    return (holders.join(terms, ["held", "c_e"])
-            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
+    telling = counts.join(pairs.join(holders, "entity"), "term").filter(share >= DISCLOSURE).select("entity", "term")
+    # Each document lists its own words only, however many disclose an entity elsewhere.
+    return seen.join(telling, ["entity", "term"]).groupBy("id").agg(F.collect_set("term").alias("terms"))
 
 
 def find_spans(docs: DataFrame, keep_texts: bool = True) -> DataFrame:
@@ -161,12 +189,12 @@ def find_spans(docs: DataFrame, keep_texts: bool = True) -> DataFrame:
     """
     row = F.struct(*(F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns))
     work = docs.select(row.alias("row"), "text")
-    lists = ", ".join(f"{c} array<long>" for c in ("kind", "start", "end", "entity"))
+    lists = ", ".join(f"{c} array<long>" for c in ("kind", "start", "end", "entity", *_SEEN))
     found = stored(map_batches(work, _scanned, f"row {work.schema['row'].dataType.simpleString()}, text string, "
-                                               f"{lists}, words array<long>", keep_texts=keep_texts)
+                                               f"{lists}", keep_texts=keep_texts)
                    .withColumn("id", F.monotonically_increasing_id()), "entities")
     some = found.filter(F.size("entity") > 0)
-    terms = revealing_terms(docs, some.select("id", "entity", "words"))
+    terms = revealing_terms(docs, some.select("id", "entity", *_SEEN))
     return found.join(terms, "id", "left").select("row", "text", "kind", "start", "end", "terms")
 
 
@@ -175,9 +203,8 @@ def _all_spans(text, kinds, starts, ends, terms) -> list[tuple[int, int, int]]:
     spans = list(zip(kinds, starts, ends))
     if terms:
         first, last, hashes = _word_places(text)
-        taken = [(a, b) for _, a, b in spans]
-        spans += [(4, int(first[k]), int(last[k])) for k in np.flatnonzero(np.isin(hashes, terms))
-                  if not any(a < last[k] and first[k] < b for a, b in taken)]
+        _, free = _covered(first, last, spans)
+        spans += [(4, int(first[k]), int(last[k])) for k in np.flatnonzero(np.isin(hashes, terms) & free)]
     return spans
 
 

@@ -159,11 +159,13 @@ def test_later_copies_of_a_passage_go(spark):
 def test_a_name_seen_once_with_an_entity_is_replaced(spark):
     common = "he often writes long letters about the weather and the garden"
     rows = [(k, f"{common} {common}") for k in range(60)]
-    rows += [(100, f"Quillibrand {common} {common} to q@mail.example"), (101, f"Ostervane {common}")]
+    rows += [(100, f"Quillibrand {common} {common} to q@mail.example"), (101, f"Ostervane {common}"),
+             (102, "SHOUTED OFFERS NOBODY ELSE MAKES r@mail.example"), (103, f"{common} some rare words s@mail.example")]
     got = {r.doc_id: r.text for r in sanitising.redact(table(spark, rows)).collect()}
-    # The word "to" is as rare here as the name.
-    assert got[100] == f"[NAME] {common} {common} [TERM] [EMAIL]"
-    assert all(got[i] == t for i, t in rows if i != 100)
+    # The word "to" is as rare here as the name, but nothing else marks it.
+    assert got[100] == f"[NAME] {common} {common} to [EMAIL]"
+    assert got[102] == "SHOUTED OFFERS NOBODY ELSE MAKES [EMAIL]" and got[103] == f"{common} some rare words [EMAIL]"
+    assert all(got[i] == t for i, t in rows if i not in (100, 102, 103))
 
 
 def without_repeats(rows):

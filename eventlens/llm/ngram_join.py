@@ -77,19 +77,20 @@ def _sets(batch: pa.RecordBatch, size: int, whole: bool) -> pa.RecordBatch:
                             + np.bitwise_xor.reduce(bits, keepdims=True))
         names.append(name.view(np.int64)[0])
         tokens.append(own if whole else own[:n - _needed(n) + max(1, -(-n // 20))])
-    return pa.record_batch([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(names, pa.int64()),
-                            list_column(tokens, pa.int64())],
-                           names=["doc_id", "n_shingles", "set_id", "tokens"])
+    return pa.record_batch([batch["doc_id"], batch["text_id"], pa.array(counts, pa.int64()),
+                            pa.array(names, pa.int64()), list_column(tokens, pa.int64())],
+                           names=["doc_id", "text_id", "n_shingles", "set_id", "tokens"])
 
 
 def shingle_sets(docs: DataFrame, size: int = WORDS_PER_SHINGLE, whole: bool = True) -> DataFrame:
-    """(doc_id, n_shingles, set_id, tokens) per document.
+    """(doc_id, text_id, n_shingles, set_id, tokens) per document.
 
+    ``text_id`` tells different texts of one ``doc_id`` apart.
     ``tokens`` are the sorted hashes of its distinct shingles, or with
     ``whole=False`` the first n - T + n/20 of them.
     """
-    return map_batches(docs.select("doc_id", "text"), _sets,
-                       "doc_id long, n_shingles long, set_id long, tokens array<long>",
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")), _sets,
+                       "doc_id long, text_id long, n_shingles long, set_id long, tokens array<long>",
                        size=size, whole=whole)
 
 
@@ -229,20 +230,14 @@ def _one_row_each(sets: DataFrame, chosen: DataFrame, repeated: DataFrame) -> Da
     return sets.join(repeated, "doc_id", "left_anti").unionByName(several)
 
 
-def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that can be reached over
-    links, the document's own included.  A null or empty text, or one without
-    words, has 0 shingles and links with nothing.  Repeated rows are copies.
-    A row without ``doc_id`` is counted but links with nothing, and its
-    component is null.  Other columns of ``docs`` are ignored.
-    """
+def _grouped(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_id, n_shingles, set_id) per row of ``docs``, and for each set
+    the ``component`` it belongs to and the smallest ``doc_id`` in it."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     listed = F.size("tokens").alias("listed")
     heads = shingle_sets(docs.filter("doc_id is not null"), size, whole=False)
     # Hashing the texts again later is cheaper than keeping the hashes on disk.
-    sizes = stored(shingle_sets(docs, size, whole=False).select("doc_id", "n_shingles", "set_id", listed),
+    sizes = stored(shingle_sets(docs, size, whole=False).select("doc_id", "text_id", "n_shingles", "set_id", listed),
                    "shingle-counts")
     some = sizes.filter("n_shingles > 0 and doc_id is not null")
     # A linked set shares the first n/25 of its common shingles at least.
@@ -267,20 +262,45 @@ def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> Dat
     first = smallest.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = (first.filter("component is not null").groupBy("component")
              .agg(F.min("first_doc").alias("component_id")))
-    classes = (first.join(named, "component", "left")
-               .select("set_id", F.coalesce("component_id", "first_doc").alias("component_id")))
-    return (sizes.join(classes, "set_id", "left")
+    return sizes, (first.join(named, "component", "left")
+                   .select("set_id", F.coalesce("component", "set_id").alias("component"),
+                           F.coalesce("component_id", "first_doc").alias("component_id")))
+
+
+def similarity_components(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that can be reached over
+    links, the document's own included.  A null or empty text, or one without
+    words, has 0 shingles and links with nothing.  Repeated rows are copies.
+    A row without ``doc_id`` is counted but links with nothing, and its
+    component is null.  Other columns of ``docs`` are ignored.
+    """
+    sizes, classes = _grouped(docs, size)
+    return (sizes.join(classes.drop("component"), "set_id", "left")
             .select("doc_id", "n_shingles",
                     F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each linked group: the one with the
-    smallest ``doc_id``.  Documents without words are all kept."""
-    found = similarity_components(docs)
-    gone = found.filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+def keep_one_of_each(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> DataFrame:
+    """``docs`` with one row of each linked group: one with the smallest ``doc_id``.
+
+    An id with several texts is decided text by text.  Of repeated rows one
+    stays.  Rows without words or without ``doc_id`` are all kept.
+    """
+    sizes, classes = _grouped(docs, size)
+    rows = (sizes.filter("n_shingles > 0 and doc_id is not null").join(classes, "set_id")
+            .groupBy("component", F.struct("doc_id", "text_id").alias("key")).agg(F.count("*").alias("n")))
+    first = rows.groupBy("component").agg(F.min("key").alias("first"), F.sum("n").alias("all")).filter("all > 1")
+    judged = stored(rows.join(first, "component").select("key", (F.col("key") == F.col("first")).alias("stays"), "n")
+                    .filter("not stays or n > 1"), "copies")
+    # The columns travel as one value, so none can clash with the key.
+    work = docs.select(F.struct(*docs.columns).alias("row"),
+                       F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id")).alias("key"))
+    repeated = work.join(judged.filter("stays").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    kept = work.join(judged.select("key"), "key", "left_anti").select("row").unionByName(repeated.select("row"))
+    return kept.select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

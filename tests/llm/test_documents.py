@@ -73,6 +73,26 @@ def test_one_id_with_two_texts_keeps_both_links(spark):
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 5)]
 
 
+def test_pages_from_one_template_match_all_pairs(spark):
+    rnd, base, rows = random.Random(7), sentences(21, 100).split(" "), []
+    for k in range(260):
+        words = list(base)
+        for place in (12, 37, 62, 87)[:3 + k % 2]:
+            words[place] = f"slot{place}x{rnd.randrange(6 if k % 2 else 40)}"
+        rows.append((k, " ".join(words)))
+    got = ngram_join.similarity_components(table(spark, rows)).collect()
+    assert {tuple(r) for r in got} == components(rows)
+
+
+def test_copies_are_told_apart_by_id_and_text(spark):
+    first, second, third = sentences(31, 60), sentences(32, 60), sentences(33, 60)
+    rows = [(1, first), (2, changed(first, 1, 1)), (2, second), (3, third), (3, third), (None, first), (None, first)]
+    kept = ngram_join.keep_one_of_each(table(spark, rows))
+    assert kept.columns == ["doc_id", "text", "lang", "tokens"]
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == sorted(
+        [(0, first), (0, first), (1, first), (2, second), (3, third)])
+
+
 def test_one_document_of_each_group_stays(spark):
     text = sentences(3, 40)
     kept = ngram_join.keep_one_of_each(table(spark, [(2, text), (1, text), (3, sentences(4, 40)), *ODD[:3]]))

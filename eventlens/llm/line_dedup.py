@@ -1,4 +1,8 @@
-"""Removal of passages that earlier texts already hold, by winnowing words.
+"""Removal of lines and passages that earlier texts already hold, by winnowing.
+
+A line of ``LINE_WORDS`` words or more that equals an earlier line is cut, whatever
+the space between its words.  Copies are often wrapped differently or changed in
+places, so longer runs of words are also found where no line matches.
 
 A passage is a run of ``PASSAGE_WORDS`` words, wherever lines begin or end.  One
 that stands at an earlier place of the corpus, by ``doc_id`` and then word, is
@@ -13,6 +17,7 @@ Neighbouring passages mostly share their anchor and form one span.
 2. Where a copy begins or ends, spans with the same anchor differ.  Equal
    passages have equal anchors, so only the passages of such spans are listed,
    one span of each kind, and again all but the first are cut.
+3. A line too short to hold a passage is a span with an anchor of its own.
 
 No pairs of documents are listed, so a passage in very many of them costs a few
 rows for each.
@@ -31,6 +36,7 @@ from eventlens.llm.arrow import list_column, map_batches
 from eventlens.session import read_table, stored
 
 GRAM_WORDS, PASSAGE_WORDS = 25, 50
+LINE_WORDS = 10
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,8 +64,23 @@ def spans(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return first, end, wordhash.runs(hashes, first, end).view(np.int64), grams[anchor[first]].view(np.int64)
 
 
+def lines(hashes: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The same of each line that is long enough to count but holds no passage;
+    ``line`` numbers the line of each word."""
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    end = np.append(first[1:], len(hashes))[:len(first)]
+    some = (end - first >= LINE_WORDS) & (end - first < PASSAGE_WORDS)
+    found = wordhash.runs(hashes, first[some], end[some])
+    return first[some], end[some], found.view(np.int64), wordhash.mix(found).view(np.int64)
+
+
 def _span_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    columns = zip(*map(spans, _texts(batch)))
+    raw, bounds = wordhash.text_buffer(batch["text"])
+    starts, _, hashes = wordhash.words(raw, bounds, lower=False)
+    line = np.searchsorted(np.flatnonzero(raw == ord("\n")), starts)
+    rows = wordhash.row_bounds(starts, bounds)
+    columns = zip(*(map(np.concatenate, zip(spans(hashes[a:b]), lines(hashes[a:b], line[a:b])))
+                    for a, b in zip(rows[:-1], rows[1:])))
     return pa.record_batch([batch["key"], *(list_column(c, pa.int64()) for c in columns)],
                            names=["key", "at", "end", "hash", "anchor"])
 
@@ -99,7 +120,7 @@ def _later(places: DataFrame) -> DataFrame:
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
-    """(key, at, end): for each document with later copies of passages, the
+    """(key, at, end): for each document with later copies of lines or passages, the
     words that these take, as lists of first words and ends."""
     plain = _keyed(docs.select("doc_id", "text")).select("key", "text").filter("key is not null")
     every = stored(map_batches(plain, _span_rows, f"key {_KEY}, at array<long>, end array<long>, "
@@ -166,7 +187,7 @@ def _without(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the later copies of passages cut out of ``text``, and
+    """``docs`` with the later copies of lines and passages cut out of ``text``, and
     ``n_removed``, the number of lines cut, whole or in part.
 
     A document that is one whole copy keeps an empty text.  Null and empty

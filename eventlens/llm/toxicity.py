@@ -143,7 +143,8 @@ class ToxicityModel:
 
     def __init__(self, docs: DataFrame, labels: DataFrame, trees: int = 20, depth: int = 3):
         sample = stored(training_documents(docs, labels, "toxic").select("doc_id", "text", "label"), "toxicity-sample")
-        self.lexicon = learn_lexicon(sample)
+        # The calibration fold must be as new to the lexicon as the texts scored later.
+        self.lexicon = learn_lexicon(sample.filter(~calibration_fold()))
         self.vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
         known = stored(self.vector.transform(features(sample, self.lexicon))
                        .select("label", "features", calibration_fold().alias("other")), "toxicity-features")

@@ -188,6 +188,15 @@ def test_a_name_seen_once_with_an_entity_is_replaced(spark):
     assert all(got[i] == t for i, t in rows if i not in (100, 102, 103))
 
 
+def test_repeated_lines_go_without_their_surroundings(spark):
+    line, short, own = sentences(41, 30), sentences(42, 9), [sentences(k + 50, 12) for k in range(4)]
+    rows = [(1, f"{own[0]}\n{line}\n{short}"), (2, f"{own[1]}\n  {line.replace(' ', '  ')}\r\n{short}\n{own[2]}"),
+            (3, line), (4, f"{own[3]} {line}"), (5, f"{sentences(60, 10)}\n{sentences(60, 10)}")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"{own[1]}\n{short}\n{own[2]}", 1), 3: ("", 1), 4: (rows[3][1], 0),
+                   5: (sentences(60, 10), 1)}
+
+
 def without_repeats(rows):
     """The words left of each text when every repeated run of 50 is looked up."""
     seen, left = set(), {}

@@ -25,13 +25,19 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold; whole copies go."""
+    """Documents without the lines and passages that earlier ones hold.
+
+    A document that lost some must still have the words that the quality limits
+    ask for, so copies do not live on as remnants.  Repeated rows, null texts and
+    rows without ``doc_id`` are kept here.
+    """
     cut = line_dedup.remove_repeated_lines(docs)
-    return _with_lengths(cut.filter((F.col("n_removed") == 0) | (F.col("text") != "")).select(docs.columns))
+    enough = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= quality_rules.MIN_WORDS
+    return _with_lengths(cut.filter((F.col("n_removed") == 0) | enough).select(docs.columns))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one of repeated rows."""
     return ngram_join.keep_one_of_each(docs)
 
 

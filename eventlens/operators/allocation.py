@@ -7,7 +7,8 @@ gives the same split.  A budget is valid when ``people >= 1`` and
 
 The sequential splits fold over a budget's positions with ``F.aggregate``
 inside one row, so memory per task is bounded by the recipients of one
-budget, never by the table.
+budget, never by the table.  Appending to an array copies it, so the amounts are
+gathered in blocks and a budget with a million recipients stays cheap.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import TWO_POW_32, int_div, md5_draw
 
 
+FOLD_BLOCK = 100
+
+
 def draw(seed: int, budget_id: Column, position: Column) -> Column:
     return md5_draw(F.concat(F.lit(f"{seed}:"), budget_id.cast("string"), F.lit(":"),
                              position.cast("string")))
@@ -45,27 +49,38 @@ def split_proportional(budgets: DataFrame, seed: int = 42) -> DataFrame:
                          share.cast("double").alias("share_cents"))
 
 
+def _paid_in_turn(first: Column, last: Column, rest: Column, amount) -> Column:
+    """Pay positions ``first`` to ``last`` one after another: ``amount(rest, position)``
+    of what is left.  A struct of the final ``rest`` and the ``amounts``."""
+    def pay(acc, k):
+        cents = amount(acc["rest"], k)
+        return F.struct((acc["rest"] - cents).alias("rest"), F.array_append(acc["amounts"], cents).alias("amounts"))
+
+    def pay_block(acc, start):
+        return F.aggregate(F.sequence(start, F.least(start + (FOLD_BLOCK - 1), last)),
+                           F.struct(acc["rest"].alias("rest"), F.array().cast("array<long>").alias("amounts")), pay,
+                           lambda done: F.struct(done["rest"].alias("rest"),
+                                                 F.array_append(acc["blocks"], done["amounts"]).alias("blocks")))
+
+    starts = F.when(last >= first, F.sequence(first, last, F.lit(FOLD_BLOCK).cast("long"))) \
+        .otherwise(F.array().cast("array<long>"))
+    return F.aggregate(starts, F.struct(rest.cast("long").alias("rest"), F.array().cast("array<array<long>>").alias("blocks")),
+                       pay_block, lambda done: F.struct(done["rest"].alias("rest"),
+                                                        F.flatten(done["blocks"]).alias("amounts")))
+
+
 def split_double_mean(budgets: DataFrame, seed: int = 42) -> DataFrame:
     """Whole-cent split: each draw is uniform on 1 .. 2*(rest div left) - 1 and
     the last recipient takes the rest."""
-    valid = budgets.filter(valid_budget())
-    init = F.struct(F.col("total_cents").cast("long").alias("rest"),
-                    F.col("people").cast("long").alias("left"),
-                    F.array().cast("array<long>").alias("amounts"))
-
-    def step(acc, p):
-        m = int_div(acc["rest"], acc["left"]) * 2 - 1
-        amount = F.pmod(draw(seed, F.col("budget_id"), p), m) + 1
-        return F.struct((acc["rest"] - amount).alias("rest"), (acc["left"] - 1).alias("left"),
-                        F.array_append(acc["amounts"], amount).alias("amounts"))
-
-    positions = F.when(F.col("people") > 1, F.sequence(F.lit(1), F.col("people") - 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    folded = valid.select("budget_id", F.aggregate(positions, init, step).alias("acc"))
-    amounts = F.array_append(F.col("acc.amounts"), F.col("acc.rest"))
-    return (folded.select("budget_id", F.posexplode(amounts).alias("pos", "amount_cents"))
-            .select("budget_id", (F.col("pos") + 1).cast("int").alias("position"),
-                    F.col("amount_cents").cast("long")))
+    people = F.col("people").cast("long")
+
+    def amount(rest, k):
+        return F.pmod(draw(seed, F.col("budget_id"), k), int_div(rest, people - k + 1) * 2 - 1) + 1
+
+    paid = _paid_in_turn(F.lit(1).cast("long"), people - 1, F.col("total_cents"), amount)
+    folded = budgets.filter(valid_budget()).select("budget_id", paid.alias("acc"))
+    return (folded.select("budget_id", F.posexplode(F.array_append("acc.amounts", F.col("acc.rest"))).alias("pos", "amount_cents"))
+            .select("budget_id", (F.col("pos") + 1).cast("int").alias("position"), "amount_cents"))
 
 
 def payout_amounts(budgets: DataFrame, paid_counts: DataFrame, seed: int = 42) -> DataFrame:
@@ -88,23 +103,19 @@ def payout_amounts_from(budgets: DataFrame, progress: DataFrame, seed: int = 42)
     total) and ``paid`` (claims to pay now).  Returns ``budget_id, claim_rank,
     amount_cents`` for ranks ``paid_before + 1 .. paid_before + paid``."""
     b = budgets.filter(valid_budget()).join(progress, "budget_id")
-    init = F.struct(F.coalesce(F.col("rest_before"), F.col("total_cents")).cast("long").alias("rest"),
-                    F.array().cast("array<long>").alias("amounts"))
 
-    def step(acc, k):
+    def amount(rest, k):
         left = F.col("people").cast("long") - k + 1
         d = draw(seed, F.col("budget_id"), k).cast("decimal(38,0)")
-        raw = int_div(d * F.lit(2).cast("decimal(38,0)") * acc["rest"].cast("decimal(38,0)"),
+        raw = int_div(d * F.lit(2).cast("decimal(38,0)") * rest.cast("decimal(38,0)"),
                       (left * F.lit(TWO_POW_32)).cast("decimal(38,0)")).cast("long")
-        bounded = F.least(F.greatest(raw, F.lit(1).cast("long")), acc["rest"] - (left - 1))
-        amount = F.when(left == 1, acc["rest"]).otherwise(bounded)
-        return F.struct((acc["rest"] - amount).alias("rest"),
-                        F.array_append(acc["amounts"], amount).alias("amounts"))
-
-    first = F.col("paid_before").cast("long") + 1
-    last = F.col("paid_before").cast("long") + F.col("paid").cast("long")
-    ks = F.when(F.col("paid") > 0, F.sequence(first, last)).otherwise(F.array().cast("array<long>"))
-    folded = b.select("budget_id", "paid_before", F.aggregate(ks, init, step).alias("acc"))
+        bounded = F.least(F.greatest(raw, F.lit(1).cast("long")), rest - (left - 1))
+        return F.when(left == 1, rest).otherwise(bounded)
+
+    before = F.col("paid_before").cast("long")
+    paid = _paid_in_turn(before + 1, before + F.col("paid").cast("long"),
+                         F.coalesce(F.col("rest_before"), F.col("total_cents")), amount)
+    folded = b.select("budget_id", "paid_before", paid.alias("acc"))
     return (folded.select("budget_id", "paid_before", F.posexplode("acc.amounts").alias("pos", "amount_cents"))
             .select("budget_id", (F.col("paid_before") + F.col("pos") + 1).cast("int").alias("claim_rank"),
                     "amount_cents"))

@@ -12,6 +12,9 @@ time) and work in two levels:
   one.
 
 Tasks are bounded by the slice size, not by the key size.
+
+Without keys there is one table of slices for all rows.  It is itself cut into blocks
+of slices and treated the same way, so slices can be short.
 """
 
 from __future__ import annotations
@@ -19,9 +22,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import col_of
+from eventlens.functions.columns import col_of, floor_div
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+SLICES_PER_BLOCK = 3_600
+
+
+def _both(agg: str, a: Column, b: Column) -> Column:
+    """The aggregate of two parts, each null when it has no values."""
+    if agg == "sum":
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    return F.greatest(a, b) if agg == "max" else F.least(a, b)
+
+
+def _before_each(totals: DataFrame, keys: list, order: str, aggs: list, value: str, out: str) -> DataFrame:
+    """Add ``out<i>``: the aggregate of ``value<i>`` over the earlier rows of a small table."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("*", *[_AGGS[a](f"{value}{i}").over(earlier).alias(f"{out}{i}") for i, a in enumerate(aggs)])
+
+
+def _before_each_slice(totals: DataFrame, aggs: list) -> DataFrame:
+    """The same for slices of the whole table, block by block."""
+    blocks = totals.withColumn("__b", floor_div("__s", SLICES_PER_BLOCK))
+    per_block = blocks.groupBy("__b").agg(*[_AGGS[a](f"__st{i}").alias(f"__bt{i}") for i, a in enumerate(aggs)])
+    inside = _before_each(blocks, ["__b"], "__s", aggs, "__st", "__in")
+    joined = inside.join(_before_each(per_block, [], "__b", aggs, "__bt", "__out"), "__b")
+    return joined.select("__s", *[_both(a, F.col(f"__out{i}"), F.col(f"__in{i}")).alias(f"__prior{i}")
+                                  for i, a in enumerate(aggs)])
 
 
 def _join_slices(rows: DataFrame, per_slice: DataFrame, cols: list) -> DataFrame:
@@ -53,23 +80,15 @@ def running_aggs(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
         t = t.withColumn(f"__v{i}", col_of(value))
     part = list(keys) + ["__s"]
     totals = t.groupBy(*part).agg(*[_AGGS[a](f"__v{i}").alias(f"__st{i}") for i, (_, _, a) in enumerate(specs)])
-    before_w = Window.partitionBy(*keys).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1) \
-        if keys else Window.orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*part, *[_AGGS[a](f"__st{i}").over(before_w).alias(f"__prior{i}")
-                                   for i, (_, _, a) in enumerate(specs)])
+    aggs = [a for _, _, a in specs]
+    prior = (_before_each(totals, keys, "__s", aggs, "__st", "__prior") if keys else _before_each_slice(totals, aggs)) \
+        .select(*part, *[f"__prior{i}" for i in range(len(specs))])
     upper = 0 if include_current else -1
     within_w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
     for i, (_, _, a) in enumerate(specs):
         t = t.withColumn(f"__within{i}", _AGGS[a](f"__v{i}").over(within_w))
     joined = _join_slices(t, prior, part)
     for i, (out, _, a) in enumerate(specs):
-        p, w = F.col(f"__prior{i}"), F.col(f"__within{i}")
-        if a == "sum":
-            result = F.coalesce(p, F.lit(0)) + F.coalesce(w, F.lit(0))
-        elif a == "max":
-            result = F.greatest(p, w)
-        else:
-            result = F.least(p, w)
-        joined = joined.withColumn(out, result)
+        joined = joined.withColumn(out, _both(a, F.col(f"__prior{i}"), F.col(f"__within{i}")))
     scratch = ["__s"] + [f"__{n}{i}" for i in range(len(specs)) for n in ("v", "prior", "within")]
     return joined.drop(*scratch)

@@ -254,7 +254,7 @@ def sequence_numbers(spark: SparkSession, folder: str, order_cols=("arrival_ts",
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         start = _scalar(state, batch_id) or 0
-        numbered = running_agg(batch, [], keyed.arrival_slice(order_cols[0]), list(order_cols),
+        numbered = running_agg(batch, [], keyed.arrival_slice(order_cols[0], 1_000), list(order_cols),
                                F.lit(1).cast("long"), "__n")
         write_output(numbered.select((F.col("__n") - 1 + F.lit(start)).alias("position"), *order_cols),
                      f"{folder}/out", batch_id)

@@ -3,13 +3,14 @@ calendars and lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import date_key, floor_div, month_key, ts_to_ms, utc_date_of_ts
 from eventlens.operators import allocation
 from eventlens.operators.ordered import running_agg
 from eventlens.operators.laws import write_checked
+from eventlens.operators.tables import check_summary
 from eventlens.session import read_table, run_folder, stored
 
 DAY_MS = 86_400_000
@@ -149,18 +150,25 @@ FROM claims c LEFT JOIN budgets b USING (budget_id)
 """
 
 
-def ledger(budgets: DataFrame, claims: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Every valid budget funded and every claim paid as a movement on a user's
-    account, with the running balance.  An account with very many movements
-    is summed day by day."""
+def movements(budgets: DataFrame, claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Every valid budget funded and every claim paid as a movement on a user's account."""
     funded = budgets.filter(allocation.valid_budget()).select(
         F.col("owner_id").alias("user_id"), F.col("created_at").alias("moved_at"), F.lit("funded").alias("kind"),
         F.col("budget_id").alias("ref_id"), (-F.col("total_cents")).cast("long").alias("amount_cents"))
-    won = (claims.dropDuplicates(["claim_id"]).select("claim_id", "user_id", "claimed_at")
-           .join(payouts.filter("status = 'paid'").select("claim_id", "amount_cents"), "claim_id")
-           .select("user_id", F.col("claimed_at").alias("moved_at"), F.lit("won").alias("kind"),
-                   F.col("claim_id").alias("ref_id"), "amount_cents"))
-    return running_agg(funded.unionByName(won), ["user_id"], floor_div(ts_to_ms("moved_at"), DAY_MS),
+    return funded.unionByName(_paid_claims(claims, payouts).select(
+        "user_id", F.col("claimed_at").alias("moved_at"), F.lit("won").alias("kind"),
+        F.col("claim_id").alias("ref_id"), "amount_cents"))
+
+
+def _paid_claims(claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    return (claims.dropDuplicates(["claim_id"]).select("claim_id", "user_id", "claimed_at")
+            .join(payouts.filter("status = 'paid'").select("claim_id", "amount_cents"), "claim_id"))
+
+
+def ledger(budgets: DataFrame, claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """The movements with each account's running balance.  An account with very many
+    movements is summed day by day."""
+    return running_agg(movements(budgets, claims, payouts), ["user_id"], floor_div(ts_to_ms("moved_at"), DAY_MS),
                        ["moved_at", "kind", "ref_id"], F.col("amount_cents"), "balance_cents")
 
 
@@ -180,3 +188,98 @@ def user_prize_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     payouts = stored(claim_payouts(spark, tables_dir), "payouts")
     return write_checked(ledger(budgets, claims, payouts), run_folder(spark, "user_prize_ledger"),
                          [ledger_balances(budgets, payouts)])
+
+
+def exposure(moves: DataFrame) -> DataFrame:
+    """Per UTC day, the prize money funded, paid out and still owed, and the most owed at
+    any moment of it.  Days without movements are included."""
+    funded, paid = (F.sum(F.when(F.col("kind") == kind, sign * F.col("amount_cents")).otherwise(0))
+                    for kind, sign in (("funded", -1), ("won", 1)))
+    moments = moves.groupBy("moved_at").agg(funded.alias("funded"), paid.alias("paid"))
+    owed = running_agg(moments, [], floor_div(ts_to_ms("moved_at"), 60_000), ["moved_at"],
+                       F.col("funded") - F.col("paid"), "owed")
+    per_day = owed.groupBy(utc_date_of_ts("moved_at").alias("day")).agg(
+        F.sum("funded").alias("funded"), F.sum("paid").alias("paid"), F.max("owed").alias("most"))
+    days = per_day.agg(F.min("day").alias("a"), F.max("day").alias("b")).filter("a is not null") \
+        .select(F.explode(F.sequence("a", "b")).alias("day"))
+    # One row for each day of the calendar, so a single running sum is enough.
+    upto = F.sum(F.coalesce(F.col("funded") - F.col("paid"), F.lit(0))).over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    funded, paid = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("funded", "paid"))
+    return (days.join(per_day, "day", "left").withColumn("closing_cents", upto)
+            .select("day", (F.col("closing_cents") - funded + paid).alias("opening_cents"), funded.alias("funded_cents"),
+                    paid.alias("paid_cents"), "closing_cents", "most")
+            .select("*", F.greatest("opening_cents", "most").alias("peak_cents")).drop("most"))
+
+
+def daily_prize_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the prize budgets owe, day by day: how much money must be at hand."""
+    budgets, claims = (read_table(spark, tables_dir, name) for name in ("budgets", "claims"))
+    return exposure(movements(budgets, claims, claim_payouts(spark, tables_dir)))
+
+
+# Over the tables and the view ``payouts``, the result of claim_payouts.
+DAILY_PRIZE_EXPOSURE_SQL = """
+WITH m AS (SELECT created_at AS moved, total_cents::HUGEINT AS f, 0::HUGEINT AS p FROM budgets
+           WHERE people >= 1 AND total_cents >= people
+           UNION ALL
+           SELECT claimed_at, 0, amount_cents FROM payouts
+           JOIN (SELECT DISTINCT ON (claim_id) claim_id, claimed_at FROM claims) USING (claim_id) WHERE status = 'paid'),
+o AS (SELECT *, sum(f - p) OVER (ORDER BY moved) AS owed FROM m),
+d AS (SELECT unnest(generate_series(min(moved)::DATE, max(moved)::DATE, INTERVAL 1 DAY))::DATE AS day FROM m),
+g AS (SELECT day, coalesce(sum(f), 0) AS f, coalesce(sum(p), 0) AS p, max(owed) AS most FROM d LEFT JOIN o ON moved::DATE = day GROUP BY day),
+c AS (SELECT *, sum(f - p) OVER (ORDER BY day) AS closing FROM g)
+SELECT day, (closing - f + p)::BIGINT AS opening_cents, f::BIGINT AS funded_cents, p::BIGINT AS paid_cents,
+       closing::BIGINT AS closing_cents, greatest(closing - f + p, most)::BIGINT AS peak_cents
+FROM c
+"""
+
+
+def released_prizes(paid: DataFrame, checks: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``paid`` claims with their user's latest check before them and whether the prize may go.
+
+    A prize goes if that check succeeded and all of its results are 'pass'.  An older check
+    never stands in for the latest one.  Claims and checks of a user are taken in
+    order day by day, so no pairs are listed.
+    """
+    check = F.struct(F.col("created_at").alias("checked_at"), "request_id")
+    events = checks.select("user_id", F.col("created_at").alias("at"), F.lit(0).alias("claims"), check.alias("check")) \
+        .unionByName(paid.select("user_id", F.col("claimed_at").alias("at"), F.lit(1).alias("claims"),
+                                 "claim_id", "amount_cents"), allowMissingColumns=True)
+    # Of one instant, checks come before claims.
+    latest = running_agg(events, ["user_id"], floor_div(ts_to_ms("at"), DAY_MS), ["at", "claims"],
+                         F.col("check"), "latest", agg="max").filter("claims = 1")
+    passed = F.forall("results", lambda r: F.lower(F.trim(r)) == "pass") & (F.size("results") > 0)
+    return (latest.select("claim_id", "user_id", "amount_cents", "latest.request_id", "latest.checked_at")
+            .join(check_summary(tasks), "request_id", "left")
+            .select("claim_id", "user_id", "amount_cents", "request_id", "checked_at", F.col("status").alias("check_status"),
+                    F.coalesce((F.col("status") == "success") & passed, F.lit(False)).alias("release")))
+
+
+def prize_release_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decides for every paid claim whether the prize is sent.  Writes the send list and the
+    held claims as tables of their own and returns both."""
+    claims, checks, tasks = (read_table(spark, tables_dir, name) for name in ("claims", "check_requests", "check_tasks"))
+    paid = _paid_claims(claims, claim_payouts(spark, tables_dir))
+    folder = run_folder(spark, "prize_release_screen")
+    decided = stored(released_prizes(paid, checks, tasks), "prize-decisions")
+    decided.filter("release").write.parquet(f"{folder}/send")
+    decided.filter("not release").write.parquet(f"{folder}/held")
+    return spark.read.schema(decided.schema).parquet(f"{folder}/send", f"{folder}/held")
+
+
+# Over the tables and the view ``payouts``, the result of claim_payouts.
+PRIZE_RELEASE_SCREEN_SQL = """
+WITH c AS (SELECT DISTINCT ON (claim_id) claim_id, user_id, claimed_at FROM claims),
+p AS (SELECT claim_id, user_id, claimed_at, amount_cents FROM payouts JOIN c USING (claim_id) WHERE status = 'paid'),
+q AS (SELECT claim_id, max(row(created_at, request_id)) AS last FROM p JOIN check_requests r
+      ON r.user_id = p.user_id AND r.created_at <= p.claimed_at GROUP BY claim_id),
+t AS (SELECT request_id, bool_or(elapsed_ms IS NULL OR elapsed_ms > 3000) AS late, bool_or(coalesce(failed, true)) AS failed,
+             count(result) AS results, count(*) FILTER (WHERE lower(trim(result)) = 'pass') AS passed
+      FROM check_tasks GROUP BY request_id),
+l AS (SELECT p.*, last[2] AS request_id, last[1] AS checked_at FROM p LEFT JOIN q USING (claim_id))
+SELECT claim_id, user_id, amount_cents, request_id, checked_at,
+       CASE WHEN late THEN 'timeout' WHEN failed THEN 'error' WHEN NOT failed THEN 'success' END AS check_status,
+       coalesce(NOT late AND NOT failed AND results > 0 AND results = passed, false) AS release
+FROM l LEFT JOIN t USING (request_id)
+"""

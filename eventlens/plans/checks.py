@@ -3,7 +3,7 @@ outcomes and per-scene health."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_date_of_ts
@@ -86,3 +86,40 @@ def approx_distinct_users_per_scene(spark: SparkSession, tables_dir: str) -> Dat
     req = read_table(spark, tables_dir, "check_requests")
     return (req.groupBy("scene", utc_date_of_ts("created_at").alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("double").alias("distinct_users")))
+
+
+def check_system_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per check system and day of the request: tasks, the share that failed, and the
+    exact median and 95th percentile of the time that finished tasks took.  Tasks
+    of unknown requests have no day.
+
+    The percentiles come from a count per distinct time, so a busy system is
+    never gathered as single tasks.
+    """
+    day = read_table(spark, tables_dir, "check_requests").select("request_id", utc_date_of_ts("created_at").alias("day"))
+    tasks = (read_table(spark, tables_dir, "check_tasks").join(day, "request_id", "left")
+             .groupBy("check_system", "day", "elapsed_ms")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("failed", F.lit(True))).alias("failed")))
+    group = Window.partitionBy("check_system", "day")
+    finished = F.when(F.col("elapsed_ms").isNotNull(), F.col("n"))
+    ranked = (tasks.withColumn("all", F.sum(finished).over(group))
+              .withColumn("upto", F.sum(finished).over(group.orderBy("elapsed_ms"))))
+
+    def percentile(p: int):
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * p, F.col("elapsed_ms")))
+
+    return ranked.groupBy("check_system", "day").agg(
+        F.sum("n").alias("tasks"), (F.sum("failed") / F.sum("n")).alias("failure_share"),
+        percentile(50).alias("p50_elapsed_ms"), percentile(95).alias("p95_elapsed_ms"))
+
+
+CHECK_SYSTEM_LATENCY_SQL = """
+WITH t AS (SELECT t.check_system, q.created_at::DATE AS day, t.elapsed_ms, coalesce(t.failed, true) AS failed
+           FROM check_tasks t LEFT JOIN check_requests q USING (request_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY check_system, day ORDER BY elapsed_ms NULLS LAST) AS k,
+             count(elapsed_ms) OVER (PARTITION BY check_system, day) AS n FROM t)
+SELECT check_system, day, count(*) AS tasks, count(*) FILTER (WHERE failed) / count(*) AS failure_share,
+       min(elapsed_ms) FILTER (WHERE k * 100 >= n * 50) AS p50_elapsed_ms,
+       min(elapsed_ms) FILTER (WHERE k * 100 >= n * 95) AS p95_elapsed_ms
+FROM r GROUP BY ALL
+"""

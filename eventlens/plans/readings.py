@@ -6,12 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import date_key, month_key, utc_date_of_ms, utc_date_of_ts
+from eventlens.functions.columns import (MS_PER_DAY, date_key, floor_div, floor_to, month_key, ms_to_ts,
+                                         utc_date_of_ms, utc_date_of_ts)
 from eventlens.operators import event_time as et
 from eventlens.operators import keyed, windows
+from eventlens.operators.ordered import running_agg
 from eventlens.session import read_table, run_folder
 
 WINDOW_MS = 60_000
+HOUR_MS = 3_600_000
 DELAY_MS = 20_000
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
@@ -416,8 +419,6 @@ def session_value_stats(spark: SparkSession, tables_dir: str, gap_ms: int = 60_0
     Sessions are numbered by the two-level running count of session starts,
     then a plain grouped aggregate over (key, session) does the statistics.
     """
-    from eventlens.functions.columns import floor_div
-    from eventlens.operators.ordered import running_agg
     rows = _readings(spark, tables_dir).filter(F.col("key").isNotNull())
     instants = rows.groupBy("key", F.col("event_ms").alias("t")).agg(F.count(F.lit(1)).alias("n"))
     sl = floor_div(F.col("t"), keyed.EVENT_SLICE_MS)
@@ -453,7 +454,6 @@ def gateway_watermark_lag(spark: SparkSession, tables_dir: str, accuracy: int =
     A row trailing by more than the watermark delay is late by the event
     rule, so this sizes the delay per source.  Percentiles come from
     mergeable sketches, so a busy gateway is not one task."""
-    from eventlens.functions.columns import floor_to
     rows = et.with_bounded_watermark(_readings(spark, tables_dir), delay_ms=-1, out="prefix_max_ms")
     trail = F.greatest(F.col("prefix_max_ms") - F.col("event_ms"), F.lit(0))
     hour = floor_to(F.unix_millis("arrival_ts"), 3_600_000)
@@ -490,3 +490,59 @@ b AS (SELECT *, count(*) OVER w AS n, sum(v) OVER w AS s, sum(v * v) OVER w AS q
 SELECT seq, key, event_ms, v::INT AS value, n AS baseline_count, s::DOUBLE / n AS baseline_mean
 FROM b WHERE n >= 10 AND (n * v - s) * (n * v - s) > 9 * (n * q - s * s)
 """
+
+
+def late_rows_by_key_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that arrived after their window had closed, per key and event hour:
+    shows which sources lag."""
+    late = labelled_readings(spark, tables_dir).filter("late_window")
+    return (late.groupBy("key", ms_to_ts(floor_to("event_ms", HOUR_MS)).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("late_rows")))
+
+
+LATE_ROWS_BY_KEY_HOUR_SQL = """
+WITH w AS (
+  SELECT key, event_ms,
+         max(event_ms) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20001 AS wm
+  FROM readings)
+SELECT key, to_timestamp(0) + to_microseconds((event_ms - (event_ms % 3600000 + 3600000) % 3600000) * 1000) AS hour_start,
+       count(*) AS late_rows
+FROM w WHERE event_ms - (event_ms % 60000 + 60000) % 60000 + 59999 <= wm
+GROUP BY ALL
+"""
+
+
+def time_weighted_daily_means(spark: SparkSession, tables_dir: str, longest_ms: int = MS_PER_DAY) -> DataFrame:
+    """Per key and UTC day, the mean value weighted by how long each reading held.
+
+    A reading holds until the key's next one, for ``longest_ms`` at most, so a
+    burst of readings counts no more than the time it took.  Where a key has several
+    readings of one instant, the one with the largest ``seq`` counts.
+    """
+    held = (_readings(spark, tables_dir).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+            .groupBy("key", "event_ms").agg(F.max_by("value", "seq").cast("long").alias("value")))
+    # From the latest back: the smallest instant seen so far is the next one.
+    held = running_agg(held, ["key"], -floor_div("event_ms", HOUR_MS), [F.col("event_ms").desc()],
+                       F.col("event_ms"), "next_ms", agg="min", include_current=False)
+    end = F.least("next_ms", F.col("event_ms") + longest_ms)
+    days = (held.withColumn("end_ms", end)
+            .withColumn("day_no", F.explode(F.sequence(floor_div("event_ms", MS_PER_DAY),
+                                                       floor_div(F.col("end_ms") - 1, MS_PER_DAY)))))
+    begins = F.col("day_no") * MS_PER_DAY
+    ms = F.least("end_ms", begins + MS_PER_DAY) - F.greatest("event_ms", begins)
+    return (days.groupBy("key", "day_no").agg(F.sum(ms).alias("covered_ms"), F.sum(F.col("value") * ms).alias("weighted"))
+            .select("key", F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"), "covered_ms",
+                    (F.col("weighted") / F.col("covered_ms")).alias("mean_value")))
+
+
+TIME_WEIGHTED_DAILY_MEANS_SQL = """
+WITH r AS (SELECT key, event_ms AS a, arg_max(value, seq) AS v FROM readings
+           WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, least(coalesce(lead(a) OVER (PARTITION BY key ORDER BY a), a + 86400000), a + 86400000) AS b,
+             (a - (a % 86400000 + 86400000) % 86400000) AS d FROM r),
+p AS (SELECT key, v, d, least(b, d + 86400000) - a AS ms FROM s
+      UNION ALL SELECT key, v, d + 86400000, b - d - 86400000 FROM s WHERE b > d + 86400000)
+SELECT key, DATE '1970-01-01' + (d // 86400000)::INT AS day, sum(ms)::BIGINT AS covered_ms,
+       sum(v::HUGEINT * ms)::DOUBLE / sum(ms) AS mean_value
+FROM p GROUP BY ALL
+"""

@@ -50,3 +50,29 @@ def request_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = read_table(spark, tables_dir, "requests").dropDuplicates(["request_id"])
     return (screen(reqs).groupBy(utc_date_of_ts("received_at").alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("requests")))
+
+
+def traffic(served: DataFrame) -> DataFrame:
+    """Per directory, the requests and distinct clients in it and below it.
+
+    ``served`` has ``decoded`` paths and ``client``.  Requests are first counted per
+    directory and client, so the root directory costs a row for each client of a
+    directory and not one for each request.
+    """
+    own = (served.groupBy(F.regexp_extract("decoded", "(?s)^(.*/)", 1).alias("own"), "client")
+           .agg(F.count(F.lit(1)).alias("n")).filter("own != ''"))
+    parts = F.split("own", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
+                        lambda k: F.concat(F.array_join(F.slice(parts, 1, k), "/"), F.lit("/")))
+    per_client = (own.select("client", "n", "own", F.explode(above).alias("directory"))
+                  .groupBy("directory", "client")
+                  .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("own") == F.col("directory"), F.col("n"))).alias("own")))
+    return per_client.groupBy("directory").agg(
+        F.sum("n").alias("requests"), F.coalesce(F.sum("own"), F.lit(0)).cast("long").alias("own_requests"),
+        F.count("client").alias("clients"))
+
+
+def directory_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests served and distinct clients of every directory, subdirectories included."""
+    reqs = read_table(spark, tables_dir, "requests").dropDuplicates(["request_id"])
+    return traffic(screen(reqs).filter("status = 200"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.columns import floor_div
 from eventlens.operators.components import connected_components
+from eventlens.operators.ordered import running_aggs
 from eventlens.operators.tables import conform, versioned_merge
 from eventlens.session import read_table, run_folder, stored
 
@@ -183,3 +185,62 @@ def linked_groups(teams: DataFrame) -> DataFrame:
 def linked_team_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circles of teams that play together."""
     return linked_groups(read_table(spark, tables_dir, "teams"))
+
+
+SEQ_SLICE = 100_000
+_FIRST = -(1 << 63)
+
+
+def version_history(teams: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each team when all of its changes are applied in order.
+
+    Version 0 is the present row of ``teams``.  A change keeps the name and
+    ``ext_info`` that it leaves null, and adds members.  Changes of unknown teams give
+    nothing.  A team with very many changes is taken slice by slice.
+    """
+    known = changes.dropDuplicates(["change_seq"]).join(teams, "team_id", "left_semi")
+    versions = teams.select(
+        "team_id", F.lit(None).cast("long").alias("change_seq"), "name", "ext_info", "members",
+        F.col("modified_at").alias("valid_from")).unionByName(known.select(
+            "team_id", "change_seq", "name", "ext_info", F.col("add_members").alias("members"),
+            F.col("submitted_at").alias("valid_from"))).withColumn("__at", F.coalesce("change_seq", F.lit(_FIRST)))
+    # A member counts from the first version that names it.
+    joined = (versions.select("team_id", "__at", F.explode("members").alias("member")).filter("member is not null")
+              .groupBy("team_id", "member").agg(F.min("__at").alias("__at"))
+              .groupBy("team_id", "__at").agg(F.count(F.lit(1)).alias("__new")))
+
+    def latest(column: str):
+        return F.when(F.col(column).isNotNull(), F.struct("__at", column))
+
+    slices = F.coalesce(floor_div("change_seq", SEQ_SLICE), F.lit(_FIRST))
+    numbered = running_aggs(
+        versions.drop("members").join(joined, ["team_id", "__at"], "left"), ["team_id"], slices, ["__at"],
+        [("__count", F.lit(1).cast("long"), "sum"), ("member_count", F.col("__new"), "sum"),
+         ("__name", latest("name"), "max"), ("__info", latest("ext_info"), "max")])
+    numbered = stored(numbered.select(
+        "team_id", (F.col("__count") - 1).alias("version"), "change_seq", F.col("__name")["name"].alias("name"),
+        F.col("__info")["ext_info"].alias("ext_info"), "member_count", "valid_from"), "team-versions")
+    following = numbered.select("team_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(following, ["team_id", "version"], "left")
+
+
+def team_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of all teams, with outdated changes retried and not rejected, written as a table."""
+    return stored(version_history(read_table(spark, tables_dir, "teams"), read_table(spark, tables_dir, "team_changes")),
+                  "team_version_history")
+
+
+TEAM_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT team_id, NULL::BIGINT AS change_seq, name, ext_info, members, modified_at AS since FROM teams
+           UNION ALL
+           SELECT team_id, change_seq, name, ext_info, add_members, submitted_at
+           FROM (SELECT DISTINCT ON (change_seq) * FROM team_changes) c SEMI JOIN teams USING (team_id)),
+m AS (SELECT team_id, coalesce(change_seq, -1000000000000) AS s, unnest(members) AS member FROM v),
+f AS (SELECT team_id, s, count(*) AS n
+      FROM (SELECT team_id, member, min(s) AS s FROM m WHERE member IS NOT NULL GROUP BY ALL) GROUP BY ALL)
+SELECT v.team_id, row_number() OVER w - 1 AS version, change_seq, last_value(name IGNORE NULLS) OVER w AS name,
+       last_value(ext_info IGNORE NULLS) OVER w AS ext_info, coalesce(sum(n) OVER w, 0)::BIGINT AS member_count,
+       since AS valid_from, lead(since) OVER w AS valid_to
+FROM v LEFT JOIN f ON f.team_id = v.team_id AND f.s = coalesce(change_seq, -1000000000000)
+WINDOW w AS (PARTITION BY v.team_id ORDER BY change_seq NULLS FIRST)
+"""

@@ -37,6 +37,8 @@ from eventlens.session import read_table, stored
 
 GRAM_WORDS, PASSAGE_WORDS = 25, 50
 LINE_WORDS = 10
+# Words looked at together: bounds the working arrays.
+GROUP_WORDS = 1 << 18
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,39 +51,77 @@ def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [hashes[a:b] for a, b in zip(rows[:-1], rows[1:])]
 
 
-def spans(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end, hash and anchor's hash of each span of a text."""
-    passages = len(hashes) - PASSAGE_WORDS + 1
-    if passages < 1:
+def _window_lows(grams: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours, from windows of doubling width."""
+    lows, have = grams, 1
+    while have < width:
+        step = min(have, width - have)
+        lows = np.minimum(lows[:-step], lows[step:])
+        have += step
+    return lows
+
+
+def spans(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and anchor's hash of each span; text i has the words
+    ``rows[i]`` to ``rows[i + 1]``."""
+    if len(hashes) < PASSAGE_WORDS:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none
+        return none, none, none.view(np.uint64)
     at = np.arange(len(hashes) - GRAM_WORDS + 1)
     grams = wordhash.runs(hashes, at, at + GRAM_WORDS)
-    within = np.lib.stride_tricks.sliding_window_view(grams, PASSAGE_WORDS - GRAM_WORDS + 1)
-    anchor = at[:passages] + within.argmin(axis=1)
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    end = np.append(first[1:], passages) + PASSAGE_WORDS - 1
-    return first, end, wordhash.runs(hashes, first, end).view(np.int64), grams[anchor[first]].view(np.int64)
-
-
-def lines(hashes: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The same of each line that is long enough to count but holds no passage;
-    ``line`` numbers the line of each word."""
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    end = np.append(first[1:], len(hashes))[:len(first)]
+    lows = _window_lows(grams, PASSAGE_WORDS - GRAM_WORDS + 1)
+    # The anchor is the leftmost smallest run: it changes with a smaller one, or once it is passed.
+    new = np.ones(len(lows) + 1, dtype=bool)
+    new[1:-1] = (lows[1:] != lows[:-1]) | (grams[:len(lows) - 1] == lows[:-1])
+    new[rows[:-1][rows[:-1] < len(new)]] = True
+    stop = np.repeat(rows[1:], np.diff(rows))[:len(lows)]
+    first = np.flatnonzero(new[:-1] & (at[:len(lows)] + PASSAGE_WORDS <= stop))
+    end = np.minimum(np.append(first[1:], len(hashes)) + PASSAGE_WORDS - 1, stop[first])
+    return first, end, lows[first]
+
+
+def lines(line: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each line that is long enough to count but holds no
+    passage; ``line`` numbers the line of each word."""
+    new = np.diff(line, prepend=-1) != 0
+    new[rows[:-1][rows[:-1] < len(line)]] = True
+    first = np.flatnonzero(new)
+    end = np.append(first[1:], len(line))[:len(first)]
     some = (end - first >= LINE_WORDS) & (end - first < PASSAGE_WORDS)
-    found = wordhash.runs(hashes, first[some], end[some])
-    return first[some], end[some], found.view(np.int64), wordhash.mix(found).view(np.int64)
+    return first[some], end[some]
+
+
+def _groups(rows: np.ndarray):
+    """Bounds of neighbouring texts with ``GROUP_WORDS`` words together, or of one longer text."""
+    a = 0
+    while a < len(rows) - 1:
+        b = max(a + 1, int(np.searchsorted(rows, rows[a] + GROUP_WORDS, "right")) - 1)
+        yield a, b
+        a = b
 
 
 def _span_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spans and lines of each text, many texts at a time."""
     raw, bounds = wordhash.text_buffer(batch["text"])
     starts, _, hashes = wordhash.words(raw, bounds, lower=False)
     line = np.searchsorted(np.flatnonzero(raw == ord("\n")), starts)
-    rows = wordhash.row_bounds(starts, bounds)
-    columns = zip(*(map(np.concatenate, zip(spans(hashes[a:b]), lines(hashes[a:b], line[a:b])))
-                    for a, b in zip(rows[:-1], rows[1:])))
-    return pa.record_batch([batch["key"], *(list_column(c, pa.int64()) for c in columns)],
+    every = wordhash.row_bounds(starts, bounds)
+    sizes, columns = [], []
+    for a, b in _groups(every):
+        rows, mine = every[a:b + 1] - every[a], slice(every[a], every[b])
+        first, end, anchor = spans(hashes[mine], rows)
+        line_first, line_end = lines(line[mine], rows)
+        at, end = np.concatenate([first, line_first]), np.concatenate([end, line_end])
+        found = wordhash.runs(hashes[mine], at, end)
+        anchor = np.concatenate([anchor, wordhash.mix(found[len(first):])])
+        order = np.argsort(at, kind="stable")
+        text = np.searchsorted(rows, at[order], "right") - 1
+        sizes.append(np.bincount(text, minlength=b - a))
+        columns.append((at[order] - rows[text], end[order] - rows[text], found[order].view(np.int64),
+                        anchor[order].view(np.int64)))
+    ends = pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32())
+    return pa.record_batch([batch["key"], *(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c), pa.int64()))
+                                            for c in zip(*columns))],
                            names=["key", "at", "end", "hash", "anchor"])
 
 
@@ -164,17 +204,21 @@ def _cut(text: str, starts: list[int], ends: list[int]) -> tuple[str, int]:
     np.add.at(gone, starts, 1)
     np.add.at(gone, ends, -1)
     gone = np.cumsum(gone) > 0
+    before, last = [0, *np.cumsum(gone).tolist()], len(gone)
     left, number, changed, some = [], 0, 0, False
     for line in text.split("\n"):
-        words = [m.span() for m in _WORD.finditer(line)]
-        mine = np.zeros(len(words), dtype=bool)
-        known = gone[number:number + len(words)]
-        mine[:len(known)] = known
-        number += len(words)
-        changed += bool(mine.any())
-        if not words or not mine.all():
-            left.append(_cut_line(line, words, mine) if mine.any() else line)
-            some = some or bool(words)
+        n = len(_WORD.findall(line))
+        lost = before[min(number + n, last)] - before[min(number, last)]
+        changed += lost > 0
+        if 0 < lost < n:
+            mine = np.zeros(n, dtype=bool)
+            known = gone[number:number + n]
+            mine[:len(known)] = known
+            line = _cut_line(line, [m.span() for m in _WORD.finditer(line)], mine)
+        if lost < n or not n:
+            left.append(line)
+            some = some or n > 0
+        number += n
     return "\n".join(left) if some else "", changed
 
 

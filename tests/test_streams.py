@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.operators.udx import TimedState
 from eventlens.plans import fares, readings, streams, user_functions, words
+from eventlens.plans.user_functions import Milestones
 from eventlens.streaming import steps
 from eventlens.streaming.feed import _move, replay
 from eventlens.streaming.state import FULL, BatchState
@@ -237,6 +240,41 @@ def test_milestones_and_pairs_of_two_streams(spark, sf001, odd):
         assert diff(streams.claim_check_window_join(spark, d), duck(d), streams.CLAIM_CHECK_WINDOW_JOIN_SQL) is None
 
 
+class _Map(dict):
+    """A state map in memory that counts its calls."""
+
+    calls = 0
+
+    def _call(name):
+        def call(self, *args):
+            _Map.calls += 1
+            return getattr(dict, name)(self, *args)
+        return call
+
+    getValue, updateValue, removeKey = _call("get"), _call("__setitem__"), _call("__delitem__")
+    values, iterator = _call("values"), _call("items")
+
+
+def test_many_budgets_share_few_state_calls():
+    hour, budgets = 3_600_000_000, 2_000
+    rows = [(b, b * 1000, 0, 0, 1) for b in range(budgets)]
+    # Each budget gets a claim before it exists, one twice, one by the same user after two hours and one too late.
+    for b in range(budgets):
+        rows += [(b, at, 10 * b + c, user, 6) for c, at, user in
+                 [(0, 0, 7), (1, hour, 8), (1, hour, 8), (2, 2 * hour, 8), (3, 200 * hour, 9)]]
+    frame = pd.DataFrame(rows, columns=Milestones.columns)
+    for share_rows in (2_000_000, 3_000):
+        process, timers, _Map.calls = Milestones(share_rows=share_rows), [], 0
+        state = TimedState({name: _Map() for name in process.maps}, timers.append)
+        for part in (frame[:5_000], frame[5_000:]):
+            assert list(process.on_rows(0, iter([part]), state)) == []
+        assert len(timers) == 3
+        got = [(b, h, claims, users) for b, h, _, claims, users in process.on_timer(0, 300 * 3_600_000, state)]
+        assert sorted(got) == [(b, h, *n) for b in range(budgets) for h, n in ((1, (2, 2)), (24, (3, 2)), (168, (3, 2)))]
+        assert list(process.on_timer(0, 301 * 3_600_000, state)) == []
+        assert not state.maps["claims"] and _Map.calls < 100
+
+
 def test_two_different_streams_join_by_window(spark, tmp_path):
     at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     tables = {"orders": ("key string, arrival_ts timestamp, item string",

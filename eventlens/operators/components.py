@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     the label of that label, so label paths halve and the rounds grow with the
     logarithm of a component's width.  Only minima are shuffled, so a node
     with very many edges costs each task one row.  Every round's labels are
-    stored, which keeps plans short.  Self-loops and repeated edges do no
+    stored, which keeps plans short, and joined by a shuffle: broadcasts would pass
+    them through the driver in every round.  Self-loops and repeated edges do no
     harm; an edge with a null end is left out.
     """
     pairs = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
@@ -24,13 +25,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
                     .agg(F.min("b").alias("m"))
                     .select("node", F.least("node", "m").alias("component")), "labels")
     while True:
-        near = (both.join(labels, both.b == labels.node)
+        near = (both.join(labels.hint("merge"), both.b == labels.node)
                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("m")))
-        lower = (labels.join(near, "node")
+        lower = (labels.join(near.hint("merge"), "node")
                  .select("node", F.col("component").alias("was"),
                          F.least("component", "m").alias("next")))
         roots = labels.select(F.col("node").alias("next"), F.col("component").alias("root"))
-        moved = stored(lower.join(roots, "next")
+        moved = stored(lower.join(roots.hint("merge"), "next")
                        .select("node", "was", F.least("next", "root").alias("component")), "labels")
         labels = moved.select("node", "component")
         if moved.filter("was != component").isEmpty():

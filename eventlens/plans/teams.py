@@ -165,20 +165,20 @@ def linked_groups(teams: DataFrame) -> DataFrame:
     shared members, directly or over other teams.
 
     Each member links their teams to the first of them only, so a member of very
-    many teams adds one link per team, not one per pair.
+    many teams adds one link per team, not one per pair.  All joins shuffle, as every side grows with the teams.
     """
     seats = stored(teams.select("team_id", F.explode("members").alias("member")).dropna().distinct(), "team-members")
     first = seats.groupBy("member").agg(F.min("team_id").alias("first"))
-    links = seats.join(first, "member").filter("team_id != first").select("team_id", "first").distinct()
+    links = seats.join(first.hint("merge"), "member").filter("team_id != first").select("team_id", "first").distinct()
     found = connected_components(links, "team_id", "first")
-    grouped = (teams.select("team_id").join(found, F.col("team_id") == F.col("node"), "left")
+    grouped = (teams.select("team_id").join(found.hint("merge"), F.col("team_id") == F.col("node"), "left")
                .select("team_id", F.coalesce("component", "team_id").alias("group_id")))
     grouped = stored(grouped, "team-groups")
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("team_count"))
     # All seats of a member lie in one group.
-    members = (first.join(grouped, F.col("first") == F.col("team_id")).groupBy("group_id")
+    members = (first.join(grouped.hint("merge"), F.col("first") == F.col("team_id")).groupBy("group_id")
                .agg(F.count(F.lit(1)).alias("member_count")))
-    return (grouped.join(sizes, "group_id").join(members, "group_id", "left")
+    return (grouped.join(sizes.hint("merge"), "group_id").join(members.hint("merge"), "group_id", "left")
             .select("team_id", "group_id", "team_count", F.coalesce("member_count", F.lit(0)).alias("member_count")))
 
 

@@ -37,7 +37,10 @@ def test_groups_of_a_long_chain_and_a_popular_member(spark):
     popular = [(f"p{k:03}", ["star", f"own{k}"]) for k in range(300)]
     rows = chain + popular + [("lonely", ["x", None]), ("empty", []), ("none", None)]
     random.Random(2).shuffle(rows)
-    got = {tuple(r) for r in teams.linked_groups(spark.createDataFrame(rows, "team_id string, members array<string>")).collect()}
+    groups = teams.linked_groups(spark.createDataFrame(rows, "team_id string, members array<string>"))
+    got = {tuple(r) for r in groups.collect()}
+    # Nothing that grows with the teams passes through Spark's driver.
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
     assert got == ({(i, "c000", 120, 121) for i, _ in chain} | {(i, "p000", 300, 301) for i, _ in popular}
                    | {("lonely", "lonely", 1, 1), ("empty", "empty", 1, 0), ("none", "none", 1, 0)})
 

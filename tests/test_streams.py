@@ -1,13 +1,14 @@
 """Stream forms replayed with restarts give the batch results."""
 
 import datetime as dt
+import gc
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.operators.udx import TimedState
+from eventlens.operators.udx import TimedState, UserAggregate, custom_aggregate
 from eventlens.plans import fares, readings, streams, user_functions, words
 from eventlens.plans.user_functions import Milestones
 from eventlens.streaming import steps
@@ -79,6 +80,19 @@ def test_user_functions_reproduce_builtins(spark, sf001):
     assert diff(user_functions.user_aggregate(spark, sf001), con, sql) is None
 
 
+def test_custom_aggregate_holds_few_groups(spark):
+    def result(acc):
+        # Accumulators in this Python process while one group is finished.
+        return (sum(type(o) is list and o[:1] == ["acc"] for o in gc.get_objects()) if acc[2] == 7 else 0, acc[1])
+
+    agg = UserAggregate(create=lambda: ["acc", 0, 0], add=lambda a, row: ["acc", a[1] + 1, row["k"]],
+                        merge=lambda a, b: ["acc", a[1] + b[1], b[2]], result=result)
+    rows = spark.range(60_000, numPartitions=3).select((F.col("id") % 20_000).alias("k"))
+    got = custom_aggregate(rows, ["k"], agg, StructType().add("k", "long"), StructType().add("held", "long").add("n", "long"))
+    assert got.agg(F.count("*"), F.min("n"), F.max("n")).first() == (20_000, 3, 3)
+    assert 0 < got.agg(F.max("held")).first()[0] < 10
+
+
 def test_claim_payouts_stream_equals_batch(spark, sf001, odd):
     from eventlens.plans import budgets
     for d in (sf001, odd):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.operators.udx import TimedState, UserAggregate, custom_aggregate
+from eventlens.operators.udx import TimedState, UserAggregate, custom_aggregate, keyed_process
 from eventlens.plans import fares, readings, streams, user_functions, words
 from eventlens.plans.user_functions import Milestones
 from eventlens.streaming import steps
@@ -139,6 +139,24 @@ def test_keyed_process_timers(spark, tmp_path):
     assert got == want
 
 
+def test_keyed_process_calls_each_key_with_its_own_state(spark, tmp_path):
+    schema = "key string, at timestamp"
+    for number, rows in enumerate([[(f"k{k}", at_minute(k % 2)) for k in range(3_000)], [("k1", at_minute(9))], [("z", at_minute(20))]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/{number}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+                  .withWatermark("at", "0 seconds"))
+
+        def count(key, new, state, watermark_ms, timed_out):
+            n = (state or (0,))[0] + len(new)
+            return ([(key, n)], None, None) if timed_out else ([], (n,), int(new["at"].max().timestamp() * 1000) + 60_000)
+
+        out = keyed_process(stream, "key", count, StructType().add("key", "string").add("n", "long"))
+        (out.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+    got = sorted((r.key, r.n) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == sorted((f"k{k}", 1 + (k == 1)) for k in range(3_000))
+
+
 def test_streams_on_odd_rows(spark, odd):
     con = duck(odd)
     assert diff(streams.late_row_quarantine(spark, odd), con, readings.LATE_ROW_QUARANTINE_SQL) is None

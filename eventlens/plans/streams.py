@@ -215,8 +215,8 @@ SELECT (row_number() OVER (ORDER BY arrival_ts, seq) - 1) AS position, seq, arri
 
 def inactivity_counts(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Streamed inactivity counts: per key, the cumulative row count emitted
-    after every silence of more than 60 s of event time.  Per-key session
-    state makes the result independent of arrival order: late rows correct the
+    after every silence of more than 60 s of event time.  A table of each key's
+    sessions makes the result independent of arrival order: late rows correct the
     table of emissions, which is returned once the input has ended."""
     folder = run_folder(spark, "inactivity_counts")
     step = steps.SessionCounts(spark, folder, gap_ms=60_000, delay_ms=DELAY_MS)

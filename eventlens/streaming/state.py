@@ -82,6 +82,35 @@ class BatchState:
             return None
 
 
+class ChangeLog:
+    """A table written as changes: a batch adds rows (``change`` 1) and takes earlier
+    ones back (the same row with -1).
+
+    A batch writes only what it changes, however long the table is.  Filters on
+    a column that grows with the batches skip most of the older files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+
+    def changes(self, first: int, end: int) -> DataFrame:
+        """All changes of the batches from ``first`` up to, but without, ``end``."""
+        if first >= end:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/batch={n}" for n in range(first, end)])
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        write_output(df.select(*self.schema.names), self.folder, batch_id)
+
+
+def standing(changes: DataFrame) -> DataFrame:
+    """The rows that are left after all changes."""
+    columns = [c for c in changes.columns if c != "change"]
+    return changes.groupBy(*columns).agg(F.sum("change").alias("change")).filter(F.col("change") > 0).drop("change")
+
+
 def write_output(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write a batch's output under ``batch=<n>``; rewriting replaces it."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from eventlens.operators import event_time as et
 from eventlens.operators import keyed
-from eventlens.operators.ordered import running_agg
+from eventlens.operators.ordered import running_agg, running_aggs
 from eventlens.streaming import incremental as inc
-from eventlens.streaming.state import BatchState, write_output
+from eventlens.streaming.state import BatchState, ChangeLog, standing, write_output
 
 MAX_SCHEMA = T.StructType([T.StructField("max_event_ms", T.LongType())])
 
@@ -286,105 +286,126 @@ def window_join(left: DataFrame, right: DataFrame, key: str = "key", time_col: s
                          *[f"left_{c}" for c in left_cols], *[f"right_{c}" for c in right_cols])
 
 
-SESSION_STATE = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("start", T.LongType()),
-    T.StructField("end", T.LongType()), T.StructField("n", T.LongType()),
+LAST_STATE = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("first", T.LongType()),
+    T.StructField("last", T.LongType()), T.StructField("count", T.LongType()),
 ])
+SESSION_CHANGES = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("end", T.LongType()), T.StructField("next", T.LongType()),
+    T.StructField("count", T.LongType()), T.StructField("change", T.IntegerType()),
+])
+EMISSIONS = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("emit_ms", T.LongType()), T.StructField("count", T.LongType()),
+])
+NEVER = 2**63 - 1
 
 
-def merge_sessions(intervals: DataFrame, gap_ms: int, slice_ms: int = keyed.EVENT_SLICE_MS,
-                   cached: list | None = None) -> DataFrame:
-    """Merge per-key intervals ``(key, start, end, n)`` into sessions: taken
-    by start, an interval opens a new session when it starts more than
-    ``gap_ms`` after the largest end before it.  Two-level running
-    aggregates, so a hot key is spread over its time slices.  The second
-    pass reads the first one's result twice; when ``cached`` is a list, that
-    result is persisted and appended to it for the caller to release (use
-    it inside a micro-batch, where the data is bounded by the batch)."""
-    from eventlens.functions.columns import floor_div
-    sl = floor_div(F.col("start"), slice_ms)
-    order = [F.col("start"), F.col("end")]
-    with_prev = running_agg(intervals, ["key"], sl, order, F.col("end"), "__prev_end", agg="max",
-                            include_current=False)
-    flagged = with_prev.withColumn(
-        "__new", (F.col("__prev_end").isNull() | (F.col("start") - F.col("__prev_end") > gap_ms)).cast("long"))
-    if cached is not None:
-        flagged = flagged.persist()
-        cached.append(flagged)
-    numbered = running_agg(flagged, ["key"], sl, order, F.col("__new"), "__sid")
-    return numbered.groupBy("key", "__sid").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")).drop("__sid")
-
-
-def session_emissions(sessions: DataFrame, gap_ms: int) -> DataFrame:
-    """``(key, emit_ms, count)``: each session's end plus the gap, with the
-    key's cumulative row count up to that session."""
-    from eventlens.functions.columns import floor_div
-    counted = running_agg(sessions, ["key"], floor_div(F.col("start"), keyed.EVENT_SLICE_MS),
-                          [F.col("start")], F.col("n"), "__count")
-    return counted.select("key", (F.col("end") + gap_ms).alias("emit_ms"), F.col("__count").alias("count"))
+def merge_sessions(rows: DataFrame, known: DataFrame, ends: DataFrame, gap_ms: int,
+                   slice_ms: int = keyed.EVENT_SLICE_MS) -> DataFrame:
+    """Merge rows ``(key, event_ms)`` into their keys' sessions.
 
+    ``known`` has ``(key, first, last, count)`` of the keys seen before, and ``ends``
+    the session ends ``(key, end, next, count)`` before whose ``next`` session a row
+    of the key falls.  Returns those ends anew, with the ones that the rows add.
 
-EMISSIONS = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("emit_ms", T.LongType()), T.StructField("count", T.LongType()),
-])
+    One two-level running aggregate, so a hot key is spread over its time
+    slices.  It tells for every row the time before it, the rows up to there, and
+    until when the key was silent as far as known (``quiet``).
+    """
+    from eventlens.functions.columns import floor_div
+    none, no_rows = F.lit(None).cast("long"), F.lit(0).cast("long")
+
+    def instants(df: DataFrame, at: str, quiet: Column, count: Column, n: Column = no_rows) -> DataFrame:
+        return df.select("key", F.col(at).alias("t"), quiet.alias("quiet"), count.alias("count"), n.alias("n"))
+
+    line = (instants(rows, "event_ms", none, none, F.lit(1).cast("long"))
+            .unionByName(instants(known, "first", F.col("first"), none))
+            .unionByName(instants(known, "last", F.lit(NEVER), F.col("count")))
+            .unionByName(instants(ends, "end", F.col("next"), F.col("count")))
+            .unionByName(instants(ends, "next", F.col("next"), none)))
+    before = running_aggs(line, ["key"], floor_div(F.col("t"), slice_ms), [F.col("t")],
+                          [("__end", F.col("t"), "max"), ("__quiet", F.col("quiet"), "max"),
+                           ("__counted", F.col("count"), "max"), ("__added", F.col("n"), "sum")], include_current=False)
+    silent = F.col("__quiet").isNull() | (F.col("t") <= F.col("__quiet"))
+    return (before.filter((F.col("t") - F.col("__end") > gap_ms) & silent)
+            .select("key", F.col("__end").alias("end"), F.col("t").alias("next"),
+                    (F.coalesce("__counted", F.lit(0)) + F.col("__added")).alias("count")))
+
+
+def session_emissions(sessions: DataFrame, gap_ms: int, after: int | None, until: int | None) -> DataFrame:
+    """``(key, emit_ms, count, change)``: each session's end plus the gap, with the
+    key's row count up to that end, for times over ``after`` and up to ``until``."""
+    due = F.col("end") <= F.lit(None if until is None else until - gap_ms)
+    if after is not None:
+        due &= F.col("end") > F.lit(after - gap_ms)
+    return sessions.filter(due).select("key", (F.col("end") + gap_ms).alias("emit_ms"), "count", "change")
 
 
 class SessionCounts:
     """Inactivity counts over a stream in any arrival order.
 
-    State per key is its activity sessions ``(start, end, rows)``: a new
-    micro-batch's instants are merged into the sessions of the keys it
-    touches, so a late row extends, joins or adds sessions exactly.  State
-    size follows the number of sessions (the output), not the rows.
-
-    The emissions are a table of their own.  Each batch writes the keys whose
-    emissions it changes: those whose time the watermark (largest event time minus
-    ``delay_ms``) has passed since, also without new rows, and those that late rows
-    correct or take back.  :meth:`emissions` reads the table, and :meth:`close`
-    adds what the end of the input lets time out.
+    State per key is its first and last event and its row count.  Its sessions
+    are a table of changes: a new micro-batch adds the session ends that it
+    finds (``end``, the ``next`` session's start, null while there is none, and the rows
+    up to the end).  Only where rows arrive before a key's last event are earlier
+    ends read, taken back and added again, so late rows extend, join or add
+    sessions exactly, and the work of a batch follows its rows, not the history.
+
+    The emissions are a table of changes too.  Each batch writes those whose time the
+    watermark (largest event time minus ``delay_ms``) has passed since, also of keys without
+    new rows, and corrects or takes back those that late rows change.
+    :meth:`emissions` reads the table, and :meth:`close` adds what the end of
+    the input lets time out.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = 60_000, delay_ms: int = 20_000):
         self.spark, self.folder, self.gap_ms, self.delay_ms = spark, folder, gap_ms, delay_ms
-        self.sessions = BatchState(spark, f"{folder}/sessions", SESSION_STATE, key="key")
-        self.timed_out = BatchState(spark, f"{folder}/timed_out", EMISSIONS, key="key")
+        self.keys = BatchState(spark, f"{folder}/keys", LAST_STATE, key="key")
+        self.sessions = ChangeLog(spark, f"{folder}/sessions", SESSION_CHANGES)
+        self.timed_out = ChangeLog(spark, f"{folder}/timed_out", T.StructType([*EMISSIONS, SESSION_CHANGES["change"]]))
         self.maxes = BatchState(spark, f"{folder}/max", MAX_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        points = (batch.filter(F.col("key").isNotNull())
-                  .groupBy("key", F.col("event_ms").alias("start"))
-                  .agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("end", F.col("start")).select("key", "start", "end", "n")).persist()
-        touched = points.select("key").distinct().persist()
-        prev = self.sessions.previous(batch_id)
-        intervals = prev.join(touched, "key", "left_semi").unionByName(points).persist()
-        cached = [batch, points, touched, intervals]
-        merged = merge_sessions(intervals, self.gap_ms, cached=cached).persist()
-        cached.append(merged)
-        self.sessions.write(batch_id, merged)
+        batch = batch.select("key", "event_ms").persist()
         carried = _scalar(self.maxes, batch_id)
         new_max = inc.merge_max(carried, batch)
+        rows = batch.filter(F.col("key").isNotNull())
+        seen = (rows.groupBy("key").agg(F.min("event_ms").alias("low"), F.max("event_ms").alias("high"),
+                                        F.count(F.lit(1)).alias("n"))
+                .join(self.keys.previous(batch_id), "key", "left").persist())
+        known = seen.filter(F.col("last").isNotNull())
+        ends = self._ends_after(known.filter(F.col("low") < F.col("last")), batch_id).persist()
+        merged = merge_sessions(rows, known, ends, self.gap_ms)
+        total = F.col("n") + F.coalesce("count", F.lit(0))
+        self.keys.write(batch_id, seen.select("key", F.least("first", "low").alias("first"),
+                                              F.greatest("last", "high").alias("last"), total.alias("count")))
+        # The last session of a key has no next one yet.
+        none = F.lit(None).cast("long").alias("next")
+        latest = seen.select("key", F.greatest("last", "high").alias("end"), none, total.alias("count"))
+        replaced = ends.unionByName(known.select("key", F.col("last").alias("end"), none, "count"))
+        self.sessions.write(batch_id, merged.unionByName(latest).withColumn("change", F.lit(1))
+                            .unionByName(replaced.withColumn("change", F.lit(-1))))
         self.maxes.write(batch_id, self.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
-        passed = None if new_max is None else new_max - self.delay_ms
-        self._emit(batch_id, touched, merged, None if carried is None else carried - self.delay_ms, passed)
-        for frame in cached:
+        self._emit(batch_id, None if carried is None else carried - self.delay_ms,
+                   None if new_max is None else new_max - self.delay_ms)
+        for frame in (batch, seen, ends):
             frame.unpersist()
 
-    def _emit(self, batch_id: int, touched: DataFrame, changed: DataFrame, before: int | None, now: int | None) -> None:
-        """Write the emissions due by ``now`` of keys that were touched, or that
-        have some since ``before``.  A key without any keeps an empty row."""
-        emit_ms = F.col("end") + self.gap_ms
-        silent = self.sessions.previous(batch_id).join(touched, "key", "left_anti")
-        due = silent.filter((emit_ms > F.lit(before)) & (emit_ms <= F.lit(now))).select("key").distinct()
-        sessions = changed.unionByName(silent.join(due, "key", "left_semi"))
-        emitted = session_emissions(sessions, self.gap_ms).filter(F.col("emit_ms") <= F.lit(now))
-        self.timed_out.write(batch_id, touched.unionByName(due).join(emitted, "key", "left"))
+    def _ends_after(self, late: DataFrame, batch_id: int) -> DataFrame:
+        """The session ends of keys with late rows whose next session starts after the first of these."""
+        first = late.agg(F.min("low")).first()[0]
+        changes = self.sessions.changes(0, batch_id).filter(F.col("next") > F.lit(first))
+        return standing(changes.join(late.select("key", "low"), "key").filter(F.col("next") > F.col("low")).drop("low"))
+
+    def _emit(self, batch_id: int, before: int | None, now: int | None) -> None:
+        """Write what became due since ``before``, and what the batch changes of all that is due by ``now``."""
+        earlier = session_emissions(self.sessions.changes(0, batch_id), self.gap_ms, before, now)
+        own = session_emissions(self.sessions.changes(batch_id, batch_id + 1), self.gap_ms, None, now)
+        self.timed_out.write(batch_id, earlier.unionByName(own))
 
     def emissions(self, last_batch_id: int) -> DataFrame:
         """(key, emit_ms, count): the written emissions as of a batch."""
-        return self.timed_out.latest(last_batch_id).filter(F.col("emit_ms").isNotNull())
+        return standing(self.timed_out.changes(0, last_batch_id + 1))
 
     def close(self) -> DataFrame:
         """End of input: every key falls silent.  Returns the finished table."""
@@ -392,8 +413,8 @@ class SessionCounts:
         if last is None:
             return self.spark.createDataFrame([], EMISSIONS)
         newest = _scalar(self.maxes, last + 1)
-        nothing = self.spark.createDataFrame([], SESSION_STATE)
         if newest is not None:
-            self._emit(last + 1, nothing.select("key"), nothing, newest - self.delay_ms, 2**63 - 1)
             last += 1
+            self.timed_out.write(last, session_emissions(self.sessions.changes(0, last), self.gap_ms,
+                                                         newest - self.delay_ms, NEVER))
         return self.emissions(last)

@@ -1,6 +1,7 @@
 """Stream forms replayed with restarts give the batch results."""
 
 import datetime as dt
+import random
 import gc
 
 import pandas as pd
@@ -200,6 +201,40 @@ def test_written_timeouts_follow_late_rows(spark, tmp_path):
     assert {(r.key, r.emit_ms // 1000, r["count"]) for r in step.close().collect()} == written[-1] | {("c", 460, 1)}
 
 
+def test_sessions_of_many_batches_match_their_rows(spark, tmp_path):
+    # Made-up times: most rows follow the ones before, some are late by up to the whole stream.
+    rng = random.Random(5)
+    step = steps.SessionCounts(spark, str(tmp_path), gap_ms=10, delay_ms=5)
+    arrived = []
+    for number in range(4):
+        rows = [(rng.choice("aabcdefg"[:3 + number]), 100 * number + rng.randrange(100)) for _ in range(12)]
+        rows += [(rng.choice("abc"), rng.randrange(100 * number + 1)) for _ in range(3)] + [(None, 100 * number)]
+        step(spark.createDataFrame(rows, "key string, event_ms long"), number)
+        arrived += rows
+        want = _silences(arrived, 10)
+        now = max(t for _, t in arrived) - 5
+        assert sorted(tuple(r) for r in step.emissions(number).collect()) == [e for e in want if e[1] <= now]
+    assert sorted(tuple(r) for r in step.close().collect()) == want
+
+
+def _silences(rows, gap):
+    """(key, emit_ms, count) of every silence over the gap and of each key's end."""
+    out = []
+    for key in sorted({k for k, _ in rows if k is not None}):
+        times = sorted(t for k, t in rows if k == key)
+        out += [(key, t + gap, i) for i, t in enumerate(times, 1) if i == len(times) or times[i] - t > gap]
+    return out
+
+
+def test_a_batch_in_order_does_not_rewrite_earlier_sessions(spark, tmp_path):
+    step = steps.SessionCounts(spark, str(tmp_path), gap_ms=10, delay_ms=5)
+    for number, times in enumerate([range(0, 10_000, 100), [20_000]]):
+        step(spark.createDataFrame([("a", t) for t in times], "key string, event_ms long"), number)
+    for table in ("sessions", "timed_out"):
+        assert spark.read.parquet(f"{tmp_path}/{table}/batch=1").count() <= 4
+    assert step.close().count() == 101
+
+
 def test_keyed_state_writes_only_changed_keys(spark, tmp_path):
     state = BatchState(spark, str(tmp_path), StructType().add("k", "string").add("n", "long"), key="k")
     want = {}

@@ -122,14 +122,16 @@ def running_totals(spark: SparkSession, folder: str, prepare, key: str, order_co
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch).persist()
         prev = state.previous(batch_id)
-        within = running_agg(rows, [key], keyed.arrival_slice(), order_cols, value, "__run")
-        joined = within.join(prev.withColumnRenamed("k", key), key, "left")
-        out = joined.withColumn("__run", F.col("__run") + F.coalesce("total", F.lit(0)))
-        write_output(project(out), f"{folder}/out", batch_id)
+        # The totals read the rows once and so fill the cache.  The running sum reads them in two
+        # steps at the same time, which would each prepare all rows if none were cached yet.
         totals = rows.groupBy(key).agg(F.sum(value).alias("total")).withColumnRenamed(key, "k")
         before = prev.select("k", F.col("total").alias("before"))
         state.write(batch_id, totals.join(before, "k", "left")
                     .select("k", (F.coalesce("total", F.lit(0)) + F.coalesce("before", F.lit(0))).alias("total")))
+        within = running_agg(rows, [key], keyed.arrival_slice(), order_cols, value, "__run")
+        joined = within.join(prev.withColumnRenamed("k", key), key, "left")
+        out = joined.withColumn("__run", F.col("__run") + F.coalesce("total", F.lit(0)))
+        write_output(project(out), f"{folder}/out", batch_id)
         rows.unpersist()
     return step
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.operators import text
 from eventlens.operators.udx import TimedState, UserAggregate, custom_aggregate, keyed_process
 from eventlens.plans import fares, readings, streams, user_functions, words
 from eventlens.plans.user_functions import Milestones
@@ -285,6 +286,37 @@ def test_a_batch_that_fails_is_repeated_without_loss(spark, tmp_path):
     assert totals[3] == totals[20] == [(i, i // 3 + 1) for i in range(90)]
 
 
+def test_running_totals_prepare_a_batch_once(spark, tmp_path, monkeypatch):
+    # Repeated rows, and texts that are null, empty or hold empty words.
+    texts = ["a b", None, "", "a  b ", "a b"]
+    table = spark.createDataFrame([(k // 2, texts[k % 5], at_minute(k)) for k in range(40)],
+                                  "seq long, text string, arrival_ts timestamp").repartition(3)
+    def caches():
+        return {r.id(): r.numPartitions() - r.numCachedPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    others, cached, write = caches(), [], steps.write_output
+
+    def observed(df, folder, batch_id):
+        cached.append([missing for rdd, missing in caches().items() if rdd not in others])
+        write(df, folder, batch_id)
+
+    monkeypatch.setattr(steps, "write_output", observed)
+    step = steps.running_totals(
+        spark, str(tmp_path), lambda b: text.tokenize(b, keep=("seq", "arrival_ts")), "token",
+        ["arrival_ts", "seq", "position"], F.lit(1).cast("long"), lambda df: df.select("arrival_ts", "position", "token", "__run"))
+    for number in range(2):
+        step(table.filter(F.col("seq") % 2 == number), number)
+    # All rows of a batch are at hand when its output is made.
+    assert len(cached) == 2 and all(missing and not any(missing) for missing in cached)
+    seen, want = {}, set()
+    for k in sorted(range(40), key=lambda k: (k // 2 % 2, k)):
+        for position, word in enumerate((texts[k % 5] or "").rstrip(" ").split(" ") if texts[k % 5] is not None else []):
+            seen[word] = seen.get(word, 0) + 1
+            want.add((k, position, word, seen[word]))
+    got = spark.read.parquet(f"{tmp_path}/out").withColumn("k", F.expr("minute(arrival_ts)"))
+    assert {(r.k, r.position, r.token, r["__run"]) for r in got.collect()} == want and got.count() == len(want)
+
+
 def at_minute(k):
     return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=k)
 

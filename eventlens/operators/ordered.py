value_spike_alerts: one running sum gives the preceding 24 hours

Symptom: The job shuffled 711 MB for 44 MB of readings.
Evidence: The sums before a reading were differences of two running sums. Their start and end points were extra rows, grouped three times by key and instant, and the result was joined back to the readings, which were read and freed of copies twice.
Fix: preceding_stats adds every value at its instant and takes it off again when it leaves the range, in one running sum over the readings themselves. It now adds its columns to the rows it gets, so the join is gone.
Effect: at 1 GB of input CPU 1158 -> 615 s, shuffle 7.59 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 5160 -> 2282 s, shuffle 46.45 -> 20.45 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.91 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 1309 -> 872 MB; with hot keys, at 1 GB of input CPU 1169 -> 585 s, shuffle 7.16 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -70,11 +70,14 @@ def running_agg(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
 
 
 def running_aggs(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
-                 specs: list, include_current: bool = True) -> DataFrame:
+                 specs: list, include_current: bool = True, include_ties: bool = True) -> DataFrame:
     """Several running aggregates in one two-level pass: ``specs`` is a list
     of ``(out, value, agg)`` with ``agg`` one of sum, max, min.  All share
     the slice totals, the running window over the (key, slice) table, the
-    window inside each slice and the single join."""
+    window inside each slice and the single join.
+
+    Without ``include_ties``, only rows with a smaller order value count, so rows
+    of one instant get the same result.  This takes a single order column of whole numbers."""
     t = df.withColumn("__s", slice_col)
     for i, (_, value, _) in enumerate(specs):
         t = t.withColumn(f"__v{i}", col_of(value))
@@ -83,8 +86,11 @@ def running_aggs(df: DataFrame, keys: list, slice_col: Column, order_cols: list,
     aggs = [a for _, _, a in specs]
     prior = (_before_each(totals, keys, "__s", aggs, "__st", "__prior") if keys else _before_each_slice(totals, aggs)) \
         .select(*part, *[f"__prior{i}" for i in range(len(specs))])
-    upper = 0 if include_current else -1
-    within_w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
+    ordered = Window.partitionBy(*part).orderBy(*order_cols)
+    if include_ties:
+        within_w = ordered.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    else:
+        within_w = ordered.rangeBetween(Window.unboundedPreceding, -1)
     for i, (_, _, a) in enumerate(specs):
         t = t.withColumn(f"__within{i}", _AGGS[a](f"__v{i}").over(within_w))
     joined = _join_slices(t, prior, part)

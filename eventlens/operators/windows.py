@@ -95,32 +95,22 @@ def window_join(left: DataFrame, right: DataFrame, key: str, time_col: str,
 
 def preceding_stats(df: DataFrame, span_ms: int, key: str = "key", event_ms: str = "event_ms",
                     value: str = "value", slice_ms: int = 3_600_000) -> DataFrame:
-    """(key, event_ms, n, total, squares) per key and instant: number, sum and
-    sum of squares of the values from ``span_ms`` before the instant up to, but without,
-    the instant itself.
+    """Add ``n``, ``total`` and ``squares``: number, sum and sum of squares of the key's
+    values from ``span_ms`` before the row's instant up to, but without, the instant itself.
 
-    A sum over a range is the difference of two running sums, one at the
-    instant and one ``span_ms`` earlier.  Running sums are taken in slices of
+    Every value is added at its instant and taken off again ``span_ms`` later, so
+    one running sum over both gives the sums over the range.  Running sums are taken in slices of
     time, so a key with very many rows is spread over many tasks.  Sums of squares are
     exact decimals.  ``key``, ``event_ms`` and ``value`` must not be null.
     """
     at = F.col(event_ms)
-    exact = F.col(value).cast("decimal(19,0)")
-    instants = df.groupBy(F.col(key).alias("key"), at.alias("at")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("total"),
-        F.sum((exact * exact).cast("decimal(38,0)")).cast("decimal(38,0)").alias("squares"))
-    # Each instant also needs the running sums at the start of its range.
-    zero = F.lit(0).cast("long")
-    starts = instants.select("key", (F.col("at") - span_ms).alias("at"), zero.alias("n"), zero.alias("total"),
-                             F.lit(0).cast("decimal(38,0)").alias("squares"))
-    points = instants.unionByName(starts).groupBy("key", "at").agg(
-        *[F.sum(c).cast(t).alias(c) for c, t in (("n", "long"), ("total", "long"), ("squares", "decimal(38,0)"))])
-    running = running_aggs(points, ["key"], floor_div(F.col("at"), slice_ms), ["at"],
-                           [(f"{c}_before", F.col(c), "sum") for c in ("n", "total", "squares")], include_current=False)
-    ends = F.explode(F.array(F.struct(F.col("at").alias("at"), F.lit(1).alias("sign"), F.col("n").alias("own")),
-                             F.struct((F.col("at") + span_ms).alias("at"), F.lit(-1).alias("sign"), zero.alias("own"))))
-    return (running.withColumn("end", ends).groupBy("key", F.col("end.at").alias("event_ms"))
-            .agg(F.max("end.own").alias("own"),
-                 *[F.sum(F.col(f"{c}_before") * F.col("end.sign")).cast(t).alias(c)
-                   for c, t in (("n", "long"), ("total", "long"), ("squares", "decimal(38,0)"))])
-            .filter("own > 0").drop("own"))
+    both = F.explode(F.array(F.struct(at.alias("at"), F.lit(1).alias("sign")),
+                             F.struct((at + span_ms).alias("at"), F.lit(-1).alias("sign"))))
+    changes = (df.withColumn("__change", both).withColumn(event_ms, F.col("__change.at"))
+               .withColumn("__sign", F.col("__change.sign")).drop("__change"))
+    sign, exact = F.col("__sign"), F.col(value).cast("decimal(19,0)")
+    sums = [("n", sign, "long"), ("total", F.col(value).cast("long") * sign, "long"),
+            ("squares", (exact * exact).cast("decimal(38,0)") * sign, "decimal(38,0)")]
+    running = running_aggs(changes, [key], floor_div(event_ms, slice_ms), [event_ms],
+                           [(out, change.cast(kind), "sum") for out, change, kind in sums], include_ties=False)
+    return running.filter(sign > 0).select(*df.columns, *[F.col(out).cast(kind).alias(out) for out, _, kind in sums])

@@ -471,13 +471,13 @@ def value_spike_alerts(spark: SparkSession, tables_dir: str, least: int = 10, de
     more than three standard deviations, where these hold ten values or more."""
     rows = (_readings(spark, tables_dir).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
             .select("seq", "key", "event_ms", "value").dropDuplicates(["seq"]))
-    before = windows.preceding_stats(rows, 86_400_000).filter(F.col("n") >= least)
+    known = windows.preceding_stats(rows, 86_400_000).filter(F.col("n") >= least)
     # |value - mean| > d * deviation, multiplied by n and squared: whole numbers decide exactly.
     n, total = (F.col(c).cast("decimal(19,0)") for c in ("n", "total"))
     away = (n * F.col("value") - total).cast("decimal(38,0)")
     spread = (n * F.col("squares")).cast("decimal(38,0)") - (total * total).cast("decimal(38,0)")
     spike = (away * away).cast("decimal(38,0)") > (spread * deviations ** 2).cast("decimal(38,0)")
-    return (rows.join(before, ["key", "event_ms"]).filter(spike)
+    return (known.filter(spike)
             .select("seq", "key", "event_ms", "value", F.col("n").alias("baseline_count"),
                     (F.col("total") / F.col("n")).alias("baseline_mean")))
 

@@ -32,6 +32,28 @@ def test_preceding_stats_are_exact_for_extreme_values(spark):
     assert {(r.key, r.event_ms, r.n, r.total, int(r.squares)) for r in got.collect()} == want
 
 
+def test_value_spikes_move_the_readings_once(spark, tmp_path):
+    # Many readings of one instant, a day apart, delivered twice, and without a key or value.
+    rnd, day = random.Random(3), 86_400_000
+    rows = [(k, ["a", "b", "A", None][k % 4], rnd.choice([0, 1, day, day + 1]) + rnd.randrange(3) * 7,
+             rnd.choice([5, 6] * 20 + [None, 900])) for k in range(400)]
+    schema = "seq long, key string, event_ms long, value int"
+    for name, some in (("full", rows + rows[:150]), ("empty", [])):
+        spark.createDataFrame(some, schema).write.parquet(f"{tmp_path}/{name}/readings.parquet")
+    found = readings.value_spike_alerts(spark, f"{tmp_path}/full")
+    # Copies are dropped, sums made per slice, run on per key and joined to the readings.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 6
+    want = {}
+    for seq, key, at, value in rows:
+        before = [v for _, k, t, v in rows if k == key and v is not None and at - day <= t < at]
+        n, total = len(before), sum(before)
+        if None not in (key, value) and n >= 10 and (n * value - total) ** 2 > 9 * (n * sum(v * v for v in before) - total ** 2):
+            want[seq] = (key, at, value, n, round(total / n, 9))
+    got = [(r.seq, (r.key, r.event_ms, r.value, r.baseline_count, round(r.baseline_mean, 9))) for r in found.collect()]
+    assert want and dict(got) == want and len(got) == len(want)
+    assert readings.value_spike_alerts(spark, f"{tmp_path}/empty").count() == 0
+
+
 def test_groups_of_a_long_chain_and_a_popular_member(spark):
     chain = [(f"c{k:03}", [f"m{k}", f"m{k + 1}", f"m{k + 1}"]) for k in range(120)]
     popular = [(f"p{k:03}", ["star", f"own{k}"]) for k in range(300)]

late_row_quarantine: compute the watermarks of a micro-batch once

Symptom: Every micro-batch was read twice, and its watermarks were computed twice, once for the late and once for the on-time table.
Evidence: Each of the two writes sorted and shuffled all rows again. The first of them read the batch in several steps at a time, before the cache was filled.
Fix: Look up the largest event time first, which fills the cache in one pass, and write both tables from one labelled copy. That copy is kept on disk, so memory doesn't hold a second batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 781 s, shuffle 3.80 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 16.38 -> 7.94 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2028 -> 2330 s, shuffle 21.63 -> 14.61 GB, spill 0.00 -> 0.00 GB, read 91.26 -> 48.69 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 642 -> 686 s, shuffle 3.78 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 16.02 -> 7.82 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -11,6 +11,7 @@ same rows.  Rows must reach the stream in arrival order across micro-batches
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,11 +49,15 @@ def quarantine_split(spark: SparkSession, folder: str, columns: list, delay_ms:
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         carried = _scalar(state, batch_id)
-        labelled = inc.carried_watermark(batch, carried, delay_ms, tiebreak)
+        # Reads the batch once and so fills the cache, before the watermarks read it in several steps at a time.
+        newest = inc.merge_max(carried, batch)
+        # Both tables take their rows from one labelling, kept on disk as the batch is in memory.
+        labelled = inc.carried_watermark(batch, carried, delay_ms, tiebreak).persist(StorageLevel.DISK_ONLY)
         late = et.late_by_event("event_ms", "watermark_ms")
         write_output(labelled.filter(late), f"{folder}/quarantine", batch_id)
         write_output(labelled.filter(~late).select(*columns), f"{folder}/on_time", batch_id)
-        state.write(batch_id, spark.createDataFrame([(inc.merge_max(carried, batch),)], MAX_SCHEMA))
+        state.write(batch_id, spark.createDataFrame([(newest,)], MAX_SCHEMA))
+        labelled.unpersist()
         batch.unpersist()
     return step
 

@@ -317,6 +317,40 @@ def test_running_totals_prepare_a_batch_once(spark, tmp_path, monkeypatch):
     assert {(r.k, r.position, r.token, r["__run"]) for r in got.collect()} == want and got.count() == len(want)
 
 
+def test_quarantine_labels_a_batch_once(spark, tmp_path, monkeypatch):
+    # Rows without a key, text or value, and rows delivered twice.
+    rows = [(k // 2, None if k % 6 < 2 else "k", None if k % 4 < 2 else "t", None if k % 10 < 2 else k // 2,
+             (k // 2 * 7919) % 90_000, at_minute(k // 2)) for k in range(100)]
+    table = spark.createDataFrame(rows, "seq long, key string, text string, value int, event_ms long, arrival_ts timestamp")
+    steps_run, write = [], steps.write_output
+
+    def names(plan):
+        return [plan.nodeName(), *[n for i in range(plan.children().size()) for n in names(plan.children().apply(i))]]
+
+    def observed(df, folder, batch_id):
+        steps_run.append(names(df._jdf.queryExecution().optimizedPlan()))
+        write(df, folder, batch_id)
+
+    monkeypatch.setattr(steps, "write_output", observed)
+    step = steps.quarantine_split(spark, str(tmp_path), table.columns)
+    for number, part in enumerate((F.col("seq") < 20, F.lit(False), F.col("seq") >= 20)):
+        step(table.filter(part), number)
+    # Both tables of a batch are filtered from rows whose watermarks are known.
+    assert len(steps_run) == 6 and not any("Window" in found for found in steps_run)
+    late, on_time, newest = [], [], None
+    for row in rows:
+        watermark = None if newest is None else newest - 20_001
+        if watermark is not None and row[4] <= watermark:
+            late.append((row[0], row[4], watermark))
+        else:
+            on_time.append(row[:5])
+        newest = row[4] if newest is None else max(newest, row[4])
+    got = spark.read.parquet(f"{tmp_path}/quarantine").select("seq", "event_ms", "watermark_ms")
+    assert late and sorted(map(tuple, got.collect())) == sorted(late)
+    kept = spark.read.parquet(f"{tmp_path}/on_time").select(*table.columns[:5])
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(on_time, key=repr)
+
+
 def at_minute(k):
     return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=k)
 
